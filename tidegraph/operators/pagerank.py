@@ -4,18 +4,18 @@ All variants share one loop: ``links (src, dst, w)`` hold the share of
 ``src``'s rank that flows to ``dst``; every round joins the links with the
 current ranks on ``src``, sums the flow per ``dst`` (partial aggregation
 collapses a hub's in-flow map-side) and adds the teleport term.  Ranks are
-checkpointed every round into the session's checkpoint folder, which keeps the
-plan flat and lets a lost executor recompute one round, not the whole chain.
+written every round to the session's shared checkpoint folder and read back,
+which keeps the plan flat and lets a lost executor recompute one round, not
+the whole chain.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.operators.graph import graph_nodes, undirected_edges
-from tidegraph.session import ensure_checkpoint_dir
+from tidegraph.session import ensure_checkpoint_dir, materialize
 
 RANK_SCHEMA = "user_id bigint, pagerank double"
 
@@ -55,15 +55,14 @@ def _run(links: DataFrame, vertices: DataFrame, damping: float, rounds: int,
          redistribute: bool = False, tol: float | None = None) -> DataFrame:
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
+    vertices = materialize(vertices)
     n = vertices.count()
     if n == 0:
-        vertices.unpersist()
         return spark.createDataFrame([], RANK_SCHEMA)
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
+    links = materialize(links)
     sources = links.select(F.col("src").alias("user_id")).distinct() if redistribute else None
     base = (1.0 - damping) / n
-    ranks = vertices.select("user_id", F.lit(1.0 / n).alias("pagerank")).checkpoint()
+    ranks = vertices.select("user_id", F.lit(1.0 / n).alias("pagerank"))
     converged = tol is None
     for _ in range(rounds):
         flow = (links.join(ranks.select(F.col("user_id").alias("src"), "pagerank"), "src")
@@ -76,7 +75,7 @@ def _run(links: DataFrame, vertices: DataFrame, damping: float, rounds: int,
                     .agg(F.coalesce(F.sum("pagerank"), F.lit(0.0)).alias("lost")))
             nxt = nxt.crossJoin(F.broadcast(lost))
             inflow = inflow + F.col("lost") / F.lit(float(n))
-        nxt = nxt.select("user_id", (F.lit(base) + F.lit(damping) * inflow).alias("pagerank")).checkpoint()
+        nxt = materialize(nxt.select("user_id", (F.lit(base) + F.lit(damping) * inflow).alias("pagerank")))
         if tol is not None:
             change = (nxt.join(ranks.withColumnRenamed("pagerank", "old"), "user_id")
                       .agg(F.sum(F.abs(F.col("pagerank") - F.col("old")))).first()[0])
@@ -86,8 +85,6 @@ def _run(links: DataFrame, vertices: DataFrame, damping: float, rounds: int,
                 break
         else:
             ranks = nxt
-    links.unpersist()
-    vertices.unpersist()
     if not converged:
         raise RuntimeError(f"PageRank did not converge within {rounds} rounds")
     return ranks

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -83,3 +83,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(os.path.dirname(root.rstrip("/")), f"tidegraph-{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder beside the checkpoint data and
+    read it back.
+
+    Iterative operators use this to cut lineage each round.  Unlike
+    ``DataFrame.checkpoint()``, the re-read table carries its real size, so
+    the optimizer's size estimates do not compound from round to round, and
+    the files live in the shared checkpoint folder, so a lost executor does
+    not lose them.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "step")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
