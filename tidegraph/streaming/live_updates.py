@@ -7,7 +7,8 @@ For each follow event ``(a, b)``, in arrival order:
    candidate id), minus ``a`` itself, pass to ``a``: each candidate ``c``
    adds ``score(b, c) * w_mutual(arm of a)`` to the pair ``(a, c)``.
 
-Events whose follower is not a served user pass nothing on.  Because an
+Events whose follower is not a served user pass nothing on.  A stored
+recommendation without a score is never passed on and stays as it is.  Because an
 event reads ``b``'s list as left by every earlier event, step 2 is
 order-dependent; ``propagate_recommendations`` evaluates it for a whole
 micro-batch with DataFrame operations instead of a per-event loop.
@@ -82,7 +83,7 @@ def propagate_recommendations(rec_state: DataFrame, events: DataFrame, served_us
     top_w = Window.partitionBy("x", "e").orderBy(F.col("value").desc(), F.col("c").asc())
     for _ in range(passes):
         rows = stored.unionByName(contrib.select("x", "c", "widx", "delta"))
-        lists = (versions.join(rows, "x").where(F.col("widx") < F.col("e"))
+        lists = (versions.join(rows, "x").where((F.col("widx") < F.col("e")) & F.col("delta").isNotNull())
                  .groupBy("x", "e", "c").agg(F.sum("delta").alias("value"))
                  .withColumn("_rn", F.row_number().over(top_w)).where(F.col("_rn") <= k))
         fresh = materialize(
@@ -90,9 +91,13 @@ def propagate_recommendations(rec_state: DataFrame, events: DataFrame, served_us
                     ["user_b", "epoch"])
             .where(F.col("c") != F.col("user_a"))
             .select("seq", F.col("user_a").alias("x"), "c", "widx", (F.col("value") * F.col("w")).alias("delta")))
-        changed = (fresh.alias("n").join(contrib.alias("o"), ["seq", "c"], "full_outer")
-                   .where(F.col("n.delta").isNull() | F.col("o.delta").isNull()
-                          | (F.abs(F.col("n.delta") - F.col("o.delta")) > 1e-9 * F.greatest(F.lit(1.0), F.abs("n.delta"))))
+        changed = (fresh.withColumn("_n", F.lit(1)).alias("n")
+                   .join(contrib.withColumn("_o", F.lit(1)).alias("o"), ["seq", "c"], "full_outer")
+                   .where(F.col("_n").isNull() | F.col("_o").isNull()
+                          | ~F.col("n.delta").eqNullSafe(F.col("o.delta"))
+                          & (F.col("n.delta").isNull() | F.col("o.delta").isNull()
+                             | (F.abs(F.col("n.delta") - F.col("o.delta"))
+                                > 1e-9 * F.greatest(F.lit(1.0), F.abs("n.delta")))))
                    .limit(1).count())
         contrib = fresh
         if changed == 0:
@@ -102,7 +107,8 @@ def propagate_recommendations(rec_state: DataFrame, events: DataFrame, served_us
     return (rec_state.select("user_id", "recommended_user_id", "score")
             .join(added, ["user_id", "recommended_user_id"], "full_outer")
             .select("user_id", "recommended_user_id",
-                    (F.coalesce("score", F.lit(0.0)) + F.coalesce("delta", F.lit(0.0))).alias("score")))
+                    F.when(F.col("delta").isNull(), F.col("score"))
+                    .otherwise(F.coalesce("score", F.lit(0.0)) + F.col("delta")).alias("score")))
 
 
 def sequence_events(batch: DataFrame) -> DataFrame:
