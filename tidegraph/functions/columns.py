@@ -52,3 +52,32 @@ def ctr_percentage(clicks: Column, impressions: Column) -> Column:
     pct = (clicks.cast("decimal(38,0)") * F.lit(100)) / impressions.cast("decimal(38,0)")
     return (F.when(impressions > 0, F.round(pct, 2).cast("double"))
             .otherwise(F.lit(0.0)))
+
+
+def salted_self_join(left, right, key: str, fanout_threshold: int = 2000, max_salt: int = 64):
+    """Equi-join ``left`` and ``right`` on ``key`` with hot keys spread over tasks.
+
+    A key whose join output (left rows x right rows) exceeds
+    ``fanout_threshold`` squared would put all of that output in one task.
+    Such keys get a salt: each left row takes one of ``s`` salts by hash and
+    each right row is repeated for all ``s`` salts, so the key's output is
+    split over ``s`` tasks; the result rows are exactly those of the plain join.
+    """
+    from pyspark.sql import functions as F
+
+    lc = left.groupBy(key).agg(F.count("*").alias("_ln"))
+    rc = right.groupBy(key).agg(F.count("*").alias("_rn"))
+    fan = (lc.join(rc, key)
+           .select(key, F.least(F.lit(max_salt),
+                                F.greatest(F.lit(1), F.ceil((F.col("_ln") * F.col("_rn")).cast("double")
+                                                            / float(fanout_threshold) ** 2))).cast("int")
+                   .alias("_s"))
+           .where(F.col("_s") > 1))
+    lsalted = (left.join(fan, key, "left")
+               .withColumn("_salt", F.when(F.col("_s").isNull(), F.lit(0))
+                           .otherwise(F.pmod(F.xxhash64(*[c for c in left.columns if c != key]), F.col("_s"))))
+               .drop("_s"))
+    rsalted = (right.join(fan, key, "left")
+               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_s"), F.lit(1)) - 1)))
+               .drop("_s"))
+    return lsalted.join(rsalted, [key, "_salt"]).drop("_salt")

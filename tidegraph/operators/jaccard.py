@@ -7,40 +7,124 @@ undirected simple graph without self-pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegraph.operators.graph import neighbour_links, undirected_degrees
 from tidegraph.operators.recommend import top_per_user
+from tidegraph.session import materialize
 
 
-def common_neighbours(pairs: DataFrame) -> DataFrame:
-    """``(user_id, recommended_user_id, common)`` for non-adjacent pairs with a
-    shared neighbour, both directions, counted per middle vertex."""
-    nb = neighbour_links(pairs)
-    left = nb.select(F.col("src").alias("w"), F.col("dst").alias("user_id"))
-    right = nb.select(F.col("src").alias("w"), F.col("dst").alias("recommended_user_id"))
-    common = (left.join(right, "w").where(F.col("user_id") != F.col("recommended_user_id"))
-              .groupBy("user_id", "recommended_user_id").agg(F.count("*").alias("common")))
-    adjacent = nb.select(F.col("src").alias("user_id"), F.col("dst").alias("recommended_user_id"))
-    return common.join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
+def _common_light(nb: DataFrame, heavy: DataFrame) -> DataFrame:
+    """``(user_id, recommended_user_id, c_light)``: shared neighbours of
+    degree at most the heavy threshold, for every pair that has one."""
+    light = nb.join(heavy.select(F.col("user_id").alias("src")), "src", "left_anti")
+    left = light.select(F.col("src").alias("w"), F.col("dst").alias("user_id"))
+    right = light.select(F.col("src").alias("w"), F.col("dst").alias("recommended_user_id"))
+    return (left.join(right, "w").where(F.col("user_id") != F.col("recommended_user_id"))
+            .groupBy("user_id", "recommended_user_id").agg(F.count("*").alias("c_light")))
 
 
-def positive_jaccard(pairs: DataFrame) -> DataFrame:
-    """All pairs with a positive Jaccard similarity."""
-    deg = undirected_degrees(pairs)
-    du = deg.select("user_id", F.col("degree").alias("du"))
-    dv = deg.select(F.col("user_id").alias("recommended_user_id"), F.col("degree").alias("dv"))
-    return (common_neighbours(pairs).join(du, "user_id").join(dv, "recommended_user_id")
+def _score(df: DataFrame) -> DataFrame:
+    """Exact Jaccard from light overlap plus heavy-set overlap and both degrees."""
+    c = F.coalesce(F.col("c_light"), F.lit(0)) + F.size(F.array_intersect("hs_u", "hs_v"))
+    return (df.withColumn("_c", c)
             .select("user_id", "recommended_user_id",
-                    (F.col("common") / (F.col("du") + F.col("dv") - F.col("common")).cast("double"))
-                    .alias("jaccard")))
+                    (F.col("_c") / (F.col("du") + F.col("dv") - F.col("_c")).cast("double")).alias("jaccard")))
 
 
-def jaccard_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """Each account's ``k`` best non-neighbours by positive Jaccard, ties by id."""
-    return top_per_user(positive_jaccard(pairs), "jaccard", k).select(
-        "user_id", "recommended_user_id", "jaccard")
+def _best(df: DataFrame, k: int) -> DataFrame:
+    return top_per_user(df, "jaccard", k).select("user_id", "recommended_user_id", "jaccard")
+
+
+def _kth(df: DataFrame, k: int) -> DataFrame:
+    """``(user_id, tau)``: the k-th best score of users with at least k candidates."""
+    w = Window.partitionBy("user_id").orderBy(F.col("jaccard").desc(), F.col("recommended_user_id").asc())
+    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == k)
+            .select("user_id", F.col("jaccard").alias("tau")))
+
+
+def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | None = None) -> DataFrame:
+    """Each account's ``k`` best non-neighbours by positive Jaccard, ties by id.
+
+    Counting shared neighbours by pairing up every vertex's neighbours costs
+    the sum of squared degrees, which one account followed by a large share
+    of the graph turns quadratic.  Vertices above ``heavy_degree`` (default
+    ``max(64, sqrt(2m))``) are therefore never used as a pairing middle:
+
+    1. Pairs sharing a light neighbour are counted by the usual self-join;
+       their overlap through heavy neighbours comes from small sorted arrays
+       of each account's heavy neighbours (there are at most ``2m/threshold``
+       heavy vertices).
+    2. Candidates reachable only through heavy neighbours score at most
+       ``h/(d_u + d_v - h)`` with ``h`` the number of heavy neighbours of
+       ``u``, which falls as the candidate's degree ``d_v`` grows.  Each heavy
+       vertex's neighbour list is ranked by degree, and for every account
+       only the prefix whose bound can still reach its current k-th best
+       score is read.  An account with fewer than ``k`` candidates first reads
+       the first ``k + 1 + d_u + light candidates`` entries of each list,
+       which either yields ``k`` candidates or exhausts the lists.
+
+    The result equals the exhaustive computation; the work grows with the
+    light pairs and the candidates that can actually enter a top-``k`` list.
+    """
+    spark = pairs.sparkSession
+    nb = materialize(neighbour_links(pairs))
+    deg = materialize(undirected_degrees(pairs))
+    if heavy_degree is None:
+        m2 = nb.count()
+        heavy_degree = max(64, int(math.sqrt(m2)))
+    heavy = deg.where(F.col("degree") > heavy_degree).select("user_id")
+    # heavy neighbour lists: (w, v, d_v, pos) ranked by (degree, id)
+    hn = (nb.join(heavy.select(F.col("user_id").alias("src")), "src", "left_semi")
+          .join(deg.select(F.col("user_id").alias("dst"), F.col("degree").alias("dv")), "dst")
+          .select(F.col("src").alias("w"), F.col("dst").alias("v"), "dv"))
+    lists = materialize(hn.withColumn(
+        "pos", F.row_number().over(Window.partitionBy("w").orderBy("dv", "v"))))
+    hs = (hn.groupBy(F.col("v").alias("user_id")).agg(F.array_sort(F.collect_list("w")).alias("hs")))
+    info = materialize(deg.join(hs, "user_id", "left")
+                       .select("user_id", F.col("degree").alias("d"),
+                               F.coalesce("hs", F.array().cast("array<bigint>")).alias("hs")))
+    iu = info.select("user_id", F.col("d").alias("du"), F.col("hs").alias("hs_u"))
+    iv = info.select(F.col("user_id").alias("recommended_user_id"), F.col("d").alias("dv"),
+                     F.col("hs").alias("hs_v"))
+    adjacent = nb.select(F.col("src").alias("user_id"), F.col("dst").alias("recommended_user_id"))
+
+    light = materialize(_score(_common_light(nb, heavy).join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
+                               .join(iu, "user_id").join(iv, "recommended_user_id")))
+    n_light = light.groupBy("user_id").agg(F.count("*").alias("n_light"))
+    users = (info.where(F.size("hs") > 0).join(n_light, "user_id", "left")
+             .select("user_id", F.col("d").alias("du"), F.size("hs").alias("h"),
+                     F.coalesce("n_light", F.lit(0)).alias("n_light")))
+    heavy_of = (nb.join(heavy.select(F.col("user_id").alias("src")), "src", "left_semi")
+                .select(F.col("dst").alias("user_id"), F.col("src").alias("w")))
+
+    def heavy_only(slots: DataFrame) -> DataFrame:
+        cand = (slots.join(lists, ["w", "pos"]).select("user_id", F.col("v").alias("recommended_user_id"))
+                .where(F.col("user_id") != F.col("recommended_user_id")).distinct()
+                .join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
+                .join(light.select("user_id", "recommended_user_id"), ["user_id", "recommended_user_id"], "left_anti"))
+        return _score(cand.join(iu, "user_id").join(iv, "recommended_user_id").withColumn("c_light", F.lit(0)))
+
+    # pass 1: accounts without k light candidates read a fixed prefix of each heavy list
+    short = users.where(F.col("n_light") < k)
+    sizes = lists.groupBy("w").agg(F.max("pos").alias("size"))
+    span = F.least(F.lit(k + 1) + F.col("du") + F.col("n_light"), F.col("size"))
+    first = heavy_only(short.join(heavy_of, "user_id").join(sizes, "w")
+                       .select("user_id", "w", F.explode(F.sequence(F.lit(1), span)).alias("pos")))
+    found = materialize(light.unionByName(first))
+    tau = _kth(found, k)
+    # pass 2: read each heavy list up to the degree whose bound reaches tau
+    bound = (users.join(tau, "user_id")
+             .select("user_id", (F.col("h") / F.col("tau") - F.col("du") + F.col("h")).alias("dmax")))
+    reach = (lists.groupBy("w", "dv").agg(F.max("pos").alias("upto")))
+    prefix = (bound.join(heavy_of, "user_id").join(reach, "w")
+              .where(F.col("dv") <= F.col("dmax") + F.lit(1e-9) * (F.lit(1.0) + F.abs("dmax")))
+              .groupBy("user_id", "w").agg(F.max("upto").alias("p")))
+    second = heavy_only(prefix.select("user_id", "w", F.explode(F.sequence(F.lit(1), F.col("p"))).alias("pos")))
+    return _best(found.unionByName(second).distinct(), k)
 
 
 def dense_index(ids: DataFrame, col: str) -> DataFrame:
@@ -74,9 +158,9 @@ def jaccard_padded_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
     Accounts of degree 0 (only a self-follow) pad from ids of positive degree.
     """
     deg = undirected_degrees(pairs)
-    positives = positive_jaccard(pairs)
     top_pos = jaccard_recommendations(pairs, k)
-    pos_count = positives.groupBy("user_id").agg(F.count("*").alias("npos"))
+    pos_count = top_pos.groupBy("user_id").agg(F.count("*").alias("npos"))
+    # fewer than k in the top list means these are all of the account's positives
     need = (deg.join(pos_count, "user_id", "left")
             .select("user_id", "degree", F.coalesce("npos", F.lit(0)).alias("npos"))
             .where(F.col("npos") < k))
@@ -94,7 +178,7 @@ def jaccard_padded_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
                                              F.col("dst").alias("recommended_user_id"))
     zeros = (slots.where(F.col("user_id") != F.col("recommended_user_id"))
              .join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
-             .join(positives.select("user_id", "recommended_user_id"),
+             .join(top_pos.select("user_id", "recommended_user_id"),
                    ["user_id", "recommended_user_id"], "left_anti")
              .withColumn("jaccard", F.lit(0.0)))
     return top_per_user(top_pos.unionByName(zeros), "jaccard", k).select(

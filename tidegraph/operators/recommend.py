@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegraph.functions.columns import arm_of
+from tidegraph.functions.columns import arm_of, salted_self_join
 from tidegraph.functions.weights import resolve_weights, weight_column
 
 RECOMMENDATION_COLUMNS = ["user_id", "recommended_user_id", "mutual_friends", "pagerank",
@@ -40,7 +40,7 @@ def mutual_friends(edges: DataFrame, cap: int | None = None) -> DataFrame:
                .groupBy("b").agg(F.count("*").alias("deg")))
         small = deg.where(F.col("deg") <= cap).select("b")
         first = first.join(small, "b", "left_semi")
-    paths = (first.join(second, "b").where(F.col("a") != F.col("c"))
+    paths = (salted_self_join(first, second, "b").where(F.col("a") != F.col("c"))
              .groupBy("a", "c").agg(F.sum(F.col("m1") * F.col("m2")).alias("mutual_friends")))
     known = links.select(F.col("src").alias("a"), F.col("dst").alias("c"))
     return (paths.join(known, ["a", "c"], "left_anti")
