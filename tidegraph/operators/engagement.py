@@ -93,8 +93,9 @@ def composite_influence(users: DataFrame, ranks: DataFrame, engagement: DataFram
 
 
 def _age_days(ts_col: str, as_of) -> F.Column:
-    as_of_s = F.unix_seconds(as_of_literal(as_of).cast("timestamp"))
-    return (as_of_s - F.unix_seconds(F.col(ts_col).cast("timestamp"))).cast("double") / 86400.0
+    """Fractional days from ``ts_col`` to ``as_of``, on wall-clock time (no zone)."""
+    micros = F.timestamp_diff("MICROSECOND", F.col(ts_col), as_of_literal(as_of))
+    return micros.cast("double") / 86400e6
 
 
 def ranked_feed(edges: DataFrame, posts: DataFrame, interactions: DataFrame, as_of,
@@ -142,7 +143,8 @@ def score_trend(snapshots: DataFrame) -> DataFrame:
              .agg(F.max("pagerank_score").alias("peak"),
                   F.min_by("recorded_at", F.struct(-F.col("pagerank_score"), F.col("recorded_at"))).alias("peak_ts"),
                   F.avg("pagerank_score").alias("avg")))
-    prev = F.lag("avg").over(Window.partitionBy("user_id").orderBy("day"))
+    # a row without a time has no day, so it neither has nor is a previous day
+    prev = F.lag("avg").over(Window.partitionBy("user_id", F.col("day").isNull()).orderBy("day"))
     return daily.select("user_id", "day", "peak", "peak_ts", "avg",
                         F.when(prev.isNull() | (prev == 0), F.lit(None).cast("double"))
                         .otherwise(F.lit(100.0) * (F.col("avg") - prev) / prev).alias("change_pct"))

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 
 def as_of_literal(as_of: dt.datetime | str):
-    """A ``TIMESTAMP_NTZ`` literal for the reference time of a run."""
+    """A ``TIMESTAMP_NTZ`` literal for the reference time of a run.
+
+    Built from text, so neither the Python nor the session time zone can
+    shift the wall-clock value.
+    """
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def post_activity(posts: DataFrame) -> DataFrame:

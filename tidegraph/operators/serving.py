@@ -71,10 +71,11 @@ def recommendation_lists(rec_state: DataFrame, k: int = 5) -> DataFrame:
     is the same list as JSON and ``cache_key`` is ``recs:<user_id>``.
     """
     top = top_per_user(rec_state.select("user_id", "recommended_user_id", "score"), "score", k)
-    # sort key: negated score first, then candidate id; kept out of the output struct
+    # sort key: scored rows first, then score descending, then candidate id
     lists = (top.groupBy("user_id")
              .agg(F.array_sort(F.collect_list(F.struct(
-                 (-F.col("score")).alias("k1"), F.col("recommended_user_id").alias("k2"),
+                 F.col("score").isNull().alias("k0"), (-F.col("score")).alias("k1"),
+                 F.col("recommended_user_id").alias("k2"),
                  F.col("recommended_user_id"), F.col("score")))).alias("_l")))
     recs = F.transform("_l", lambda s: F.struct(s["recommended_user_id"].alias("recommended_user_id"),
                                                 s["score"].alias("score")))
