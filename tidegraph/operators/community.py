@@ -41,10 +41,13 @@ def _modularity(links: DataFrame, loops: DataFrame, strength: DataFrame, assign:
 
 
 def _local_moving(links: DataFrame, loops: DataFrame, strength: DataFrame, two_m: float,
-                  max_rounds: int, seed: int, tolerance: float) -> tuple[DataFrame, bool]:
-    """One level of local moving; returns ``(node, comm)`` and whether anything moved."""
+                  max_rounds: int, seed: int, tolerance: float,
+                  start_q: float | None = None) -> tuple[DataFrame, bool, float]:
+    """One level of local moving; returns ``(node, comm)``, whether anything
+    moved and the modularity reached.  ``start_q`` is the modularity of the
+    all-singletons partition when already known (coarsening preserves it)."""
     assign = materialize(strength.select("node", F.col("node").alias("comm")))
-    best_q = _modularity(links, loops, strength, assign, two_m)
+    best_q = start_q if start_q is not None else _modularity(links, loops, strength, assign, two_m)
     improved = False
     stale = 0
     for rnd in range(max_rounds):
@@ -78,7 +81,7 @@ def _local_moving(links: DataFrame, loops: DataFrame, strength: DataFrame, two_m
             stale += 1
             if stale >= 3:
                 break
-    return assign, improved
+    return assign, improved, best_q
 
 
 def louvain(pairs: DataFrame, max_levels: int = 4, max_rounds: int = 8, seed: int = 17,
@@ -93,6 +96,7 @@ def louvain(pairs: DataFrame, max_levels: int = 4, max_rounds: int = 8, seed: in
     loops = spark.createDataFrame([], "node bigint, self_w double")
     # membership maps every original id to its current top-level vertex
     membership = materialize(vertices.select("user_id", F.col("user_id").alias("node")))
+    level_q = None
     for _ in range(max_levels):
         strength = materialize(
             links.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k"))
@@ -101,7 +105,7 @@ def louvain(pairs: DataFrame, max_levels: int = 4, max_rounds: int = 8, seed: in
         two_m = float(strength.agg(F.coalesce(F.sum("k"), F.lit(0.0))).first()[0])
         if two_m == 0.0:
             break
-        assign, moved = _local_moving(links, loops, strength, two_m, max_rounds, seed, tolerance)
+        assign, moved, level_q = _local_moving(links, loops, strength, two_m, max_rounds, seed, tolerance, level_q)
         if not moved:
             break
         membership = materialize(membership.join(assign, "node", "left")
