@@ -111,6 +111,18 @@ def test_evaluation_keeps_ties_and_drops_cold_viewers(spark):
     assert got == {"control": (1.5, 0.75), "treatment": (0.0, 0.0)}
 
 
+def test_evaluation_with_ties_broken_and_cold_viewers(spark):
+    preds = spark.createDataFrame(
+        [(2, 10, .9), (2, 11, .5), (2, 12, .5), (2, 13, .1), (3, 10, .7), (5, 10, .3)],
+        "user_id bigint, recommended_user_id bigint, recommendation_score double")
+    test = spark.createDataFrame([(2, 10), (2, 11), (2, 12), (2, 14), (3, 11), (4, 10)],
+                                 "user_a bigint, user_b bigint")
+    per_user = user_precision_recall(top_k_predictions(preds, 2, ties="break"), truth_sets(test), 2,
+                                     include_cold=True)
+    got = {r.experiment_variant: (r.precision_at_k, r.recall) for r in per_arm_metrics(per_user, 2).collect()}
+    assert got == {"control": (0.5, 0.25), "treatment": (0.0, 0.0)}
+
+
 def test_click_through_rate_trusts_the_logged_arm(spark):
     rows = [(1, 2, 10, "treatment", "impression", None), (2, 2, 10, "treatment", "click", None),
             (3, 4, 12, "control", "impression", None), (4, 4, 12, "control", "click", None),

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tidegraph.operators import graph as G
 from tidegraph.operators.jaccard import dense_index, jaccard_recommendations
-from tidegraph.operators.recommend import mutual_friends
+from tidegraph.operators.recommend import mutual_friends, two_hop_paths
 
 edge_lists = st.lists(st.tuples(st.integers(1, 12), st.integers(1, 12)), min_size=1, max_size=40)
 SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -80,6 +80,10 @@ def test_mutual_friends_count_paths(spark, edges):
     df = spark.createDataFrame(edges, "user_a bigint, user_b bigint")
     got = {(r.user_id, r.recommended_user_id): r.mutual_friends for r in mutual_friends(df).collect()}
     assert got == dict(expected)
+    summed = Counter()
+    for r in two_hop_paths(df).collect():
+        summed[(r.src, r.dst)] += r.paths
+    assert dict(summed) == dict(expected)
 
 
 def test_dense_index_numbers_ids_in_order(spark):

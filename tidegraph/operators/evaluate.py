@@ -24,8 +24,19 @@ def edge_split(edges: DataFrame, seed: int = 42, test_percent: int = 20) -> Data
     return edges.select("user_a", "user_b", split_label(seed, test_percent).alias("split"))
 
 
-def split_edges(edges: DataFrame, seed: int = 42, test_percent: int = 20) -> tuple[DataFrame, DataFrame]:
-    """``(train, test)`` edge rows."""
+def split_edges(edges: DataFrame, seed: int = 42, test_percent: int = 20,
+                method: str = "hash") -> tuple[DataFrame, DataFrame]:
+    """``(train, test)`` edge rows.
+
+    ``method="hash"`` (default) labels each edge by its hash, reproducible
+    under any partitioning; ``method="random"`` uses ``randomSplit``, whose
+    rows depend on the input partitioning.
+    """
+    if method == "random":
+        train, test = edges.randomSplit([100 - test_percent, test_percent], seed)
+        return train.select("user_a", "user_b"), test.select("user_a", "user_b")
+    if method != "hash":
+        raise ValueError("method must be 'hash' or 'random'")
     labelled = edge_split(edges, seed, test_percent)
     train = labelled.where(F.col("split") == "train").select("user_a", "user_b")
     test = labelled.where(F.col("split") == "test").select("user_a", "user_b")
@@ -62,15 +73,21 @@ def truth_sets(test_edges: DataFrame, drop_self: bool = False) -> DataFrame:
 
 
 def user_precision_recall(predictions: DataFrame, truth: DataFrame, k: int = 10,
-                          group_cols: tuple[str, ...] = ()) -> DataFrame:
+                          group_cols: tuple[str, ...] = (), include_cold: bool = False) -> DataFrame:
     """Per-viewer ``hits``, ``precision = hits / k`` and ``recall = hits / |truth|``.
 
-    Only viewers with at least one prediction and one truth row are kept.
-    ``group_cols`` (e.g. a configuration id) are carried as extra keys.
+    By default only viewers with at least one prediction and one truth row
+    are kept; ``include_cold=True`` also keeps viewers with truth but no
+    predictions, with zero hits.  ``group_cols`` (e.g. a configuration id) are
+    carried as extra keys.
     """
     keys = [*group_cols, "user_id"]
     has_pred = predictions.select(*keys).distinct()
     sizes = truth.groupBy("user_id").agg(F.count("*").alias("n_truth"))
+    if include_cold:
+        if group_cols:
+            raise ValueError("include_cold applies to a single prediction set")
+        has_pred = has_pred.unionByName(truth.select("user_id")).distinct()
     hits = (predictions.join(truth, ["user_id", "recommended_user_id"])
             .groupBy(*keys).agg(F.count("*").alias("hits")))
     return (has_pred.join(sizes, "user_id").join(hits, keys, "left")

@@ -23,6 +23,23 @@ def edge_multiplicity(edges: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("m")))
 
 
+def two_hop_paths(edges: DataFrame) -> DataFrame:
+    """Distinct paths ``(src, mid, dst)`` over links with ``src != dst`` and no
+    link ``src -> dst``, with ``paths`` = the number of edge-row paths they stand for."""
+    links = edge_multiplicity(edges)
+    first = links.select(F.col("src"), F.col("dst").alias("mid"), F.col("m").alias("m1"))
+    second = links.select(F.col("src").alias("mid"), F.col("dst"), F.col("m").alias("m2"))
+    known = links.select("src", "dst")
+    return (salted_self_join(first, second, "mid").where(F.col("src") != F.col("dst"))
+            .join(known, ["src", "dst"], "left_anti")
+            .select("src", "mid", "dst", (F.col("m1") * F.col("m2")).alias("paths")))
+
+
+def assign_variant(df: DataFrame, id_col: str = "user_id") -> DataFrame:
+    """Add ``experiment_variant``: even ids are control, odd ids treatment."""
+    return df.withColumn("experiment_variant", arm_of(id_col))
+
+
 def mutual_friends(edges: DataFrame, cap: int | None = None) -> DataFrame:
     """``(user_id, recommended_user_id, mutual_friends)`` for every candidate pair.
 

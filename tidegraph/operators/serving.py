@@ -45,6 +45,12 @@ def upsert_recommendations(rec_state: DataFrame, recs: DataFrame, served_users:
                   ["user_id", "recommended_user_id"])
 
 
+def top_scores(df: DataFrame, score_col: str, n: int = 100, id_cols: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Global top ``n`` rows by ``score_col`` descending, ties by the id columns
+    (Spark plans this as a per-partition top-n followed by one small merge)."""
+    return df.orderBy(F.col(score_col).desc_nulls_last(), *[F.col(c).asc() for c in id_cols]).limit(n)
+
+
 def top_influencers(user_state: DataFrame, limit: int = 10) -> DataFrame:
     """The highest-scoring served users, ties by id, null scores last."""
     return (user_state.orderBy(F.col("pagerank_score").desc_nulls_last(), F.col("user_id").asc())
