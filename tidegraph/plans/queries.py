@@ -22,7 +22,7 @@ from tidegraph.operators.evaluate import (per_arm_metrics, split_edges, top_k_pr
 from tidegraph.operators.features import post_activity as _post_activity
 from tidegraph.operators.features import recency_scores
 from tidegraph.operators.recommend import mutual_friends, top_per_user
-from tidegraph.plans.jobs import AS_OF, PAGERANK_ROUNDS, SPLIT_SEED, recommendation_job
+from tidegraph.plans.jobs import AS_OF, PAGERANK_ROUNDS, SPLIT_SEED, compute_recommendations
 from tidegraph.sources.tables import read_table
 
 
@@ -99,7 +99,7 @@ def capped_mutual_friends(spark: SparkSession, data_dir: str, cap: int = 1000) -
 
 def recommendations_top10(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Each viewer's ten best friend-of-friend recommendations."""
-    return top_per_user(recommendation_job(spark, data_dir), "recommendation_score", limit)
+    return top_per_user(compute_recommendations(spark, data_dir), "recommendation_score", limit)
 
 
 # --- served tables ---------------------------------------------------------------------
@@ -221,7 +221,7 @@ def partition_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend-of-friend recommendations whose candidate shares the viewer's community."""
     communities = CM.louvain(_pairs(spark, data_dir))
-    recs = recommendation_job(spark, data_dir)
+    recs = compute_recommendations(spark, data_dir)
     cu = communities.select("user_id", F.col("community"))
     cv = communities.select(F.col("user_id").alias("recommended_user_id"), F.col("community").alias("cv"))
     return (recs.join(cu, "user_id").join(cv, "recommended_user_id")
