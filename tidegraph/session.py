@@ -10,7 +10,6 @@ driver and the executors share one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,29 +72,48 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's written tables, beside the checkpoint data.
+    """A fresh folder for one run's written tables, inside the checkpoint folder.
 
-    Each call returns a new folder, so concurrent or repeated runs never share
-    (or overwrite) each other's output.
+    The path keeps its scheme, so the tables land in the configured file
+    system.  Each call returns a new folder, so concurrent or repeated runs
+    never share (or overwrite) each other's output.
     """
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(os.path.dirname(root.rstrip("/")), f"tidegraph-{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a fresh Parquet folder beside the checkpoint data and
-    read it back.
+# Folders that materialize() wrote in this process, by the table read back from each.
+_written: dict[int, tuple[DataFrame, str]] = {}
+# Frees shuffle files once the query that made them has ended.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-    Iterative operators use this to cut lineage each round.  Unlike
+
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder in the checkpoint folder and read it back.
+
+    Iterative and multi-stage operators use this to cut lineage.  Unlike
     ``DataFrame.checkpoint()``, the re-read table carries its real size, so
     the optimizer's size estimates do not compound from round to round, and
     the files live in the shared checkpoint folder, so a lost executor does
-    not lose them.
+    not lose them.  ``discard`` removes the folder once nothing reads it.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "step")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(path)
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP) if before is None else spark.conf.set(_SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[id(table)] = (table, path)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the folders behind tables that ``materialize`` returned in this process."""
+    for table in tables:
+        _, path = _written.pop(id(table), (None, None))
+        if path:
+            hadoop = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
