@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegraph.llm import katz, language, page_text, quality, simhash
+from tidegraph.llm import decontaminate, katz, language, line_dedup, page_text, pieces, quality, simhash
 from tidegraph.llm.text import read_text_table
 
 
@@ -42,3 +42,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics, compression ratios and verdict of every document."""
     return quality.quality_rules(read_text_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats or nearly repeats."""
+    return line_dedup.drop_repeated_lines(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    return pieces.encode_texts(read_text_table(spark, data_dir, "documents"), pieces.PieceModel.load())
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, as it stands or with other values."""
+    return decontaminate.find_leaks(read_text_table(spark, data_dir, "documents"), read_text_table(spark, data_dir, "benchmark"))
