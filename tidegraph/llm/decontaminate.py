@@ -44,12 +44,16 @@ def template(text: Column) -> Column:
     return words_of(F.when(text.rlike(r"\p{N}"), measured).otherwise(named), r"\p{L}\x01")
 
 
-def windows(words: Column) -> Column:
-    """A hash for each run of WINDOW words, in order."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    count = F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))
-    shifted = [F.slice(hashes, F.lit(k + 1), count).alias(f"word{k}") for k in range(WINDOW)]
-    return F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run))
+def windows(texts: DataFrame, text: Column) -> DataFrame:
+    """``texts`` with one row for each run of WINDOW template words: its place and hash.
+
+    Each step is a projection of its own, so that it is evaluated once.
+    """
+    hashed = texts.select("*", F.transform(template(text), lambda w: F.xxhash64(w)).alias("hashes"))
+    count = F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))
+    shifted = [F.slice("hashes", F.lit(k + 1), count).alias(f"word{k}") for k in range(WINDOW)]
+    runs = F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run))
+    return hashed.select(*texts.columns, F.posexplode(runs).alias("place", "window"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -63,9 +67,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """
     known = materialize(items.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).alias("item"), template(F.col(item_text_col)).alias("asked"), values(F.col(item_text_col)).alias("given")).distinct())
-    item_windows = materialize(known.select("item", F.posexplode(windows(F.col("asked"))).alias("in_item", "window")))
+    texts = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body"))
+    item_windows = materialize(windows(texts, F.col("body")).select("item", "window", F.col("place").alias("in_item")).distinct())
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
-    in_docs = source.select("doc", F.posexplode(windows(template(F.col("body")))).alias("in_doc", "window"))
+    in_docs = windows(source, F.col("body")).select("doc", "window", F.col("place").alias("in_doc"))
     places = materialize(join_written(in_docs, item_windows, "window")
                          .select("doc", "item", (F.col("in_doc") - F.col("in_item")).alias("start")).distinct())
     by_doc = materialize(places.groupBy("doc").agg(F.collect_list(F.struct("item", "start")).alias("places")))
