@@ -3,7 +3,8 @@
 An exact set-similarity join over the word sets of lines.  Words are ordered
 by rarity; two sets can only reach the wanted Jaccard similarity if they share
 one of their rarest words (prefix filter), at places that leave enough words
-behind (positional filter), and if their sizes are close (length filter).
+behind (positional filter), if their sizes are close (length filter), and if
+few of their parity bits differ.
 What passes is verified on the whole sets.
 """
 
@@ -21,8 +22,6 @@ SIMILARITY = 0.8
 MIN_WORDS = 5
 # Word counts are kept for so many groups of words, whatever the size of the vocabulary.
 RARITY_GROUPS = 1 << 16
-# Lines that share a rare word are first compared with the earliest one of each so many shares.
-PIVOT_SHARES = 16
 
 
 def word_set(line: Column) -> Column:
@@ -65,62 +64,79 @@ def least_shared(size: Column, other: Column, similarity: float) -> Column:
     return F.ceil((size + other) * F.lit(similarity / (1 + similarity)) - F.lit(1e-9))
 
 
+def parity_bits(words: Column) -> Column:
+    """64 bits, each the parity of the words that fall on it; sets that differ in n words differ in at most n bits."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), (w % 64).cast("int"))))
+
+
+def may_match(similarity: float) -> Column:
+    """Filters for a line ``l`` and an earlier one ``r`` that share the word at ``l.place`` and ``r.place``."""
+    size, other = F.col("l.size"), F.col("r.size")
+    shared = least_shared(size, other, similarity)
+    length = F.least(size, other) >= shared
+    position = F.least(size - F.col("l.place"), other - F.col("r.place")) + F.least("l.place", "r.place") >= shared
+    differing = F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= size + other - 2 * shared
+    earlier = (F.col("r.doc") < F.col("l.doc")) | ((F.col("r.doc") == F.col("l.doc")) & (F.col("r.line_no") < F.col("l.line_no")))
+    return length & position & differing & earlier
+
+
+PAIR = ["l.doc", "l.line_no", "r.doc AS other_doc", "r.line_no AS other_line"]
+
+
 def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of line sets ``(later, earlier)`` whose whole sets are similar enough."""
-    places = materialize(pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct().select("at.*"))
-    words = materialize(join_written(lines, places, ["doc", "line_no"]).select(
-        F.struct("doc", "line_no").alias("at"), word_set(F.col("line")).alias("words")))
-    both = (pairs.join(words.select(F.col("at").alias("later"), F.col("words").alias("own")), "later")
-            .join(words.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier"))
-    shared = F.size(F.array_intersect("own", "others"))
-    found = materialize(both.where(shared >= F.lit(similarity) * (F.size("own") + F.size("others") - shared) - F.lit(1e-9))
-                        .select("later").distinct())
+    """``(doc, line_no)`` of the pairs whose whole word sets are similar enough."""
+    other = pairs.select(F.col("other_doc").alias("doc"), F.col("other_line").alias("line_no"))
+    places = materialize(pairs.select("doc", "line_no").union(other).distinct())
+    words = materialize(join_written(lines, places, ["doc", "line_no"]).select("doc", "line_no", word_set(F.col("line")).alias("words")))
+    both = (pairs.join(words, ["doc", "line_no"])
+            .join(words.select(F.col("doc").alias("other_doc"), F.col("line_no").alias("other_line"), F.col("words").alias("others")),
+                  ["other_doc", "other_line"]))
+    shared = F.size(F.array_intersect("words", "others"))
+    found = materialize(both.where(shared >= F.lit(similarity) * (F.size("words") + F.size("others") - shared) - F.lit(1e-9))
+                        .select("doc", "line_no").distinct())
     discard(places, words)
     return found
 
 
 def similar_to_earlier(sets: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """``later``: the places of those line sets that match one with an earlier place.
+    """``(doc, line_no)`` of those line sets that match one at an earlier place.
 
-    Groups of many similar lines don't compare all their pairs: sets first meet
-    the earliest line that shares a rare word, and only those that don't match
-    it are joined with all earlier lines.
+    Groups of many similar lines don't compare all their pairs: each set first
+    meets the most copied one with the same rarest word (the original of a
+    group, as a rule), and only sets that don't match it are compared with all
+    earlier ones.
     """
-    rare = sets.select("at", "size", F.posexplode("prefix").alias("place", "word"))
-    share = F.pmod(F.xxhash64("at"), F.lit(PIVOT_SHARES))
-    first = F.min(F.struct("at", "size")).alias("first")
-    pivots = rare.groupBy("word", share.alias("share")).agg(first, F.count("*").alias("n")).where("n > 1")
-    near_size = lambda a, b: F.least(a, b) >= F.lit(similarity) * F.greatest(a, b) - F.lit(1e-9)
-    met = (rare.withColumn("share", share).join(pivots, ["word", "share"])
-           .where((F.col("first.at") < F.col("at")) & near_size(F.col("first.size"), F.col("size")))
-           .select(F.col("at").alias("later"), F.col("first.at").alias("earlier")).distinct())
-    met = materialize(met)
+    facts = ["doc", "line_no", "size", "bits"]
+    rarest = sets.select(*facts, "copies", F.get("prefix", F.lit(0)).alias("word"), F.lit(0).alias("place"))
+    original = F.min(F.struct((-F.col("copies")).alias("order"), *facts, "place")).alias("original")
+    originals = rarest.groupBy("word").agg(original, F.count("*").alias("n")).where("n > 1")
+    met = materialize(rarest.alias("l").join(originals.select("word", "original.*").alias("r"), "word").where(may_match(similarity)).selectExpr(*PAIR))
     matched = verified(met, lines, similarity)
-    left = rare.join(matched.withColumnRenamed("later", "at"), "at", "left_anti").alias("l")
-    right = rare.alias("r")
-    size, other = F.col("l.size"), F.col("r.size")
-    room = F.least(size - F.col("l.place"), other - F.col("r.place"))
-    pairs = (left.join(right, (F.col("l.word") == F.col("r.word")) & (F.col("r.at") < F.col("l.at")) & near_size(size, other)
-                       & (room >= least_shared(size, other, similarity) - F.least("l.place", "r.place")))
-             .select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")).distinct())
-    pairs = materialize(pairs.join(met, ["later", "earlier"], "left_anti"))
-    return matched.union(verified(pairs, lines, similarity))
+    marked = materialize(sets.join(matched.withColumn("matched", F.lit(True)), ["doc", "line_no"], "left"))
+    # Both sides are the same table, so it is shuffled once.
+    rare = marked.select(*facts, "matched", F.posexplode("prefix").alias("place", "word"))
+    pairs = (rare.alias("l").join(rare.alias("r"), (F.col("l.word") == F.col("r.word")) & F.col("l.matched").isNull() & may_match(similarity))
+             .selectExpr(*PAIR).distinct())
+    pairs = materialize(pairs)
+    found = matched.union(verified(pairs, lines, similarity))
+    discard(met, marked, pairs)
+    return found
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float, min_words: int) -> DataFrame:
     """``(doc, line_no)`` of every line that an earlier line matches."""
     lines = numbered_lines(docs, id_col, text_col)
-    ranks = rarity_ranks(lines)
-    keyed = lines.select("doc", "line_no", by_rarity(word_set(F.col("line")), ranks).alias("words")).where(F.size("words") >= min_words)
+    words = lines.select("doc", "line_no", by_rarity(word_set(F.col("line")), rarity_ranks(lines)).alias("words"))
     size = F.size("words")
-    prefix = size - F.ceil(size * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1
-    keyed = materialize(keyed.select(F.struct("doc", "line_no").alias("at"), F.xxhash64("words").alias("same"), size.alias("size"),
-                                     F.slice("words", F.lit(1), prefix).alias("prefix")))
-    sets = materialize(keyed.groupBy("same").agg(F.min("at").alias("at"), F.first("size").alias("size"), F.first("prefix").alias("prefix")))
+    prefix = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1)
+    keyed = materialize(words.select("doc", "line_no", F.xxhash64("words").alias("same"), size.alias("size"),
+                                     parity_bits(F.col("words")).alias("bits"), prefix.alias("prefix")))
+    keyed = keyed.where(F.col("size") >= min_words)
+    first = F.min(F.struct("doc", "line_no", "size", "bits", "prefix")).alias("first")
+    sets = materialize(keyed.groupBy("same").agg(first, F.count("*").alias("copies")).select("first.*", "copies"))
     similar = similar_to_earlier(sets, lines, similarity)
-    gone = sets.join(similar.select(F.col("later").alias("at"), F.lit(True).alias("similar")), "at", "left")
-    return (keyed.select("at", "same").join(gone.select("same", F.col("at").alias("first"), "similar"), "same")
-            .where((F.col("at") != F.col("first")) | F.col("similar")).select("at.*"))
+    kept = sets.join(similar, ["doc", "line_no"], "left_anti").select("doc", "line_no")
+    return keyed.select("doc", "line_no").join(kept, ["doc", "line_no"], "left_anti")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
