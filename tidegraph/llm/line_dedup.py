@@ -22,6 +22,8 @@ SIMILARITY = 0.8
 MIN_WORDS = 5
 # Word counts are kept for so many groups of words, whatever the size of the vocabulary.
 RARITY_GROUPS = 1 << 16
+# Bit patterns that turn the hashes of words into different orders.
+ORDERS = (0, 0x2AAAAAAAAAAA, 0x666666666666)
 
 
 def word_set(line: Column) -> Column:
@@ -69,6 +71,12 @@ def parity_bits(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), (w % 64).cast("int"))))
 
 
+def sketch(words: Column) -> Column:
+    """The least word of a set under a few orders; similar sets mostly agree in one of them."""
+    low = F.lit((1 << 47) - 1)
+    return F.array(*[F.array_min(F.transform(words, lambda w: w.bitwiseAND(low).bitwiseXOR(F.lit(order)))) for order in ORDERS])
+
+
 def may_match(similarity: float) -> Column:
     """Filters for a line ``l`` and an earlier one ``r`` that share the word at ``l.place`` and ``r.place``."""
     size, other = F.col("l.size"), F.col("r.size")
@@ -102,15 +110,16 @@ def similar_to_earlier(sets: DataFrame, lines: DataFrame, similarity: float) ->
     """``(doc, line_no)`` of those line sets that match one at an earlier place.
 
     Groups of many similar lines don't compare all their pairs: each set first
-    meets the most copied one with the same rarest word (the original of a
+    meets the most copied one with a part of its sketch (the original of a
     group, as a rule), and only sets that don't match it are compared with all
     earlier ones.
     """
     facts = ["doc", "line_no", "size", "bits"]
-    rarest = sets.select(*facts, "copies", F.get("prefix", F.lit(0)).alias("word"), F.lit(0).alias("place"))
-    original = F.min(F.struct((-F.col("copies")).alias("order"), *facts, "place")).alias("original")
-    originals = rarest.groupBy("word").agg(original, F.count("*").alias("n")).where("n > 1")
-    met = materialize(rarest.alias("l").join(originals.select("word", "original.*").alias("r"), "word").where(may_match(similarity)).selectExpr(*PAIR))
+    sketched = sets.select(*facts, "copies", F.lit(0).alias("place"), F.posexplode("sketch").alias("order", "least"))
+    original = F.min(F.struct((-F.col("copies")).alias("rank"), *facts, "place")).alias("original")
+    originals = sketched.groupBy("order", "least").agg(original, F.count("*").alias("n")).where("n > 1")
+    met = materialize(sketched.alias("l").join(originals.select("order", "least", "original.*").alias("r"), ["order", "least"])
+                      .where(may_match(similarity)).selectExpr(*PAIR).distinct())
     matched = verified(met, lines, similarity)
     marked = materialize(sets.join(matched.withColumn("matched", F.lit(True)), ["doc", "line_no"], "left"))
     # Both sides are the same table, so it is shuffled once.
@@ -130,9 +139,9 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: floa
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1)
     keyed = materialize(words.select("doc", "line_no", F.xxhash64("words").alias("same"), size.alias("size"),
-                                     parity_bits(F.col("words")).alias("bits"), prefix.alias("prefix")))
+                                     parity_bits(F.col("words")).alias("bits"), sketch(F.col("words")).alias("sketch"), prefix.alias("prefix")))
     keyed = keyed.where(F.col("size") >= min_words)
-    first = F.min(F.struct("doc", "line_no", "size", "bits", "prefix")).alias("first")
+    first = F.min(F.struct("doc", "line_no", "size", "bits", "sketch", "prefix")).alias("first")
     sets = materialize(keyed.groupBy("same").agg(first, F.count("*").alias("copies")).select("first.*", "copies"))
     similar = similar_to_earlier(sets, lines, similarity)
     kept = sets.join(similar, ["doc", "line_no"], "left_anti").select("doc", "line_no")
