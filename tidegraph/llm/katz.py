@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidegraph.llm.text import as_bytes
 from tidegraph.session import discard, materialize
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_250_000
 BUCKET_KEYS = 2_000_000
 # Counts up to this one are discounted by Good-Turing, larger ones by as much as this one.
 RELIABLE = 5
@@ -71,6 +71,13 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return mixed ^ (mixed >> np.uint64(32))
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, as each holds a whole block."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class Numbers(dict):
     """Words numbered in the order of their first use."""
 
@@ -148,7 +155,7 @@ def split_by_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 def count_questions(buckets: int):
     """Function from blocks to their distinct words and pairs, with counts in training texts."""
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in rows for r in batch.to_pylist()):
+        for row in rows_of(rows):
             block = Block.read(row["train"], row["tokens"], row["words"])
             words = np.bincount(block.tokens, block.learn, len(block.word_keys)).astype(np.uint32)
             pairs = np.bincount(block.pair_of, block.learn, len(block.pair_keys)).astype(np.uint32)
@@ -223,7 +230,7 @@ def evaluate_blocks(words: Discounts, pairs: Discounts, buckets: int):
                                                 ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())),
                                                 ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64()))])),
                             ("open_docs", pa.binary()), ("open_histories", pa.binary()), ("open_counts", pa.binary())])
-        for row in (r for batch in rows for r in batch.to_pylist()):
+        for row in rows_of(rows):
             block = Block.read(row["train"], row["tokens"], row["words"])
             told = sorted(row["answers"], key=lambda a: (a["kind"], a["bucket"]))
             totals = [np.concatenate([unpack(a["totals"], np.uint64) for a in told if a["kind"] == k]).astype(np.float64)
@@ -280,7 +287,7 @@ SCORE_DDL = ("{id} long, train boolean, n_tokens long, n_known long, train_token
 def close_scores(train_tokens: int, id_col: str):
     """Function from scores and backoff sums to one finished row per text."""
     def close(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in rows for r in batch.to_pylist()):
+        for row in rows_of(rows):
             docs, score = row["docs"], np.array(row["docs"]["score"])
             counts = unpack(row["open_counts"], np.float64)
             if len(counts):

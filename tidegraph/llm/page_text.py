@@ -19,7 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegraph.llm.joins import join_written
 from tidegraph.llm.markup import text_blocks
+from tidegraph.session import materialize
 
 # A template is deduced from at least this many pages.
 MIN_PAGES = 3
@@ -118,5 +120,5 @@ def extract_main_text(pages: DataFrame, page_col: str = "page_id", url_col: str
                 [ids.cast(pa.int64()), urls.cast(pa.string()), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 [page_col, url_col, "text", "n_chars"])
 
-    return (sources.join(templates, "host", "left")
+    return (join_written(sources, materialize(templates), "host", "left")
             .select(page_col, url_col, html_col, "marks_article", "fixed").mapInArrow(extract, schema))
