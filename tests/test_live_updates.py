@@ -30,7 +30,8 @@ def fold(rec_rows, events, known, weights, k=5):
         for cand, score in top:
             if cand != a:
                 recs.setdefault(a, {})
-                recs[a][cand] = (recs[a].get(cand) or 0.0) + score * w
+                if recs[a].get(cand, 0.0) is not None:  # a stored pair without a score stays so
+                    recs[a][cand] = recs[a].get(cand, 0.0) + score * w
     return sorted((u, c, s) for u, m in recs.items() for c, s in m.items())
 
 

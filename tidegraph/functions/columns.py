@@ -40,18 +40,12 @@ def interaction_weight(col: Column | str) -> Column:
     return expr.cast("long")
 
 
-def round_half_away(col: Column, digits: int) -> Column:
-    """Round half away from zero to ``digits`` decimals via an exact decimal."""
-    return F.round(col.cast("decimal(38,10)"), digits).cast("double")
-
-
 def ctr_percentage(clicks: Column, impressions: Column) -> Column:
     """``100 * clicks / impressions`` rounded half away from zero to two
-    decimals, 0 when there are no impressions.  Computed in decimals so the
-    rounding is exact."""
-    pct = (clicks.cast("decimal(38,0)") * F.lit(100)) / impressions.cast("decimal(38,0)")
-    return (F.when(impressions > 0, F.round(pct, 2).cast("double"))
-            .otherwise(F.lit(0.0)))
+    decimals, 0 when there are no impressions.  Computed in integers, so
+    the one rounding is exact."""
+    hundredths = F.call_function("div", F.lit(20_000) * clicks + impressions, 2 * impressions)
+    return F.when(impressions > 0, hundredths / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
 def salted_self_join(left, right, key: str, fanout_threshold: int = 2000, max_salt: int = 64):

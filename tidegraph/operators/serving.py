@@ -87,7 +87,7 @@ def recommendation_lists(rec_state: DataFrame, k: int = 5) -> DataFrame:
                                                 s["score"].alias("score")))
     return (lists.select(F.concat(F.lit("recs:"), F.col("user_id").cast("string")).alias("cache_key"),
                          "user_id", recs.alias("recs"))
-            .withColumn("recs_json", F.to_json("recs")))
+            .withColumn("recs_json", F.to_json("recs", {"ignoreNullFields": "false"})))
 
 
 def influencer_leaderboard(user_state: DataFrame, limit: int = 10) -> DataFrame:

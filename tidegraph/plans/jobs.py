@@ -26,7 +26,7 @@ from tidegraph.operators.pagerank import pagerank
 from tidegraph.operators.recommend import mutual_friends, recommend
 from tidegraph.operators.serving import recommendation_lists, upsert_recommendations, upsert_users
 from tidegraph.session import scratch_dir
-from tidegraph.sources.sinks import (append_parquet, path_exists, replace_table, write_csv,
+from tidegraph.sources.sinks import (append_parquet, path_exists, recover_table, replace_table, write_csv,
                                      write_json_record, write_parquet)
 from tidegraph.sources.tables import read_table
 
@@ -165,6 +165,8 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     served = os.path.join(out, "served")
     users_path = os.path.join(served, "user_state")
     recs_path = os.path.join(served, "rec_state")
+    for path in (users_path, recs_path):
+        recover_table(spark, path)
     old_users = spark.read.parquet(users_path) if path_exists(spark, users_path) \
         else read_table(spark, data_dir, "user_state")
     old_recs = spark.read.parquet(recs_path) if path_exists(spark, recs_path) \

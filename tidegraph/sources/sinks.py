@@ -49,6 +49,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Put the last retired version back if a replacement stopped between its two renames."""
+    jvm, fs, target = _jvm_fs(spark, path)
+    if fs.exists(target):
+        return
+    retired = list(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-*")) or [])
+    if retired:
+        fs.rename(max(retired, key=lambda status: status.getModificationTime()).getPath(), target)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` as one step.
 
@@ -58,6 +68,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     ``<path>.retired-<id>`` for the operator's retention policy; nothing the
     caller owns is deleted.  Returns a DataFrame over the published table.
     """
+    recover_table(spark, path)
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("error").parquet(staging)
     jvm, fs, target = _jvm_fs(spark, path)

@@ -28,7 +28,7 @@ from tidegraph.session import materialize
 from tidegraph.sources.tables import read_table
 from tidegraph.streaming.batches import latest_before, read_batches, write_batch
 from tidegraph.streaming.edges import bump_scores
-from tidegraph.streaming.sources import arrival_order, read_stream
+from tidegraph.streaming.sources import ORDER_COLUMNS, arrival_order, read_stream
 
 REC_SCHEMA = "user_id bigint, recommended_user_id bigint, score double"
 
@@ -83,8 +83,9 @@ def propagate_recommendations(rec_state: DataFrame, events: DataFrame, served_us
     top_w = Window.partitionBy("x", "e").orderBy(F.col("value").desc(), F.col("c").asc())
     for _ in range(passes):
         rows = stored.unionByName(contrib.select("x", "c", "widx", "delta"))
-        lists = (versions.join(rows, "x").where((F.col("widx") < F.col("e")) & F.col("delta").isNotNull())
-                 .groupBy("x", "e", "c").agg(F.sum("delta").alias("value"))
+        lists = (versions.join(rows, "x").where(F.col("widx") < F.col("e"))
+                 .groupBy("x", "e", "c").agg(F.sum("delta").alias("value"), F.max(F.col("delta").isNull()).alias("unscored"))
+                 .where(~F.col("unscored"))
                  .withColumn("_rn", F.row_number().over(top_w)).where(F.col("_rn") <= k))
         fresh = materialize(
             ev.join(lists.withColumnRenamed("x", "user_b").withColumnRenamed("e", "epoch"),
@@ -104,19 +105,23 @@ def propagate_recommendations(rec_state: DataFrame, events: DataFrame, served_us
             break
     added = contrib.groupBy(F.col("x").alias("user_id"), F.col("c").alias("recommended_user_id")) \
         .agg(F.sum("delta").alias("delta"))
-    return (rec_state.select("user_id", "recommended_user_id", "score")
+    return (rec_state.select("user_id", "recommended_user_id", "score", F.lit(True).alias("stored"))
             .join(added, ["user_id", "recommended_user_id"], "full_outer")
             .select("user_id", "recommended_user_id",
-                    F.when(F.col("delta").isNull(), F.col("score"))
+                    F.when(F.col("delta").isNull() | F.col("stored") & F.col("score").isNull(), F.col("score"))
                     .otherwise(F.coalesce("score", F.lit(0.0)) + F.col("delta")).alias("score")))
 
 
 def sequence_events(batch: DataFrame) -> DataFrame:
-    """Number a micro-batch's rows in arrival order (``seq``), keeping the
-    first row of each ``event_id``."""
-    ordered = batch.orderBy(*arrival_order()).withColumn("seq", F.monotonically_increasing_id())
-    first = ordered.groupBy("event_id").agg(F.min("seq").alias("seq"))
-    return ordered.join(first, ["event_id", "seq"], "left_semi")
+    """Number a micro-batch's events in arrival order (``seq``), keeping the
+    first row of each ``event_id``.
+
+    The numbers hold within one evaluation only: write the result before
+    reading it twice.
+    """
+    first = batch.groupBy("event_id").agg(F.min(F.struct(*ORDER_COLUMNS, "user_a", "user_b")).alias("first"))
+    return (first.select("event_id", "first.*").orderBy(*arrival_order(), "event_id")
+            .withColumn("seq", F.monotonically_increasing_id()))
 
 
 class LiveUpdateJob:
@@ -146,8 +151,8 @@ class LiveUpdateJob:
         write_batch(batch.where(F.col("user_a").isNull() | F.col("user_b").isNull())
                     .select("event_id", "ts", "user_a", "user_b"), self._path("quarantine"), batch_id)
         seen = read_batches(spark, self._path("applied"), "event_id string", before=batch_id)
-        events = materialize(sequence_events(batch.where(F.col("user_a").isNotNull() & F.col("user_b").isNotNull()))
-                             .join(seen, "event_id", "left_anti")
+        events = materialize(sequence_events(batch.where(F.col("user_a").isNotNull() & F.col("user_b").isNotNull())
+                                             .join(seen, "event_id", "left_anti"))
                              .select("event_id", "seq", "user_a", "user_b"))
         write_batch(events.select("event_id"), self._path("applied"), batch_id)
         if events.isEmpty():
