@@ -28,7 +28,7 @@ def resolve_weights(table: DataFrame | None = None, overrides: dict | None = Non
     arms = {arm: dict(DEFAULT_WEIGHTS) for arm in (CONTROL, TREATMENT)}
     if table is not None:
         rows = (table.where(F.col("experiment_variant").isin(CONTROL, TREATMENT))
-                .select("experiment_variant", *WEIGHT_NAMES).limit(2).collect())
+                .select("experiment_variant", *WEIGHT_NAMES).collect())
         for row in rows:
             for name in WEIGHT_NAMES:
                 if row[name] is not None:

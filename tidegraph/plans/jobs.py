@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegraph.functions.weights import DEFAULT_WEIGHTS, WEIGHT_NAMES, resolve_weights
-from tidegraph.functions.columns import CONTROL, TREATMENT, arm_of
+from tidegraph.functions.columns import CONTROL, arm_of
 from tidegraph.operators.evaluate import (per_arm_metrics, split_edges, top_k_predictions,
                                           truth_sets, user_precision_recall)
+from tidegraph.operators.experiment import follow_through
 from tidegraph.operators.features import user_metrics
 from tidegraph.operators.graph import follow_edges
 from tidegraph.operators.pagerank import pagerank
@@ -78,7 +79,12 @@ def influence_rank_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table
 
 
-def load_weights(spark: SparkSession, data_dir: str, overrides: dict | None = None) -> dict:
+def load_weights(spark: SparkSession, data_dir: str, overrides: dict | None = None,
+                 best_weights: str | None = None) -> dict:
+    """Ranking weights per arm; ``best_weights`` names the record of an earlier
+    weight search, which then gives the control weights."""
+    if best_weights:
+        overrides = {CONTROL: read_best_weights(spark, best_weights)} | (overrides or {})
     return resolve_weights(read_table(spark, data_dir, "ranking_weights"), overrides)
 
 
@@ -91,13 +97,13 @@ def compute_recommendations(spark: SparkSession, data_dir: str, weights: dict |
 
 def recommendation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        weights: dict | None = None, ranks: DataFrame | None = None,
-                       metrics: DataFrame | None = None) -> DataFrame:
+                       metrics: DataFrame | None = None, best_weights: str | None = None) -> DataFrame:
     """Scored friend-of-friend recommendations -> ``recommendations`` plus a top-100 CSV."""
     out = _out(spark, out_dir, "recommendations")
     edges = _edges(spark, data_dir)
     ranks = ranks if ranks is not None else pagerank(edges, rounds=PAGERANK_ROUNDS)
     metrics = metrics if metrics is not None else compute_user_metrics(spark, data_dir)
-    weights = weights or load_weights(spark, data_dir)
+    weights = weights or load_weights(spark, data_dir, best_weights=best_weights)
     path = os.path.join(out, "recommendations")
     write_parquet(recommend(edges, ranks, metrics, weights), path)
     table = spark.read.parquet(path)
@@ -148,18 +154,19 @@ def influence_log_append(spark: SparkSession, data_dir: str, log_path: str | Non
 
 
 def refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-            weight_overrides: dict | None = None) -> DataFrame:
+            best_weights: str | None = None) -> DataFrame:
     """The batch refresh: features, ranks, recommendations, both served-table
     upserts and the cached lists, in one session.  Returns the served
     recommendation table after the run.
 
     ``out_dir`` holds the job tables; the served tables under
     ``out_dir/served`` are each replaced whole (see ``replace_table``).
+    ``best_weights`` is the record of a weight search (see ``load_weights``).
     """
     out = _out(spark, out_dir, "refresh")
     metrics = feature_job(spark, data_dir, os.path.join(out, "features"))
     ranks = influence_rank_job(spark, data_dir, os.path.join(out, "ranks"))
-    weights = load_weights(spark, data_dir, weight_overrides)
+    weights = load_weights(spark, data_dir, best_weights=best_weights)
     recs = recommendation_job(spark, data_dir, os.path.join(out, "recommendations"),
                               weights=weights, ranks=ranks, metrics=metrics)
     served = os.path.join(out, "served")
@@ -298,7 +305,21 @@ def tuned_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Weight search first; the best set becomes the control weights of the refresh."""
     out = _out(spark, out_dir, "tuned_refresh")
     weight_search_job(spark, data_dir, os.path.join(out, "search"))
-    best = read_best_weights(spark, os.path.join(out, "search", "best_weights"))
-    treatment = load_weights(spark, data_dir)[TREATMENT]
-    return refresh(spark, data_dir, os.path.join(out, "refresh"),
-                   weight_overrides={CONTROL: best, TREATMENT: treatment})
+    return refresh(spark, data_dir, os.path.join(out, "refresh"), os.path.join(out, "search", "best_weights"))
+
+
+# --- experiment ------------------------------------------------------------------------
+
+def follow_through_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every served recommendation from impression to click to follow -> ``follow_through``.
+
+    ``follow_through_per_arm`` reports the pairs shown, clicked and followed per arm.
+    """
+    out = _out(spark, out_dir, "follow_through")
+    path = os.path.join(out, "follow_through")
+    write_parquet(follow_through(read_table(spark, data_dir, "engagements"), read_table(spark, data_dir, "edge_events")), path)
+    table = spark.read.parquet(path)
+    per_arm = table.groupBy("experiment_variant").agg(
+        F.count("*").alias("shown"), F.count_if(F.col("clicks") > 0).alias("clicked"), F.count("followed_at").alias("followed"))
+    write_parquet(per_arm, os.path.join(out, "follow_through_per_arm"))
+    return table

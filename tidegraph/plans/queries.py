@@ -190,6 +190,11 @@ def ab_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return EX.ab_ctr_daily(read_table(spark, data_dir, "engagements"))
 
 
+def ab_lift_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through rate of treatment against control, with a confidence interval over viewers."""
+    return EX.ab_lift(read_table(spark, data_dir, "engagements"))
+
+
 def ab_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagements and viewers per logged arm against the parity rule."""
     return EX.ab_assignment_audit(read_table(spark, data_dir, "engagements"))

@@ -332,6 +332,34 @@ hm AS (SELECT pu.user_id, coalesce(h.hits, 0) / 10.0 AS precision, coalesce(h.hi
 SELECT CASE WHEN user_id % 2 = 0 THEN 'control' ELSE 'treatment' END AS experiment_variant, 10 AS k,
        avg(precision) AS precision_at_k, avg(recall) AS recall FROM hm GROUP BY 1"""
 
+AB_LIFT_TEST_SQL = """WITH v AS (
+   SELECT experiment_variant AS arm, user_id, count(*) FILTER (interaction_type = 'impression') AS x,
+          count(*) FILTER (interaction_type = 'click') AS y
+   FROM engagements WHERE experiment_variant IN ('control', 'treatment') AND user_id IS NOT NULL
+   AND interaction_type IN ('impression', 'click') GROUP BY 1, 2),
+r AS (SELECT arm, count(*) AS n, sum(x) AS sx, sum(y) / nullif(sum(x), 0) AS r FROM v GROUP BY arm),
+s AS (SELECT arm, r, n / nullif(n - 1, 0) * sum((y - r * x) ^ 2) / nullif(sx, 0) ^ 2 AS var FROM v JOIN r USING (arm) GROUP BY arm, r, n, sx),
+b AS (SELECT max(r) FILTER (arm = 'control') AS c, max(r) FILTER (arm = 'treatment') AS t,
+             max(var) FILTER (arm = 'control') AS vc, max(var) FILTER (arm = 'treatment') AS vt FROM s)
+SELECT c AS control_ctr, t AS treatment_ctr, t - c AS difference, 100 * (t - c) / nullif(c, 0) AS lift_pct,
+       t - c - 1.96 * sqrt(vc + vt) AS ci_low, t - c + 1.96 * sqrt(vc + vt) AS ci_high FROM b"""
+
+FOLLOW_THROUGH_JOB_SQL = """WITH p AS (
+   SELECT user_id, recommended_user_id, count(*) FILTER (interaction_type = 'impression') AS impressions,
+          count(*) FILTER (interaction_type = 'click') AS clicks, min(timestamp) AS first_shown_at
+   FROM engagements WHERE interaction_type IN ('impression', 'click') AND user_id IS NOT NULL
+   AND recommended_user_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, recommended_user_id, CASE WHEN user_id % 2 = 0 THEN 'control' ELSE 'treatment' END AS experiment_variant,
+       impressions, clicks, first_shown_at, (SELECT min(ts) FROM edge_events e WHERE e.user_a = p.user_id
+       AND e.user_b = p.recommended_user_id AND e.ts >= p.first_shown_at) AS followed_at FROM p"""
+
+TRENDING_POSTS_STREAM_SQL = """WITH e AS (
+   SELECT i.created_at::DATE AS day, i.post_id, p.user_id AS author_id,
+          sum(CASE lower(trim(i.type)) WHEN 'like' THEN 1 WHEN 'comment' THEN 2 WHEN 'share' THEN 3 ELSE 0 END)::BIGINT AS engagement
+   FROM interactions i JOIN posts p USING (post_id) WHERE i.created_at IS NOT NULL GROUP BY 1, 2, 3)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY engagement DESC, post_id)::INT AS position, post_id, author_id, engagement
+FROM e WHERE engagement > 0 QUALIFY position <= 10"""
+
 REFERENCE_SQL = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegraph.functions.columns import ctr_percentage
+from tidegraph.functions.columns import ctr_percentage, interaction_weight
 from tidegraph.streaming.batches import read_batches, write_batch
 from tidegraph.streaming.edges import _run
 from tidegraph.streaming.sources import read_stream
@@ -72,3 +72,29 @@ def engagement_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, os.path.join(out_dir, "log"),
                         "id bigint, user_id bigint, recommended_user_id bigint, experiment_variant string, "
                         "interaction_type string, timestamp timestamp_ntz")
+
+
+def daily_engagement(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
+                     available_now: bool = True):
+    """Per micro-batch, the weight of each post's interactions per day of the interaction.
+
+    Late rows count for their own day, as the batches are added up when read.
+    """
+    stream = read_stream(spark, source, "interactions", max_files_per_trigger)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums = (batch.dropna(subset=["created_at", "post_id"]).groupBy(F.to_date("created_at").alias("day"), "post_id")
+                .agg(F.sum(interaction_weight("type")).alias("engagement")))
+        write_batch(sums, os.path.join(out_dir, "daily_engagement"), batch_id)
+
+    return _run(stream.writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"), available_now)
+
+
+def trending_posts(spark: SparkSession, posts: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` known posts with the most engagement per day over everything streamed so far."""
+    sums = read_batches(spark, os.path.join(out_dir, "daily_engagement"), "day date, post_id bigint, engagement bigint")
+    best = Window.partitionBy("day").orderBy(F.col("engagement").desc(), "post_id")
+    return (sums.groupBy("day", "post_id").agg(F.sum("engagement").alias("engagement")).where("engagement > 0")
+            .join(posts.select("post_id", F.col("user_id").alias("author_id")), "post_id")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("day", "position", "post_id", "author_id", "engagement"))
