@@ -36,14 +36,15 @@ def numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
 
 
-def rarity_ranks(lines: DataFrame) -> Column:
+def rarity_ranks(texts: DataFrame) -> Column:
     """Rank by frequency of each group of words, as a constant array; rarer groups rank lower.
 
-    Counts cover all words of all lines; as words are counted in a fixed
-    number of groups by their hash, the array has the same size for any corpus.
+    Counts cover all words of the only column of ``texts``; as words are counted
+    in a fixed number of groups by their hash, the array has the same size for
+    any corpus.
     """
-    word = F.explode(F.split(F.lower("line"), WORD_BREAK))
-    counts = lines.select(word.alias("word")).groupBy(group_of(F.xxhash64("word")).alias("group")).count().collect()
+    word = F.explode(F.split(F.lower(texts.columns[0]), WORD_BREAK))
+    counts = texts.select(word.alias("word")).groupBy(group_of(F.xxhash64("word")).alias("group")).count().collect()
     seen = {r["group"]: r["count"] for r in counts}
     ranks = [0] * RARITY_GROUPS
     for rank, group in enumerate(sorted(range(RARITY_GROUPS), key=lambda g: (seen.get(g, 0), g))):
@@ -71,6 +72,16 @@ def parity_bits(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), (w % 64).cast("int"))))
 
 
+def wide_parity(words: Column) -> Column:
+    """Four times as many parity bits, which also tell long lines apart."""
+    part = lambda i: F.filter(words, lambda w: F.shiftrightunsigned(w, 6).bitwiseAND(F.lit(3)) == i)
+    return F.array(*[parity_bits(part(i)) for i in range(4)])
+
+
+def differing_bits(bits: Column, others: Column) -> Column:
+    return sum(F.bit_count(F.get(bits, F.lit(i)).bitwiseXOR(F.get(others, F.lit(i)))) for i in range(4))
+
+
 def sketch(words: Column) -> Column:
     """The least word of a set under a few orders; similar sets mostly agree in one of them."""
     low = F.lit((1 << 47) - 1)
@@ -78,11 +89,15 @@ def sketch(words: Column) -> Column:
 
 
 def may_match(similarity: float) -> Column:
-    """Filters for a line ``l`` and an earlier one ``r`` that share the word at ``l.place`` and ``r.place``."""
+    """Filters for a line ``l`` and an earlier one ``r`` whose first shared word is at ``l.place`` and ``r.place``.
+
+    A pair that shares several words meets at each of them, so it is enough
+    that the first one passes, before which the lines share nothing.
+    """
     size, other = F.col("l.size"), F.col("r.size")
     shared = least_shared(size, other, similarity)
     length = F.least(size, other) >= shared
-    position = F.least(size - F.col("l.place"), other - F.col("r.place")) + F.least("l.place", "r.place") >= shared
+    position = F.least(size - F.col("l.place"), other - F.col("r.place")) >= shared
     differing = F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= size + other - 2 * shared
     earlier = (F.col("r.doc") < F.col("l.doc")) | ((F.col("r.doc") == F.col("l.doc")) & (F.col("r.line_no") < F.col("l.line_no")))
     return length & position & differing & earlier
@@ -91,18 +106,29 @@ def may_match(similarity: float) -> Column:
 PAIR = ["l.doc", "l.line_no", "r.doc AS other_doc", "r.line_no AS other_line"]
 
 
+def with_both(pairs: DataFrame, sets: DataFrame, **facts: str) -> DataFrame:
+    """``pairs`` with these columns of both lines; the values name those of the other line."""
+    others = sets.select(F.col("doc").alias("other_doc"), F.col("line_no").alias("other_line"), *[F.col(c).alias(o) for c, o in facts.items()])
+    return pairs.join(sets.select("doc", "line_no", *facts), ["doc", "line_no"]).join(others, ["other_doc", "other_line"])
+
+
 def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``(doc, line_no)`` of the pairs whose whole word sets are similar enough."""
     other = pairs.select(F.col("other_doc").alias("doc"), F.col("other_line").alias("line_no"))
     places = materialize(pairs.select("doc", "line_no").union(other).distinct())
-    words = materialize(join_written(lines, places, ["doc", "line_no"]).select("doc", "line_no", word_set(F.col("line")).alias("words")))
-    both = (pairs.join(words, ["doc", "line_no"])
-            .join(words.select(F.col("doc").alias("other_doc"), F.col("line_no").alias("other_line"), F.col("words").alias("others")),
-                  ["other_doc", "other_line"]))
+    words = word_set(F.col("line"))
+    sets = materialize(join_written(lines, places, ["doc", "line_no"]).select("doc", "line_no", words.alias("words"))
+                       .select("*", F.size("words").alias("size"), wide_parity(F.col("words")).alias("bits")))
+    # Most chance meetings end here, before any whole word set is sent.
+    least = least_shared(F.col("size"), F.col("other_size"), similarity)
+    close = materialize(with_both(pairs, sets, size="other_size", bits="other_bits")
+                        .where(differing_bits(F.col("bits"), F.col("other_bits")) <= F.col("size") + F.col("other_size") - 2 * least)
+                        .select(*pairs.columns))
+    both = with_both(close, sets, words="others")
     shared = F.size(F.array_intersect("words", "others"))
     found = materialize(both.where(shared >= F.lit(similarity) * (F.size("words") + F.size("others") - shared) - F.lit(1e-9))
                         .select("doc", "line_no").distinct())
-    discard(places, words)
+    discard(places, sets, close)
     return found
 
 
@@ -121,31 +147,33 @@ def similar_to_earlier(sets: DataFrame, lines: DataFrame, similarity: float) ->
     met = materialize(sketched.alias("l").join(originals.select("order", "least", "original.*").alias("r"), ["order", "least"])
                       .where(may_match(similarity)).selectExpr(*PAIR).distinct())
     matched = verified(met, lines, similarity)
-    marked = materialize(sets.join(matched.withColumn("matched", F.lit(True)), ["doc", "line_no"], "left"))
+    marked = join_written(sets, materialize(matched.withColumn("matched", F.lit(True))), ["doc", "line_no"], "left")
     # Both sides are the same table, so it is shuffled once.
     rare = marked.select(*facts, "matched", F.posexplode("prefix").alias("place", "word"))
     pairs = (rare.alias("l").join(rare.alias("r"), (F.col("l.word") == F.col("r.word")) & F.col("l.matched").isNull() & may_match(similarity))
              .selectExpr(*PAIR).distinct())
     pairs = materialize(pairs)
     found = matched.union(verified(pairs, lines, similarity))
-    discard(met, marked, pairs)
+    discard(met, pairs)
     return found
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float, min_words: int) -> DataFrame:
     """``(doc, line_no)`` of every line that an earlier line matches."""
     lines = numbered_lines(docs, id_col, text_col)
-    words = lines.select("doc", "line_no", by_rarity(word_set(F.col("line")), rarity_ranks(lines)).alias("words"))
+    words = lines.select("doc", "line_no", by_rarity(word_set(F.col("line")), rarity_ranks(docs.select(text_col))).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1)
-    keyed = materialize(words.select("doc", "line_no", F.xxhash64("words").alias("same"), size.alias("size"),
-                                     parity_bits(F.col("words")).alias("bits"), sketch(F.col("words")).alias("sketch"), prefix.alias("prefix")))
-    keyed = keyed.where(F.col("size") >= min_words)
+    written = materialize(words.select("doc", "line_no", F.xxhash64("words").alias("same"), size.alias("size"),
+                                       parity_bits(F.col("words")).alias("bits"), sketch(F.col("words")).alias("sketch"), prefix.alias("prefix")))
+    keyed = written.where(F.col("size") >= min_words)
     first = F.min(F.struct("doc", "line_no", "size", "bits", "sketch", "prefix")).alias("first")
     sets = materialize(keyed.groupBy("same").agg(first, F.count("*").alias("copies")).select("first.*", "copies"))
+    places = materialize(keyed.select("doc", "line_no"))
+    discard(written)
     similar = similar_to_earlier(sets, lines, similarity)
     kept = sets.join(similar, ["doc", "line_no"], "left_anti").select("doc", "line_no")
-    return keyed.select("doc", "line_no").join(kept, ["doc", "line_no"], "left_anti")
+    return places.join(kept, ["doc", "line_no"], "left_anti")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
