@@ -17,6 +17,8 @@ Communities are finally labelled by their smallest member id.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,16 +43,16 @@ def _modularity(links: DataFrame, loops: DataFrame, strength: DataFrame, assign:
 
 
 def _local_moving(links: DataFrame, loops: DataFrame, strength: DataFrame, two_m: float,
-                  max_rounds: int, seed: int, tolerance: float,
+                  seed: int, tolerance: float,
                   start_q: float | None = None) -> tuple[DataFrame, bool, float]:
-    """One level of local moving; returns ``(node, comm)``, whether anything
+    """One level of local moving, until three rounds in a row gain nothing; returns ``(node, comm)``, whether anything
     moved and the modularity reached.  ``start_q`` is the modularity of the
     all-singletons partition when already known (coarsening preserves it)."""
     assign = materialize(strength.select("node", F.col("node").alias("comm")))
     best_q = start_q if start_q is not None else _modularity(links, loops, strength, assign, two_m)
     improved = False
     stale = 0
-    for rnd in range(max_rounds):
+    for rnd in itertools.count():
         tot = strength.join(assign, "node").groupBy("comm").agg(F.sum("k").alias("tot"))
         nb_comm = (links.join(assign.select(F.col("node").alias("dst"), "comm"), "dst")
                    .groupBy(F.col("src").alias("node"), "comm").agg(F.sum("w").alias("k_in")))
@@ -84,11 +86,13 @@ def _local_moving(links: DataFrame, loops: DataFrame, strength: DataFrame, two_m
     return assign, improved, best_q
 
 
-def louvain(pairs: DataFrame, max_levels: int = 4, max_rounds: int = 8, seed: int = 17,
-            tolerance: float = 1e-4) -> DataFrame:
+def louvain(pairs: DataFrame, seed: int = 17, tolerance: float = 1e-4) -> DataFrame:
     """Louvain communities ``(user_id, community)``; ``community`` is the
     smallest member id.  Every id of ``pairs`` gets a row (self-pair-only ids
-    are singletons)."""
+    are singletons).
+
+    Rounds and levels go on while modularity rises by more than ``tolerance``,
+    whatever the size of the graph."""
     spark = pairs.sparkSession
     ensure_checkpoint_dir(spark)
     vertices = pairs.select(F.explode(F.array("u", "v")).alias("user_id")).distinct()
@@ -97,7 +101,7 @@ def louvain(pairs: DataFrame, max_levels: int = 4, max_rounds: int = 8, seed: in
     # membership maps every original id to its current top-level vertex
     membership = materialize(vertices.select("user_id", F.col("user_id").alias("node")))
     level_q = None
-    for _ in range(max_levels):
+    while True:
         strength = materialize(
             links.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k"))
             .join(loops, "node", "full_outer")
@@ -105,7 +109,7 @@ def louvain(pairs: DataFrame, max_levels: int = 4, max_rounds: int = 8, seed: in
         two_m = float(strength.agg(F.coalesce(F.sum("k"), F.lit(0.0))).first()[0])
         if two_m == 0.0:
             break
-        assign, moved, level_q = _local_moving(links, loops, strength, two_m, max_rounds, seed, tolerance, level_q)
+        assign, moved, level_q = _local_moving(links, loops, strength, two_m, seed, tolerance, level_q)
         if not moved:
             break
         membership = materialize(membership.join(assign, "node", "left")
