@@ -22,13 +22,11 @@ SIMILARITY = 0.8
 MIN_WORDS = 5
 # Word counts are kept for so many groups of words, whatever the size of the vocabulary.
 RARITY_GROUPS = 1 << 16
-# Bit patterns that turn the hashes of words into different orders.
-ORDERS = (0, 0x2AAAAAAAAAAA, 0x666666666666)
 
 
 def word_set(line: Column) -> Column:
     """Hashes of the distinct lower-cased words of a line."""
-    words = F.filter(F.split(F.lower(line), WORD_BREAK), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower(line), WORD_BREAK), "")
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
@@ -37,7 +35,7 @@ def numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def rarity_ranks(texts: DataFrame) -> Column:
-    """Rank by frequency of each group of words, as a constant array; rarer groups rank lower.
+    """Rank by frequency of each group of words, in the high bits of a constant array; rarer groups rank lower.
 
     Counts cover all words of the only column of ``texts``; as words are counted
     in a fixed number of groups by their hash, the array has the same size for
@@ -48,8 +46,8 @@ def rarity_ranks(texts: DataFrame) -> Column:
     seen = {r["group"]: r["count"] for r in counts}
     ranks = [0] * RARITY_GROUPS
     for rank, group in enumerate(sorted(range(RARITY_GROUPS), key=lambda g: (seen.get(g, 0), g))):
-        ranks[group] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
+        ranks[group] = rank << 47
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
 def group_of(word: Column) -> Column:
@@ -58,7 +56,7 @@ def group_of(word: Column) -> Column:
 
 def by_rarity(words: Column, ranks: Column) -> Column:
     """The words of a set as sortable numbers, rarest first: the group's rank, then the rest of the hash."""
-    number = lambda w: F.shiftleft(F.get(ranks, group_of(w)).cast("long"), 47).bitwiseOR(F.shiftrightunsigned(w, 17))
+    number = lambda w: F.get(ranks, group_of(w)).bitwiseOR(F.shiftrightunsigned(w, 17))
     return F.sort_array(F.transform(words, number))
 
 
@@ -82,10 +80,9 @@ def differing_bits(bits: Column, others: Column) -> Column:
     return sum(F.bit_count(F.get(bits, F.lit(i)).bitwiseXOR(F.get(others, F.lit(i)))) for i in range(4))
 
 
-def sketch(words: Column) -> Column:
-    """The least word of a set under a few orders; similar sets mostly agree in one of them."""
-    low = F.lit((1 << 47) - 1)
-    return F.array(*[F.array_min(F.transform(words, lambda w: w.bitwiseAND(low).bitwiseXOR(F.lit(order)))) for order in ORDERS])
+def sketch(hashes: Column, by_rarity: Column) -> Column:
+    """The least word of a set under three orders; similar sets mostly agree in one of them."""
+    return F.array(F.array_min(hashes), F.array_max(hashes), F.get(by_rarity, F.lit(0)))
 
 
 def may_match(similarity: float) -> Column:
@@ -161,11 +158,14 @@ def similar_to_earlier(sets: DataFrame, lines: DataFrame, similarity: float) ->
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float, min_words: int) -> DataFrame:
     """``(doc, line_no)`` of every line that an earlier line matches."""
     lines = numbered_lines(docs, id_col, text_col)
-    words = lines.select("doc", "line_no", by_rarity(word_set(F.col("line")), rarity_ranks(docs.select(text_col))).alias("words"))
+    ranks = rarity_ranks(docs.select(text_col))
+    words = (lines.select("doc", "line_no", word_set(F.col("line")).alias("hashes"))
+             .select("*", by_rarity(F.col("hashes"), ranks).alias("words")))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1)
     written = materialize(words.select("doc", "line_no", F.xxhash64("words").alias("same"), size.alias("size"),
-                                       parity_bits(F.col("words")).alias("bits"), sketch(F.col("words")).alias("sketch"), prefix.alias("prefix")))
+                                       parity_bits(F.col("words")).alias("bits"),
+                                       sketch(F.col("hashes"), F.col("words")).alias("sketch"), prefix.alias("prefix")))
     keyed = written.where(F.col("size") >= min_words)
     first = F.min(F.struct("doc", "line_no", "size", "bits", "sketch", "prefix")).alias("first")
     sets = materialize(keyed.groupBy("same").agg(first, F.count("*").alias("copies")).select("first.*", "copies"))
