@@ -90,3 +90,12 @@ def test_dense_index_numbers_ids_in_order(spark):
     ids = spark.createDataFrame([(i,) for i in [50, 3, 7, 3, 1000, 12]], "user_id bigint")
     got = sorted((r.idx, r.user_id) for r in dense_index(ids, "user_id").collect())
     assert got == [(0, 3), (1, 7), (2, 12), (3, 50), (4, 1000)]
+
+
+def test_followers_of_one_account_recommend_the_smallest_ids(spark):
+    leaves = 3000
+    star = spark.range(1, leaves + 1).selectExpr("0L AS u", "id AS v")
+    got = {}
+    for r in jaccard_recommendations(star, 3).collect():
+        got.setdefault(r.user_id, set()).add((r.recommended_user_id, r.jaccard))
+    assert got == {u: {(v, 1.0) for v in [v for v in range(1, 5) if v != u][:3]} for u in range(1, leaves + 1)}

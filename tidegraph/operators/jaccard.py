@@ -46,6 +46,21 @@ def _kth(df: DataFrame, k: int) -> DataFrame:
             .select("user_id", F.col("jaccard").alias("tau")))
 
 
+def numbered_within(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """``rows`` with ``pos``, counting from 1 within each group in this order.
+
+    Rows are dealt out by ranges, numbered inside each range and moved up by
+    the group's rows in earlier ranges, so no task sorts a whole large group.
+    """
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    place = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy("_range", *group).agg(F.count("*").alias("_n"))
+              .select("_range", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (ranged.withColumn("_place", place).join(before, ["_range", *group])
+            .select(*rows.columns, (F.col("_place") + F.col("_before")).alias("pos")))
+
+
 def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | None = None) -> DataFrame:
     """Each account's ``k`` best non-neighbours by positive Jaccard, ties by id.
 
@@ -58,14 +73,15 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
        their overlap through heavy neighbours comes from small sorted arrays
        of each account's heavy neighbours (there are at most ``2m/threshold``
        heavy vertices).
-    2. Candidates reachable only through heavy neighbours score at most
-       ``h/(d_u + d_v - h)`` with ``h`` the number of heavy neighbours of
-       ``u``, which falls as the candidate's degree ``d_v`` grows.  Each heavy
-       vertex's neighbour list is ranked by degree, and for every account
-       only the prefix whose bound can still reach its current k-th best
-       score is read.  An account with fewer than ``k`` candidates first reads
-       the first ``k + 1 + d_u + light candidates`` entries of each list,
-       which either yields ``k`` candidates or exhausts the lists.
+    2. Candidates reachable only through heavy neighbours score the same if
+       they have the same degree and the same heavy neighbours, so they are
+       handled as classes.  Ties go to the smaller id, so of each class an
+       account needs only the first ``k + 1 + d_u + light candidates`` members:
+       all but ``k`` of them may be itself, its neighbours or light candidates.
+       An account with fewer than ``k`` candidates first reads as many entries
+       of each heavy neighbour's list, by degree, which either yields ``k``
+       candidates or exhausts the lists.  Then it reads the classes whose
+       score can still reach its k-th best one.
 
     The result equals the exhaustive computation; the work grows with the
     light pairs and the candidates that can actually enter a top-``k`` list.
@@ -81,8 +97,7 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
     hn = (nb.join(heavy.select(F.col("user_id").alias("src")), "src", "left_semi")
           .join(deg.select(F.col("user_id").alias("dst"), F.col("degree").alias("dv")), "dst")
           .select(F.col("src").alias("w"), F.col("dst").alias("v"), "dv"))
-    lists = materialize(hn.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("w").orderBy("dv", "v"))))
+    lists = materialize(numbered_within(hn, ["w"], ["dv", "v"]))
     hs = (hn.groupBy(F.col("v").alias("user_id")).agg(F.array_sort(F.collect_list("w")).alias("hs")))
     info = materialize(deg.join(hs, "user_id", "left")
                        .select("user_id", F.col("degree").alias("d"),
@@ -96,13 +111,10 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
                                .join(iu, "user_id").join(iv, "recommended_user_id")))
     n_light = light.groupBy("user_id").agg(F.count("*").alias("n_light"))
     users = (info.where(F.size("hs") > 0).join(n_light, "user_id", "left")
-             .select("user_id", F.col("d").alias("du"), F.size("hs").alias("h"),
-                     F.coalesce("n_light", F.lit(0)).alias("n_light")))
-    heavy_of = (nb.join(heavy.select(F.col("user_id").alias("src")), "src", "left_semi")
-                .select(F.col("dst").alias("user_id"), F.col("src").alias("w")))
-
-    def heavy_only(slots: DataFrame) -> DataFrame:
-        cand = (slots.join(lists, ["w", "pos"]).select("user_id", F.col("v").alias("recommended_user_id"))
+             .select("user_id", F.col("d").alias("du"), F.col("hs").alias("hs_u"), F.coalesce("n_light", F.lit(0)).alias("n_light"))
+             .withColumn("span", F.lit(k + 1) + F.col("du") + F.col("n_light")))
+    def heavy_only(reached: DataFrame) -> DataFrame:
+        cand = (reached.select("user_id", F.col("v").alias("recommended_user_id"))
                 .where(F.col("user_id") != F.col("recommended_user_id")).distinct()
                 .join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
                 .join(light.select("user_id", "recommended_user_id"), ["user_id", "recommended_user_id"], "left_anti"))
@@ -111,19 +123,27 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
     # pass 1: accounts without k light candidates read a fixed prefix of each heavy list
     short = users.where(F.col("n_light") < k)
     sizes = lists.groupBy("w").agg(F.max("pos").alias("size"))
-    span = F.least(F.lit(k + 1) + F.col("du") + F.col("n_light"), F.col("size"))
-    first = heavy_only(short.join(heavy_of, "user_id").join(sizes, "w")
-                       .select("user_id", "w", F.explode(F.sequence(F.lit(1), span)).alias("pos")))
+    first = heavy_only(short.select("user_id", "span", F.explode("hs_u").alias("w")).join(sizes, "w")
+                       .select("user_id", "w", F.explode(F.sequence(F.lit(1), F.least("span", "size"))).alias("pos"))
+                       .join(lists, ["w", "pos"]))
     found = materialize(light.unionByName(first))
-    tau = _kth(found, k)
-    # pass 2: read each heavy list up to the degree whose bound reaches tau
-    bound = (users.join(tau, "user_id")
-             .select("user_id", (F.col("h") / F.col("tau") - F.col("du") + F.col("h")).alias("dmax")))
-    reach = (lists.groupBy("w", "dv").agg(F.max("pos").alias("upto")))
-    prefix = (bound.join(heavy_of, "user_id").join(reach, "w")
-              .where(F.col("dv") <= F.col("dmax") + F.lit(1e-9) * (F.lit(1.0) + F.abs("dmax")))
-              .groupBy("user_id", "w").agg(F.max("upto").alias("p")))
-    second = heavy_only(prefix.select("user_id", "w", F.explode(F.sequence(F.lit(1), F.col("p"))).alias("pos")))
+    # pass 2: read the first members of each class whose score reaches the k-th best
+    members = materialize(numbered_within(iv.where(F.size("hs_v") > 0).withColumnRenamed("recommended_user_id", "v"),
+                                          ["dv", "hs_v"], ["v"]))
+    classes = members.groupBy("dv", "hs_v").agg(F.max("pos").alias("size"))
+    by_heavy = materialize(classes.select("*", F.explode("hs_v").alias("w")))
+    readers = materialize(users.join(_kth(found, k), "user_id"))
+    # accounts of one class see the same scores, so classes are compared once for all their accounts
+    h = F.size("hs_u")
+    reach = (readers.groupBy("du", "hs_u").agg((F.min("tau") * (1 - 1e-9)).alias("least"))
+             .select("*", (h / F.col("least") - F.col("du") + h).alias("dmax"), F.explode("hs_u").alias("w"))
+             .join(by_heavy.select("w", "dv").distinct(), "w").where("dv <= dmax").join(by_heavy, ["w", "dv"]))
+    common = F.size(F.array_intersect("hs_u", "hs_v"))
+    scored = (reach.withColumn("class_score", common / (F.col("du") + F.col("dv") - common)).where("class_score >= least")
+              .select("du", "hs_u", "dv", "hs_v", "size", "class_score").distinct())
+    second = heavy_only(readers.join(scored, ["du", "hs_u"]).where(F.col("class_score") >= F.col("tau") * (1 - 1e-9))
+                        .select("user_id", "dv", "hs_v", F.explode(F.sequence(F.lit(1), F.least("span", "size"))).alias("pos"))
+                        .join(members, ["dv", "hs_v", "pos"]))
     return _best(found.unionByName(second).distinct(), k)
 
 
