@@ -48,7 +48,7 @@ def ctr_percentage(clicks: Column, impressions: Column) -> Column:
     return F.when(impressions > 0, hundredths / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
-def salted_self_join(left, right, key: str, fanout_threshold: int = 2000, max_salt: int = 64):
+def salted_self_join(left, right, key: str, fanout_threshold: int = 2000):
     """Equi-join ``left`` and ``right`` on ``key`` with hot keys spread over tasks.
 
     A key whose join output (left rows x right rows) exceeds
@@ -56,16 +56,16 @@ def salted_self_join(left, right, key: str, fanout_threshold: int = 2000, max_sa
     Such keys get a salt: each left row takes one of ``s`` salts by hash and
     each right row is repeated for all ``s`` salts, so the key's output is
     split over ``s`` tasks; the result rows are exactly those of the plain join.
+    The salts grow with the key's output, so its share per task doesn't; there
+    are at most as many as left rows, so the repeats never outnumber the output.
     """
     from pyspark.sql import functions as F
 
     lc = left.groupBy(key).agg(F.count("*").alias("_ln"))
     rc = right.groupBy(key).agg(F.count("*").alias("_rn"))
     fan = (lc.join(rc, key)
-           .select(key, F.least(F.lit(max_salt),
-                                F.greatest(F.lit(1), F.ceil((F.col("_ln") * F.col("_rn")).cast("double")
-                                                            / float(fanout_threshold) ** 2))).cast("int")
-                   .alias("_s"))
+           .select(key, F.least("_ln", F.ceil(F.col("_ln").cast("double") * F.col("_rn") / float(fanout_threshold) ** 2))
+                   .cast("int").alias("_s"))
            .where(F.col("_s") > 1))
     lsalted = (left.join(fan, key, "left")
                .withColumn("_salt", F.when(F.col("_s").isNull(), F.lit(0))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.functions.columns import interaction_type, interaction_weight
 from tidegraph.operators.features import as_of_literal
+from tidegraph.session import materialize
 
 
 def _post_counts(posts: DataFrame, interactions: DataFrame, *post_cols: str) -> DataFrame:
@@ -73,6 +74,7 @@ def composite_influence(users: DataFrame, ranks: DataFrame, engagement: DataFram
     """``0.4 p + 0.3 e + 0.2 c + 0.1 r`` per user, each term divided by its
     maximum over the users (a term whose maximum is 0 contributes 0).
 
+    The terms are written once and read for both the maxima and the scores.
     The four maxima come from one aggregate row joined back as a broadcast
     scalar, so nothing is collected to the driver.
     """
@@ -83,6 +85,7 @@ def composite_influence(users: DataFrame, ranks: DataFrame, engagement: DataFram
              .join(centrality.select("user_id", F.col("centrality").alias("c")), "user_id", "left")
              .join(recency.select("user_id", F.col("recency_score").alias("r")), "user_id", "left")
              .select("user_id", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("p", "e", "c", "r")]))
+    terms = materialize(terms)
     maxima = terms.agg(*[F.max(c).alias(f"max_{c}") for c in ("p", "e", "c", "r")])
     weights = dict(zip(("p", "e", "c", "r"), COMPOSITE_WEIGHTS.values()))
     score = F.lit(0.0)
@@ -122,7 +125,9 @@ def ranked_feed(edges: DataFrame, posts: DataFrame, interactions: DataFrame, as_
     per_author = (eligible.withColumn("_rn", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
                   .where(F.col("_rn") <= k)
                   .select(F.col("user_id").alias("author_id"), "post_id", "created_at",
-                          "engagement_score", "decay"))
+                          "engagement_score", "decay")
+                  # Adaptive execution splits a hot author's followers only if both sides come from a shuffle.
+                  .repartition("author_id", "post_id"))
     follows = (edges.where(F.col("user_a") != F.col("user_b"))
                .groupBy(F.col("user_a").alias("user_id"), F.col("user_b").alias("author_id"))
                .agg(F.count("*").alias("weight")))

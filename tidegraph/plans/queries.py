@@ -23,6 +23,7 @@ from tidegraph.operators.features import post_activity as _post_activity
 from tidegraph.operators.features import recency_scores
 from tidegraph.operators.recommend import mutual_friends, top_per_user
 from tidegraph.plans.jobs import AS_OF, PAGERANK_ROUNDS, SPLIT_SEED, compute_recommendations
+from tidegraph.session import materialize
 from tidegraph.sources.tables import read_table
 
 
@@ -161,10 +162,12 @@ def composite_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_composite_influencers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ten most influential users by composite influence, with names."""
     users = read_table(spark, data_dir, "users").select("user_id", "name", "username")
-    return (composite_influence(spark, data_dir)
-            .orderBy(F.col("score").desc(), F.col("user_id").asc()).limit(limit)
-            .join(users, "user_id", "left")
-            .select("user_id", "name", "username", "score"))
+    best_first = [F.col("score").desc(), F.col("user_id").asc()]
+    top = materialize(composite_influence(spark, data_dir).orderBy(*best_first).limit(limit))
+    # The few ids go to the users, so the users aren't shuffled.
+    named = users.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
+    return (top.join(F.broadcast(named), "user_id", "left")
+            .select("user_id", "name", "username", "score").orderBy(*best_first))
 
 
 def ranked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
