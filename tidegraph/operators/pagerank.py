@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.operators.graph import graph_nodes, undirected_edges
-from tidegraph.session import ensure_checkpoint_dir, materialize
+from tidegraph.session import discard, ensure_checkpoint_dir, materialize
 
 RANK_SCHEMA = "user_id bigint, pagerank double"
 
@@ -79,12 +79,12 @@ def _run(links: DataFrame, vertices: DataFrame, damping: float, rounds: int,
         if tol is not None:
             change = (nxt.join(ranks.withColumnRenamed("pagerank", "old"), "user_id")
                       .agg(F.sum(F.abs(F.col("pagerank") - F.col("old")))).first()[0])
-            ranks = nxt
-            if change < n * tol:
-                converged = True
-                break
-        else:
-            ranks = nxt
+            converged = change < n * tol
+        discard(ranks)
+        ranks = nxt
+        if tol is not None and converged:
+            break
+    discard(links)
     if not converged:
         raise RuntimeError(f"PageRank did not converge within {rounds} rounds")
     return ranks
