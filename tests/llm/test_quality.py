@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 
@@ -38,5 +39,22 @@ def test_bands_reject_repetition_and_noise(spark):
     assert kept == {1: True, 2: False, 3: False}
 
 
+def test_bands_reject_encoded_and_partly_repetitive_texts(spark):
+    """Random bytes and repeated passages, made up for the test, that the word rules let through."""
+    rng = random.Random(6)
+    in_words = lambda text, size: " ".join(text[i:i + 8] for i in range(0, size, 8))
+    encoded = lambda size: in_words(base64.b64encode(rng.randbytes(size)).decode(), size)
+    passage = made_up_text(rng, 25)
+    bad = [encoded(size) for size in (500, 800, 4_000, 9_000, 40_000)]
+    bad += [in_words(rng.randbytes(size).hex(), size) for size in (4_000, 9_000, 40_000)]
+    bad += [made_up_text(rng, n) + f" {passage}" * (n * 4 // 5 // 25) for n in (800, 2_000, 6_000)]
+    bad += [made_up_text(rng, 6_000) + " " + encoded(18_000)]
+    good = [made_up_text(rng, n) for n in (60, 200, 700, 6_000)] + [made_up_text(rng, 1_000)[:4_100]]
+    rows = [(i, text) for i, text in enumerate(bad + good)]
+    got = {r["doc_id"]: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert [got[i]["kept"] for i, _ in rows] == [False] * len(bad) + [True] * len(good)
+
+
 def test_empty_table(spark):
     assert quality_rules(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -8,10 +8,12 @@ chunks, so that a repetitive stretch inside a long text shows as well.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -21,22 +23,35 @@ from tidegraph.llm.text import as_bytes
 
 @dataclass(frozen=True)
 class Band:
-    """Allowed compression ratios (size before / size after) of texts under ``below`` bytes."""
+    """What prose of ``size`` bytes reaches; sizes between two bands lie between their limits.
 
-    below: float
+    ``least`` is the ratio of bytes before to bytes after compression.  ``most``
+    counts characters before instead, as scripts with several bytes a
+    character compress better without repeating themselves.
+    """
+
+    size: int
     least: float
     most: float
 
 
-# A frame costs some bytes, so short texts reach lower ratios than long ones.
+# Labelled good documents lie within, and English licence texts but for their most repetitive parts.
+# Random base64 lies below it from 300 bytes on and random hex from 3 KB on; shorter hex compresses like prose.
 BANDS = (
-    Band(200, 0.0, 3.0),
-    Band(1_000, 1.15, 5.0),
-    Band(10_000, 1.3, 7.0),
-    Band(float("inf"), 1.4, 9.0),
+    Band(1, 0.0, 2.2),
+    Band(200, 0.9, 2.2),
+    Band(400, 1.24, 2.3),
+    Band(800, 1.42, 2.4),
+    Band(1_600, 1.62, 2.6),
+    Band(3_000, 1.91, 2.75),
+    Band(4_096, 1.95, 2.85),
+    Band(6_400, 2.05, 2.95),
+    Band(12_800, 2.18, 3.1),
+    Band(50_000, 2.3, 3.4),
+    Band(1_000_000, 2.35, 3.8),
 )
 CHUNK_BYTES = 4096
-MAX_BAD_CHUNKS = 0.5
+MAX_BAD_CHUNKS = 0.2
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
@@ -58,9 +73,13 @@ def repeated_window_words(words: list[bytes], width: int = 3) -> int:
     return covered
 
 
-def in_band(size: int, ratio: float, bands: tuple[Band, ...]) -> bool:
-    band = next(b for b in bands if size < b.below)
-    return band.least <= ratio <= band.most
+def in_band(text: bytes, packed: int, bands: tuple[Band, ...]) -> bool:
+    """Whether a text that compresses to ``packed`` bytes does so like prose of its length."""
+    size = math.log(len(text))
+    sizes = [math.log(b.size) for b in bands]
+    least = np.interp(size, sizes, [b.least for b in bands])
+    most = np.interp(size, sizes, [b.most for b in bands])
+    return bool(least * packed <= len(text) and len(text.decode("utf-8", "ignore")) <= most * packed)
 
 
 def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor, bands: tuple[Band, ...],
@@ -68,13 +87,13 @@ def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor, bands
     """Whole-text ratio, share of chunks outside their band, and whether the whole text is inside."""
     if not text:
         return 0.0, 0.0, False
-    ratio = len(text) / len(compressor.compress(text))
+    packed = len(compressor.compress(text))
+    inside = in_band(text, packed, bands)
     if len(text) <= chunk_bytes:
-        inside = in_band(len(text), ratio, bands)
-        return ratio, float(not inside), inside
+        return len(text) / packed, float(not inside), inside
     chunks = [text[i:i + chunk_bytes] for i in range(0, len(text), chunk_bytes)]
-    bad = sum(not in_band(len(c), len(c) / len(compressor.compress(c)), bands) for c in chunks)
-    return ratio, bad / len(chunks), in_band(len(text), ratio, bands)
+    bad = sum(not in_band(c, len(compressor.compress(c)), bands) for c in chunks)
+    return len(text) / packed, bad / len(chunks), inside
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
