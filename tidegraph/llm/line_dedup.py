@@ -18,8 +18,6 @@ from tidegraph.llm.text import WORD_BREAK
 from tidegraph.session import discard, materialize
 
 SIMILARITY = 0.8
-# Shorter lines (headings, single words) recur without being copies and always stay.
-MIN_WORDS = 5
 # Word counts are kept for so many groups of words, whatever the size of the vocabulary.
 RARITY_GROUPS = 1 << 16
 
@@ -155,7 +153,7 @@ def similar_to_earlier(sets: DataFrame, lines: DataFrame, similarity: float) ->
     return found
 
 
-def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float, min_words: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     """``(doc, line_no)`` of every line that an earlier line matches."""
     lines = numbered_lines(docs, id_col, text_col)
     ranks = rarity_ranks(docs.select(text_col))
@@ -166,27 +164,28 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: floa
     written = materialize(words.select("doc", "line_no", F.xxhash64("words").alias("same"), size.alias("size"),
                                        parity_bits(F.col("words")).alias("bits"),
                                        sketch(F.col("hashes"), F.col("words")).alias("sketch"), prefix.alias("prefix")))
-    keyed = written.where(F.col("size") >= min_words)
+    keyed = written.where("size > 0")
     first = F.min(F.struct("doc", "line_no", "size", "bits", "sketch", "prefix")).alias("first")
     sets = materialize(keyed.groupBy("same").agg(first, F.count("*").alias("copies")).select("first.*", "copies"))
     places = materialize(keyed.select("doc", "line_no"))
     discard(written)
-    similar = similar_to_earlier(sets, lines, similarity)
+    # A set of n words is at most n / (n + 1) similar to any other, so short ones can only have equals, which are grouped by now.
+    comparable = sets.where(F.col("size") * F.lit(1 - similarity) >= F.lit(similarity - 1e-9))
+    similar = similar_to_earlier(comparable, lines, similarity)
     kept = sets.join(similar, ["doc", "line_no"], "left_anti").select("doc", "line_no")
     return places.join(kept, ["doc", "line_no"], "left_anti")
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
-                        min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts, and ``removed_lines``, their number.
 
     A line goes if a line of a smaller (document, line number) has a word set
-    of at least this Jaccard similarity; lines with fewer than ``min_words``
-    distinct words stay.  Documents stay, with an empty text if each of their
+    of at least this Jaccard similarity; lines without words stay.  Documents stay, with an empty text if each of their
     lines is a copy.  Null texts stay null.  Ids must be unique; rows that
     share one are taken for the same document.
     """
-    gone = materialize(repeated_lines(docs, id_col, text_col, similarity, min_words)
+    gone = materialize(repeated_lines(docs, id_col, text_col, similarity)
                        .groupBy(F.col("doc").alias("removed_from")).agg(F.collect_set("line_no").alias("removed")))
     joined = join_written(docs.withColumn("removed_from", F.col(id_col)), gone, "removed_from", "left")
     parts = F.split(text_col, "\n")
