@@ -27,3 +27,20 @@ def test_templates_and_slot_consistency(spark):
     assert got[10, 1]["position"] == 0 and got[8, 2]["similarity"] == 28 / 30
     assert sorted(r["doc_id"] for r in without_leaks(docs, items).collect()) == [3, 4, 5, 6, 9]
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_values_of_other_lengths_and_added_or_missing_words(spark):
+    rng = random.Random(9)
+    noise = lambda: made_up_text(rng, 40)
+    longer = ITEM.replace("Paris", "New York").replace("120 km", "1 200 km").replace("Lyon", "Salt Lake City")
+    plain = made_up_text(rng, 24).split()
+    texts = [longer, ITEM.replace("and travels", "and then travels"), ITEM.replace("before the", "before"),
+             " ".join(plain[:12] + ["added"] + plain[12:]), " ".join(plain[:11] + plain[12:]),
+             longer.replace("from New York", "from Old York"), " ".join(plain[:12] + noise().split()[:9] + plain[12:]),
+             "we saw Anna Maria Berta Clara Dora there", "we saw Anna Maria Berta Clara Emma there"]
+    docs = spark.createDataFrame([(i, f"{noise()} {text} {noise()}") for i, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, " ".join(plain)), (3, "Anna Maria Berta Clara Dora")], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r for r in find_leaks(docs, items).collect()}
+    assert set(got) == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2), (7, 3)}
+    assert got[0, 1]["similarity"] == 1 and got[0, 1]["changed_slots"] == 3 and got[0, 1]["position"] == 40
+    assert got[3, 2]["similarity"] == 24 / 25 and got[4, 2]["similarity"] == 23 / 24

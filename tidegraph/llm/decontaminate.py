@@ -2,9 +2,9 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, all other words stay.  Windows of the templates are joined by
-their hash; where a window agrees, the whole item is laid over the document at
-that place.  It is a leak if enough words agree and each value of a slot was
-exchanged for the same new value throughout.
+their hash; where a window agrees, the whole item is aligned with the document
+around that place.  It is a leak if enough words agree in order and each value
+of a slot was exchanged for the same new value throughout.
 """
 
 from __future__ import annotations
@@ -44,54 +44,132 @@ def template(text: Column) -> Column:
     return words_of(F.when(text.rlike(r"\p{N}"), measured).otherwise(named), r"\p{L}\x01")
 
 
-def windows(texts: DataFrame, text: Column) -> DataFrame:
-    """``texts`` with one row for each run of WINDOW template words: its place and hash.
+def tokens(texts: DataFrame, text: Column) -> DataFrame:
+    """``texts`` with ``words``, ``said`` and ``begins``: template, values, and the place of each slot or word among them.
 
-    Each step is a projection of its own, so that it is evaluated once.
+    Neighbouring placeholders of one type are one slot, so that a value may
+    have another number of words.  Each step is a projection of its own, so
+    that it is evaluated once.
     """
-    hashed = texts.select("*", F.transform(template(text), lambda w: F.xxhash64(w)).alias("hashes"))
+    split = texts.select("*", template(text).alias("words"), values(text).alias("said"))
+    begins = F.filter(F.transform("words", lambda w, i: F.when(
+        ~w.startswith("\u0001") | (i == 0) | (w != F.get("words", i - 1)), i)), lambda i: i.isNotNull())
+    return split.select("*", begins.alias("begins"))
+
+
+def slots(words: str = "words", said: str = "said", begins: str = "begins") -> Column:
+    """The ``tokens`` of a text as structs of template word, value and place."""
+    ends = lambda k: F.coalesce(F.get(begins, k + 1), F.size(said))
+    return F.transform(begins, lambda at, k: F.struct(F.get(words, at).alias("word"), F.array_join(F.slice(said, at + 1, ends(k) - at), " ").alias("value"),
+                                                      at.alias("at")))
+
+
+def windows(texts: DataFrame, words: Column) -> DataFrame:
+    """``texts`` with one row for each run of WINDOW words: its place and hash."""
+    hashed = texts.select("*", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
     count = F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))
     shifted = [F.slice("hashes", F.lit(k + 1), count).alias(f"word{k}") for k in range(WINDOW)]
     runs = F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run))
     return hashed.select(*texts.columns, F.posexplode(runs).alias("place", "window"))
 
 
+def template_windows(texts: DataFrame, text: str) -> DataFrame:
+    """``texts`` with the windows of their templates, each slot counting as one word."""
+    words = texts.select("*", template(F.col(text)).alias("words"))
+    merged = F.filter("words", lambda w, i: ~w.startswith("\u0001") | (i == 0) | (w != F.get("words", i - 1)))
+    return windows(words.select(*texts.columns, merged.alias("merged")), F.col("merged")).drop("merged")
+
+
+def agrees(here: Column, asked: Column) -> Column:
+    return (here["word"] == asked["word"]) | (here["value"] == asked["value"])
+
+
+def aligned(part: str, asked: str, slack: str) -> Column:
+    """The longest common subsequence of an item and a part of a document, as a struct of its length and pairs of places.
+
+    Cell ``d`` of a row is the best alignment up to the item's current word and
+    the word ``d`` places further in the part, which begins ``slack`` words
+    before the item's expected place and ends as many behind it.
+    """
+    cells = F.sequence(F.lit(0), 2 * F.col(slack))
+    nothing = F.struct(F.lit(0).alias("n"), F.array().cast("array<struct<i:int,j:int>>").alias("pairs"))
+
+    def next_row(row: Column, i: Column) -> Column:
+        def cell(done: Column, d: Column) -> Column:
+            before = F.get(row, d)
+            extended = F.struct((before["n"] + 1).alias("n"), F.concat(before["pairs"], F.array(F.struct(i.alias("i"), (i + d).alias("j")))).alias("pairs"))
+            skipped = F.greatest(F.get(row, d + 1), F.get(done, d - 1), before)
+            return F.concat(done, F.array(F.when(agrees(F.get(part, i + d), F.get(asked, i)), extended).otherwise(skipped)))
+
+        return F.aggregate(cells, F.slice(row, 1, 0), cell)
+
+    rows = F.aggregate(F.sequence(F.lit(0), F.size(asked) - 1), F.transform(cells, lambda d: nothing), next_row)
+    return F.element_at(rows, -1)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``item_id``, ``position``, ``similarity`` and ``changed_slots`` of every leaked item.
 
     One row for each document and item, at the place where most words agree
-    (the first of equals).  ``changed_slots`` counts placeholders with other
-    values than the item's.  Items under five words identify nothing and match
-    nothing; null and empty texts hold nothing.  Rows that share an id count as one.
+    (the first of equals).  Words may be exchanged, added or missing as long as
+    the similarity, agreeing words by the longer of both passages, is reached.
+    ``changed_slots`` counts slots with other values than the item's.  Items
+    under five words identify nothing and match nothing; those that only reach
+    five by names or numbers in a row must occur word by word.  Null and empty
+    texts hold nothing.  Rows that share an id count as one.
     """
-    known = materialize(items.where(F.col(item_col).isNotNull()).select(
-        F.col(item_col).alias("item"), template(F.col(item_text_col)).alias("asked"), values(F.col(item_text_col)).alias("given")).distinct())
-    texts = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body"))
-    item_windows = materialize(windows(texts, F.col("body")).select("item", "window", F.col("place").alias("in_item")).distinct())
+    texts = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body")).distinct()
+    known = materialize(tokens(texts, F.col("body")).select("item", "said", slots().alias("asked")))
+    by_size = known.select("item", F.col("asked.word").alias("merged"), F.size("asked").alias("size"))
+    item_windows = materialize(windows(by_size, F.col("merged")).select("item", "size", "window", F.col("place").alias("in_item")).distinct())
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
-    in_docs = windows(source, F.col("body")).select("doc", "window", F.col("place").alias("in_doc"))
+    in_docs = template_windows(source, "body").select("doc", "window", F.col("place").alias("in_doc"))
     places = materialize(join_written(in_docs, item_windows, "window")
-                         .select("doc", "item", (F.col("in_doc") - F.col("in_item")).alias("start")).distinct())
-    by_doc = materialize(places.groupBy("doc").agg(F.collect_list(F.struct("item", "start")).alias("places")))
-    found = (join_written(source, by_doc, "doc").select("doc", template(F.col("body")).alias("words"), values(F.col("body")).alias("said"), "places")
-             .select("doc", "words", "said", F.explode("places").alias("place")).select("doc", "words", "said", "place.*"))
-    laid = join_written(found, known, "item")
-    # Parts of the item that would lie before or behind the document are cut off and count as different.
-    skipped = F.greatest(-F.col("start"), F.lit(0))
-    here = lambda words: F.slice(words, F.greatest(F.col("start"), F.lit(0)) + 1, F.size("asked") - skipped)
-    there = lambda words: F.slice(words, skipped + 1, F.size("asked"))
-    pairs = F.arrays_zip(here("words").alias("word"), here("said").alias("value"), there("asked").alias("asked"), there("given").alias("given"))
-    laid = laid.select("doc", "item", "start", F.size("asked").alias("size"), F.filter(
-        pairs, lambda p: (p["word"] == p["asked"]) | (p["value"] == p["given"])).alias("same"))
-    slots = F.array_distinct(F.transform(F.filter("same", lambda p: p["asked"].startswith("\u0001")), lambda p: F.struct(p["given"].alias("given"), p["value"].alias("value"))))
-    judged = laid.select("doc", "item", "start", (F.size("same") / F.col("size")).alias("similarity"), slots.alias("slots"))
+                         .select("doc", "item", "size", (F.col("in_doc") - F.col("in_item")).alias("start")).distinct())
+    by_doc = materialize(places.groupBy("doc").agg(F.collect_list(F.struct("item", "size", "start")).alias("places")))
+    # A passage with more words added or missing than this can't reach the similarity.
+    slack = lambda size: F.ceil(size * F.lit(1 / similarity - 1) - F.lit(1e-9)).cast("int")
+    found = tokens(join_written(source, by_doc, "doc"), F.col("body")).select("doc", "places", slots().alias("tokens"))
+
+    def part(place: Column) -> Column:
+        first = place["start"] - slack(place["size"])
+        missing = F.greatest(-first, F.lit(0))
+        before = F.array_repeat(F.lit(None).cast("struct<word:string,value:string,at:int>"), missing)
+        return F.concat(before, F.slice("tokens", F.greatest(first, F.lit(0)) + 1, place["size"] + 2 * slack(place["size"]) - missing))
+
+    found = found.select("doc", F.explode(F.transform("places", lambda p: F.struct(p["item"].alias("item"), part(p).alias("part")))).alias("place"))
+    laid = join_written(found.select("doc", "place.*"), known.drop("said"), "item").withColumn("slack", slack(F.size("asked")))
+    shared = F.filter("asked", lambda a: F.array_contains("part.word", a["word"]) | F.array_contains("part.value", a["value"]))
+    close = laid.where((F.size("asked") > 0) & (F.size(shared) >= F.lit(similarity) * F.size("asked") - F.lit(1e-9)))
+    # Written, so that each alignment is made once.
+    best = materialize(close.select("doc", "item", "asked", "part", aligned("part", "asked", "slack").alias("best"))).where("best.n > 0").select("*", "best.*")
+    ends = best.select("*", F.get("pairs", F.lit(0)).alias("first"), F.element_at("pairs", -1).alias("last"))
+    length = F.greatest(F.size("asked"), F.col("last.j") - F.col("first.j") + 1)
+    pairs = F.transform("pairs", lambda p: F.struct(F.get("asked", p["i"]).alias("asked"), F.get("part", p["j"])["value"].alias("value")))
+    filled = F.array_distinct(F.transform(F.filter(pairs, lambda p: p["asked"]["word"].startswith("\u0001")),
+                                          lambda p: F.struct(p["asked"]["value"].alias("given"), p["value"].alias("value"))))
+    # Where the item's first words differ, it begins as many words before the first that agrees.
+    begin = F.coalesce(F.get("part", F.col("first.j") - F.col("first.i"))["at"], F.get("part", F.col("first.j"))["at"] - F.col("first.i"), F.lit(0))
+    judged = ends.select("doc", "item", F.greatest(begin, F.lit(0)).cast("long").alias("position"), (F.col("n") / length).alias("similarity"), filled.alias("slots"))
     judged = judged.where((F.col("similarity") >= similarity) & (F.size(F.array_distinct("slots.given")) == F.size("slots")))
     changed = F.size(F.filter("slots", lambda s: s["given"] != s["value"])).cast("long")
-    best = F.max_by(F.struct(F.greatest("start", F.lit(0)).cast("long").alias("position"), "similarity", changed.alias("changed_slots")),
-                    F.struct("similarity", -F.col("start")))
+    leaks = judged.select("doc", "item", "position", "similarity", changed.alias("changed_slots"))
+    short = materialize(known.where((F.size("asked") < WINDOW) & (F.size("said") >= WINDOW)).select("item", "said"))
+    if short.count():
+        leaks = leaks.union(word_by_word(source, short))
+    row = F.max_by(F.struct("position", "similarity", "changed_slots"), F.struct("similarity", -F.col("position")))
     discard(places, item_windows)
-    return judged.groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col)).agg(best.alias("best")).select(id_col, item_col, "best.*")
+    return leaks.groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col)).agg(row.alias("best")).select(id_col, item_col, "best.*")
+
+
+def word_by_word(source: DataFrame, items: DataFrame) -> DataFrame:
+    """Leaks of items that occur with all their values unchanged."""
+    first = windows(items.select("item", "said"), F.col("said")).where("place = 0").select("item", "window", F.col("said").alias("given"))
+    said = source.select("doc", values(F.col("body")).alias("said"))
+    there = join_written(windows(said, F.col("said")), materialize(first), "window")
+    return (there.where(F.slice("said", F.col("place") + 1, F.size("given")) == F.col("given"))
+            .select("doc", "item", F.col("place").cast("long").alias("position"), F.lit(1.0).alias("similarity"), F.lit(0).cast("long").alias("changed_slots")))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
