@@ -30,3 +30,13 @@ def test_template_is_deduced_without_article_tags(spark):
     assert sorted(got) == sorted([(i, f"Story {i * 7} begins\nand & ends {i * 7}.") for i in range(6)]
                                  + [(10, "Lone page"), (10, "x"), (11, ""), (12, "")])
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_texts_that_a_host_repeats_inside_its_articles_are_left_out(spark):
+    page = ("<article><h1>Title {0}</h1><p>Story {0} begins<p>and ends {0}.</p>{1}<ul><li>Point {0}<li>Follow us</ul>"
+            "<blockquote>Read our letter</blockquote></article>")
+    rows = [(i, f"http://a.test/{i}", page.format(i, "<p class=offer>Buy one now</p>" if i % 2 else "")) for i in range(8)]
+    rows += [(i, f"http://b.test/{i}", "<article><p>One story</p><p>on all pages</p></article>") for i in range(10, 14)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"Title {i}\nStory {i} begins\nand ends {i}.\nPoint {i}" for i in range(8)}
+                   | {i: "One story\non all pages" for i in range(10, 14)})

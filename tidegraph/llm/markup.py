@@ -19,7 +19,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that form the section path of a block.
 SECTIONS = frozenset("html head title body main article section nav header footer aside div form ul ol dl "
-                     "table dialog menu figure details select button textarea".split())
+                     "table dialog menu figure details select button textarea p li blockquote".split())
 
 
 def section_name(tag: str, attrs: str) -> str:
@@ -57,6 +57,12 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
         if not tag:
             continue
         yield from block()
+        if not token["end"]:
+            # The next block ends an open paragraph, and the next item of a list the one before it.
+            for ended in ("p", "li") if tag == "li" else ("p",):
+                if path[-1].split(".")[0] == ended:
+                    path.pop()
+            here = "/".join(path)
         if tag not in SECTIONS or tag == "html":
             continue
         if not token["end"]:

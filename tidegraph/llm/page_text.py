@@ -3,9 +3,10 @@
 Pages of one host come from a few templates.  Section tags and texts that
 occur equally often on each page (the same *occurrence vector*) form an
 equivalence class, and a class whose texts lie inside its own sections is
-part of the template.  What the template leaves open are its slots; the main
-text is what fills the article slot, or, where a host marks none, every slot
-outside menus, notices and the like.
+part of the template.  So is a text that many articles of the host repeat.
+What the template leaves open are its slots; the main text is what fills those
+outside menus, notices and the like, and only those inside an article where a
+page marks one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tidegraph.session import materialize
 
 # A template is deduced from at least this many pages.
 MIN_PAGES = 3
+# A text in so large a share of a host's pages is no part of its articles.
+COMMON_SHARE = 0.2
 # Sections that hold an article, by tag or role.
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?=[./]|$)")
 # Sections that never belong to it, by tag, or by a whole word of a class, id or role.
@@ -55,7 +58,7 @@ def article_part(section: str) -> str | None:
 
 
 def host_templates(pages: DataFrame, page_col: str, url_col: str, html_col: str) -> DataFrame:
-    """``host``, ``marks_article`` and ``fixed`` (hashes of template texts) per host.
+    """``host`` and ``fixed`` (hashes of template texts) per host.
 
     Occurrence vectors are compared by a combined hash of their (page, count)
     entries, which Spark combines before it shuffles; no host's pages meet in one task.
@@ -67,7 +70,7 @@ def host_templates(pages: DataFrame, page_col: str, url_col: str, html_col: str)
                 counts = Counter(text_blocks(source or ""))
                 counts["html", ""] += 1
                 out += [(host, token_of(section, text), section, bool(text), page, times)
-                        for (section, text), times in counts.items() if not text or article_part(section) is None]
+                        for (section, text), times in counts.items()]
             columns = zip(*out) if out else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.int64()))],
@@ -80,23 +83,25 @@ def host_templates(pages: DataFrame, page_col: str, url_col: str, html_col: str)
                .where(F.col("support") >= MIN_PAGES))
     tags = F.collect_set(F.when(~F.col("is_text"), F.col("section")))
     texts = F.collect_list(F.when(F.col("is_text"), F.struct("token", "section")))
-    classes = vectors.groupBy("host", "vector", "total", "support").agg(tags.alias("tags"), texts.alias("texts"))
-    nested = F.filter("texts", lambda t: F.exists("tags", lambda tag: t["section"].startswith(tag)))
-    return (classes.select("host", nested["token"].alias("texts"),
-                           F.exists("tags", lambda tag: tag.rlike(ARTICLE.pattern)).alias("marks_article"))
-            .groupBy("host").agg(F.max("marks_article").alias("marks_article"),
-                                 F.flatten(F.collect_list("texts")).alias("fixed")))
-
-
-def main_text(page: str, marks_article: bool, fixed: frozenset[int]) -> str:
-    """Text of the page's article slot, else of the slots outside menus and notices."""
-    blocks = [(section, text) for section, text in text_blocks(page) if text]
-    inside = [(article_part(section), text) for section, text in blocks]
-    if marks_article or any(part is not None for part, _ in inside):
-        filled = [text for part, text in inside if part is not None and not ASIDE.search(part)]
-        if filled:
-            return "\n".join(filled)
-    return "\n".join(text for section, text in blocks
+    sizes = materialize(pages.groupBy(host_of(F.col(url_col)).alias("host")).agg(F.count("*").alias("pages")))
+    classes = (join_written(vectors, sizes, "host").groupBy("host", "pages", "vector", "total", "support")
+               .agg(tags.alias("tags"), texts.alias("texts")))
+    common = F.col("support") >= COMMON_SHARE * F.col("pages")
+    nested = F.filter("texts", lambda t: F.exists("tags", lambda tag: t["section"].startswith(tag))
+                      | (common & t["section"].rlike(ARTICLE.pattern)))
+    return (classes.select("host", nested["token"].alias("texts"))
+            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed")))
+
+
+def main_text(page: str, fixed: frozenset[int]) -> str:
+    """Text of the page's open slots outside menus and notices; of those inside an article, if there are any."""
+    blocks = [(section, text, article_part(section)) for section, text in text_blocks(page) if text]
+    article = [(section, text) for section, text, part in blocks if part is not None and not ASIDE.search(part)]
+    filled = [text for section, text in article if token_of(section, text) not in fixed]
+    # An article of which nothing is left is itself on several pages.
+    if article:
+        return "\n".join(filled or [text for _, text in article])
+    return "\n".join(text for section, text, _ in blocks
                      if not ASIDE.search(section) and token_of(section, text) not in fixed)
 
 
@@ -113,12 +118,12 @@ def extract_main_text(pages: DataFrame, page_col: str = "page_id", url_col: str
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, urls, sources, marks, fixed = batch.columns
-            texts = [main_text(source or "", bool(marked), frozenset(known or ()))
-                     for source, marked, known in zip(sources.to_pylist(), marks.to_pylist(), fixed.to_pylist())]
+            ids, urls, sources, fixed = batch.columns
+            texts = [main_text(source or "", frozenset(known or ()))
+                     for source, known in zip(sources.to_pylist(), fixed.to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [ids.cast(pa.int64()), urls.cast(pa.string()), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 [page_col, url_col, "text", "n_chars"])
 
     return (join_written(sources, materialize(templates), "host", "left")
-            .select(page_col, url_col, html_col, "marks_article", "fixed").mapInArrow(extract, schema))
+            .select(page_col, url_col, html_col, "fixed").mapInArrow(extract, schema))
