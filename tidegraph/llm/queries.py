@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegraph.llm import decontaminate, katz, language, line_dedup, page_text, pieces, quality, simhash
+from tidegraph.llm import decontaminate, katz, language, line_dedup, page_text, pieces, pivot_search, quality, simhash
 from tidegraph.llm.text import read_text_table
 
 
@@ -57,3 +57,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, as it stands or with other values."""
     return decontaminate.find_leaks(read_text_table(spark, data_dir, "documents"), read_text_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, by id, the ten others with the largest inner product."""
+    return pivot_search.largest_products(read_text_table(spark, data_dir, "embeddings"), queries=F.col("vec_id") % 100 == 0)
