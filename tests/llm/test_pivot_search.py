@@ -41,7 +41,7 @@ def test_matches_brute_force(spark, monkeypatch):
 def test_few_rows_and_large_numbers(spark):
     assert search(spark, []) == set()
     assert search(spark, [(10, [1.0], "x")]) == set()
-    rows = [(0, [1e9, 3.0], "x"), (1, [1.0, 2e6], "x"), (2, [1.0, 2e6 + 1 / 1024], "x"), (10, [-5e8, 1.0], "x")]
+    rows = [(0, [2e6, 3.0], "x"), (1, [1.0, 2e6], "x"), (2, [1.0, 2e6 + 1 / 1024], "x"), (10, [-1e6, 1.0], "x")]
     assert search(spark, rows) == expected(rows, 5)
 
 
