@@ -2,6 +2,7 @@
 one at a time, however the stream is cut into micro-batches."""
 
 import os
+import random
 import shutil
 
 import duckdb
@@ -74,6 +75,28 @@ def test_chain_of_dependent_events(spark):
     assert [g[2] for g in got] == pytest.approx([e[2] for e in expected])
 
 
+@pytest.mark.parametrize("pattern", ["hub", "follow back", "random"])
+def test_ten_thousand_events_of_one_account(spark, pattern):
+    rng = random.Random(4)
+    known = list(range(6000))
+    seed = [(u, 10_000 + rng.randrange(50), float(rng.randrange(1, 9))) for u in known for _ in range(3)]
+    seed = [(u, c, s) for (u, c), s in {(u, c): s for u, c, s in seed}.items()]
+    if pattern == "hub":
+        events = [(i % 5999 + 1, 0) for i in range(10_000)]
+    elif pattern == "follow back":  # every event reads what the one before has written
+        events = [pair for i in range(1, 5001) for pair in ((i, 0), (0, i))]
+    else:
+        events = [(rng.choice([0, rng.randrange(40)]), rng.randrange(60)) for _ in range(300)]
+    weights = {arm: dict(WEIGHTS[arm], w_mutual=w) for arm, w in (("control", 0.01), ("treatment", -0.02))}
+    recs = spark.createDataFrame(seed, SCHEMAS["rec_state"])
+    users = spark.createDataFrame([(u, "", "", 0.0) for u in known], SCHEMAS["user_state"])
+    ev = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(events)], "seq bigint, user_a bigint, user_b bigint")
+    got = {(r.user_id, r.recommended_user_id): r.score for r in propagate_recommendations(recs, ev, users, weights).collect()}
+    want = {(u, c): s for u, c, s in fold(seed, events, set(known), weights)}
+    assert got.keys() == want.keys()
+    assert all(got[key] == pytest.approx(want[key], rel=1e-9, abs=1e-12) for key in want)
+
+
 def _split_events(data_dir, target, pieces):
     con = duckdb.connect()
     src = os.path.join(data_dir, "edge_events.parquet")
@@ -106,10 +129,12 @@ def test_stream_cut_into_micro_batches_and_restarted(spark, data_root, workdir):
     expected = fold(recs, ordered, known, weights)
 
     out = os.path.join(workdir, "live")
-    job = LiveUpdateJob(spark, data_dir, out, keep_lists=True)
+    job = LiveUpdateJob(spark, data_dir, out, keep_lists=True, compact_every=2)
     job.run(source, max_files_per_trigger=1)
     again = LiveUpdateJob(spark, data_dir, out, keep_lists=True)
     again.run(source, max_files_per_trigger=1)   # a restart finds nothing new
+    touched = spark.read.parquet(*[os.path.join(out, "rec_changes", name) for name in os.listdir(os.path.join(out, "rec_changes"))])
+    assert touched.count() <= 5 * len(ordered)  # batches write what they change
     got = sorted(tuple(r) for r in again.current("rec_state").collect())
     assert [g[:2] for g in got] == [e[:2] for e in expected]
     for g, e in zip(got, expected):

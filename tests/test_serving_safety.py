@@ -25,36 +25,31 @@ def test_cached_list_keeps_the_key_of_a_null_score(spark):
         {"recommended_user_id": 3, "score": 4.5}, {"recommended_user_id": 2, "score": None}]
 
 
-def test_interrupted_replacement_is_recovered(spark, workdir, monkeypatch):
+def test_table_is_readable_after_a_stop_at_every_step(spark, workdir, monkeypatch):
     path = os.path.join(workdir, "served")
+    assert sinks.read_published(spark, path) is None
     sinks.replace_table(spark, spark.range(3), path)
-    real = sinks._jvm_fs
-
-    class StopsBeforePublishing:
-        def __init__(self, fs):
-            self.fs, self.renames = fs, 0
-
-        def __getattr__(self, name):
-            return getattr(self.fs, name)
-
-        def rename(self, source, target):
-            self.renames += 1
-            if self.renames == 2:
-                raise KeyboardInterrupt
-            return self.fs.rename(source, target)
-
-    def stopping(spark, path):
-        jvm, fs, target = real(spark, path)
-        return jvm, StopsBeforePublishing(fs), target
-
-    monkeypatch.setattr(sinks, "_jvm_fs", stopping)
-    with pytest.raises(KeyboardInterrupt):
-        sinks.replace_table(spark, spark.range(9), path)
-    monkeypatch.setattr(sinks, "_jvm_fs", real)
-    assert not sinks.path_exists(spark, path)
-    sinks.recover_table(spark, path)
-    assert spark.read.parquet(path).count() == 3
-    assert sinks.replace_table(spark, spark.range(9), path).count() == 9
+    kept = sinks.read_published(spark, path)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    def fails_midway(batches):
+        yield next(batches)
+        raise ValueError("made up for the test")
+
+    with pytest.raises(Exception):  # while rows are written
+        sinks.replace_table(spark, spark.range(9).mapInArrow(fails_midway, "id long"), path)
+    assert sinks.read_published(spark, path).count() == 3
+    with monkeypatch.context() as patch:  # when all rows are written, before they are published
+        calls = []
+        real = sinks._jvm_fs
+        patch.setattr(sinks, "_jvm_fs", lambda spark, p: stop() if p.endswith("_published") and calls.append(p) is None else real(spark, p))
+        with pytest.raises(KeyboardInterrupt):
+            sinks.replace_table(spark, spark.range(9), path)
+    assert sinks.read_published(spark, path).count() == 3
+    assert sinks.replace_table(spark, sinks.read_published(spark, path).union(spark.range(2)), path).count() == 5
+    assert sinks.read_published(spark, path).count() == 5 and kept.count() == 3
 
 
 def test_large_batch_applies_every_event_once(spark, workdir):

@@ -27,8 +27,8 @@ from tidegraph.operators.pagerank import pagerank
 from tidegraph.operators.recommend import mutual_friends, recommend
 from tidegraph.operators.serving import recommendation_lists, upsert_recommendations, upsert_users
 from tidegraph.session import scratch_dir
-from tidegraph.sources.sinks import (append_parquet, path_exists, recover_table, replace_table, write_csv,
-                                     write_json_record, write_parquet)
+from tidegraph.sources.sinks import (append_parquet, read_published, replace_table, write_csv, write_json_record,
+                                     write_parquet)
 from tidegraph.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -48,31 +48,33 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- features, ranks, recommendations -------------------------------------------------
 
-def compute_user_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def compute_user_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF, edges: DataFrame | None = None) -> DataFrame:
     users = read_table(spark, data_dir, "users")
     posts = read_table(spark, data_dir, "posts")
-    return user_metrics(users, _edges(spark, data_dir), posts, as_of)
+    return user_metrics(users, _edges(spark, data_dir) if edges is None else edges, posts, as_of)
 
 
-def feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=AS_OF) -> DataFrame:
+def feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=AS_OF,
+                edges: DataFrame | None = None) -> DataFrame:
     """Per-user degree, post count and recency features -> ``user_metrics``.
 
-    Also writes a 1,000-row CSV sample with a header.
+    Also writes a 1,000-row CSV sample with a header.  ``edges`` replaces the
+    follow edges of ``data_dir``, here and in the jobs below.
     """
     out = _out(spark, out_dir, "features")
     path = os.path.join(out, "user_metrics")
-    write_parquet(compute_user_metrics(spark, data_dir, as_of), path)
+    write_parquet(compute_user_metrics(spark, data_dir, as_of, edges), path)
     table = spark.read.parquet(path)
     write_csv(table.limit(1000), os.path.join(out, "user_metrics_sample_csv"))
     return table
 
 
 def influence_rank_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+                       rounds: int = PAGERANK_ROUNDS, edges: DataFrame | None = None) -> DataFrame:
     """Directed five-round PageRank -> ``pagerank_scores`` plus a top-100 CSV."""
     out = _out(spark, out_dir, "ranks")
     path = os.path.join(out, "pagerank_scores")
-    write_parquet(pagerank(_edges(spark, data_dir), rounds=rounds), path)
+    write_parquet(pagerank(_edges(spark, data_dir) if edges is None else edges, rounds=rounds), path)
     table = spark.read.parquet(path)
     write_csv(table.orderBy(F.col("pagerank").desc(), F.col("user_id")).limit(100),
               os.path.join(out, "top_pagerank_csv"))
@@ -97,12 +99,13 @@ def compute_recommendations(spark: SparkSession, data_dir: str, weights: dict |
 
 def recommendation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        weights: dict | None = None, ranks: DataFrame | None = None,
-                       metrics: DataFrame | None = None, best_weights: str | None = None) -> DataFrame:
+                       metrics: DataFrame | None = None, best_weights: str | None = None,
+                       edges: DataFrame | None = None) -> DataFrame:
     """Scored friend-of-friend recommendations -> ``recommendations`` plus a top-100 CSV."""
     out = _out(spark, out_dir, "recommendations")
-    edges = _edges(spark, data_dir)
+    edges = _edges(spark, data_dir) if edges is None else edges
     ranks = ranks if ranks is not None else pagerank(edges, rounds=PAGERANK_ROUNDS)
-    metrics = metrics if metrics is not None else compute_user_metrics(spark, data_dir)
+    metrics = metrics if metrics is not None else compute_user_metrics(spark, data_dir, edges=edges)
     weights = weights or load_weights(spark, data_dir, best_weights=best_weights)
     path = os.path.join(out, "recommendations")
     write_parquet(recommend(edges, ranks, metrics, weights), path)
@@ -154,30 +157,25 @@ def influence_log_append(spark: SparkSession, data_dir: str, log_path: str | Non
 
 
 def refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-            best_weights: str | None = None) -> DataFrame:
+            best_weights: str | None = None, edges: DataFrame | None = None) -> DataFrame:
     """The batch refresh: features, ranks, recommendations, both served-table
     upserts and the cached lists, in one session.  Returns the served
     recommendation table after the run.
 
     ``out_dir`` holds the job tables; the served tables under
-    ``out_dir/served`` are each replaced whole (see ``replace_table``).
+    ``out_dir/served`` are each replaced whole (see ``replace_table``) and
+    start from ``data_dir``'s before the first refresh.
     ``best_weights`` is the record of a weight search (see ``load_weights``).
     """
     out = _out(spark, out_dir, "refresh")
-    metrics = feature_job(spark, data_dir, os.path.join(out, "features"))
-    ranks = influence_rank_job(spark, data_dir, os.path.join(out, "ranks"))
+    metrics = feature_job(spark, data_dir, os.path.join(out, "features"), edges=edges)
+    ranks = influence_rank_job(spark, data_dir, os.path.join(out, "ranks"), edges=edges)
     weights = load_weights(spark, data_dir, best_weights=best_weights)
     recs = recommendation_job(spark, data_dir, os.path.join(out, "recommendations"),
-                              weights=weights, ranks=ranks, metrics=metrics)
-    served = os.path.join(out, "served")
-    users_path = os.path.join(served, "user_state")
-    recs_path = os.path.join(served, "rec_state")
-    for path in (users_path, recs_path):
-        recover_table(spark, path)
-    old_users = spark.read.parquet(users_path) if path_exists(spark, users_path) \
-        else read_table(spark, data_dir, "user_state")
-    old_recs = spark.read.parquet(recs_path) if path_exists(spark, recs_path) \
-        else read_table(spark, data_dir, "rec_state")
+                              weights=weights, ranks=ranks, metrics=metrics, edges=edges)
+    users_path, recs_path = (os.path.join(out, "served", name) for name in ("user_state", "rec_state"))
+    old_users = read_published(spark, users_path) or read_table(spark, data_dir, "user_state")
+    old_recs = read_published(spark, recs_path) or read_table(spark, data_dir, "rec_state")
     served_users = replace_table(spark, upsert_users(old_users, ranks, read_table(spark, data_dir, "users")),
                                  users_path)
     served_recs = replace_table(spark, upsert_recommendations(old_recs, recs, served_users), recs_path)

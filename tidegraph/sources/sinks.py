@@ -1,8 +1,9 @@
 """Sinks: Parquet tables, CSV samples, JSON records and append-only logs.
 
-Served tables are replaced whole or not at all: the new version is written
-to a fresh folder and only then published by renaming it over the old one,
-so a run that stops midway leaves the previous version readable.
+Served tables are replaced whole or not at all: each version is a folder of its
+own, and readers take the newest one that carries a marker.  The marker is the
+last file of a version to be created, so a run that stops at any point leaves
+the previous version as it was.
 """
 
 from __future__ import annotations
@@ -49,37 +50,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def recover_table(spark: SparkSession, path: str) -> None:
-    """Put the last retired version back if a replacement stopped between its two renames."""
-    jvm, fs, target = _jvm_fs(spark, path)
-    if fs.exists(target):
-        return
-    retired = list(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-*")) or [])
-    if retired:
-        fs.rename(max(retired, key=lambda status: status.getModificationTime()).getPath(), target)
+_MARKER = "_published"
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all version folders of the table at ``path``, published or not."""
+    _, fs, root = _jvm_fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(name for name in names if name.startswith("version="))
+
+
+def published_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest published version of the table at ``path``, if there is one."""
+    for name in reversed(_versions(spark, path)):
+        if path_exists(spark, f"{path.rstrip('/')}/{name}/{_MARKER}"):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table last published at ``path``, or None.  It stays readable while newer versions are written."""
+    version = published_path(spark, path)
+    return spark.read.parquet(version) if version else None
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` as one step.
+    """Publish ``df`` as the new version of the table at ``path`` and read it back.
 
-    ``df`` may be derived from the current contents of ``path``: it is fully
-    written to a staging folder first, the old folder is moved aside, the new
-    one renamed into place.  The previous version stays beside the table as
-    ``<path>.retired-<id>`` for the operator's retention policy; nothing the
-    caller owns is deleted.  Returns a DataFrame over the published table.
+    ``df`` may be derived from the current version.  Earlier versions stay beside
+    it for the operator's retention policy.  Meant for one writer at a time.
     """
-    recover_table(spark, path)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("error").parquet(staging)
-    jvm, fs, target = _jvm_fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    retired = None
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target, retired):
-            raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        if retired is not None:
-            fs.rename(retired, target)
-        raise RuntimeError(f"could not publish {path}")
-    return spark.read.parquet(path)
+    earlier = _versions(spark, path)
+    number = int(earlier[-1][len("version="):].split("-")[0]) + 1 if earlier else 0
+    version = f"{path.rstrip('/')}/version={number:09d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("error").parquet(version)
+    _, fs, marker = _jvm_fs(spark, f"{version}/{_MARKER}")
+    fs.create(marker, False).close()
+    return spark.read.parquet(version)
