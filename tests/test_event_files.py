@@ -16,7 +16,8 @@ def test_broken_files_are_quarantined_and_never_stop_the_stream(spark, workdir):
     put(folder, "event_a1.json", '{"user_a": 1, "user_b": 2}')
     put(folder, "event_a2.json", '{\n  "user_b": 2,\n  "user_a": 1\n}\n')
     put(folder, "event_a3.json", '{"user_a": 5, "user_b": 5}')
-    broken = {"event_b1.json": '{"user_a": 1, "user_b": ', "event_b2.json": "", "event_b3.json": '{"user_a": 7}', "event_b4.json": "not json",
+    put(folder, "event_b0.json", "")
+    broken = {"event_b1.json": '{"user_a": 1, "user_b": ', "event_b2.json": "[]", "event_b3.json": '{"user_a": 7}', "event_b4.json": "not json",
               "event_b5.json": '{"user_a": 3, "user_b": null}', "event_b6.json": '{"user_a": 3, "user_b": 12'}
     for name, content in broken.items():
         put(folder, name, content)

@@ -3,7 +3,8 @@
 A file holds the two accounts and no id, so its name identifies the event.  Files
 are read whole and parsed with a declared schema; one that is cut off,
 isn't JSON or lacks an account goes to a quarantine table under its name, with
-its content, and never stops the stream.
+its content, and never stops the stream.  An empty file has no content to keep and
+is passed over.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegraph.session import materialize
 from tidegraph.streaming.batches import read_batches, write_batch
 from tidegraph.streaming.edges import EDGE_SCHEMA, _run
 
@@ -20,6 +22,8 @@ FILE_NAME = r"^event_(.+)\.json$"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 CONTENT_SCHEMA = "user_a bigint, user_b bigint, broken string"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_event_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``file_name, content, event_id, user_a, user_b, readable`` of the event files that arrive in ``folder``."""
@@ -37,11 +41,17 @@ def ingest_event_files(spark: SparkSession, folder: str, out_dir: str, max_files
                        available_now: bool = True):
     """Take in each file once: events to ``out_dir/events``, unreadable files to ``out_dir/quarantine``.  Returns the streaming query."""
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)  # each file is opened once
         write_batch(batch.where("readable").select("event_id", "user_a", "user_b"), os.path.join(out_dir, "events"), batch_id)
         write_batch(batch.where("NOT readable").select("file_name", "content"), os.path.join(out_dir, "quarantine"), batch_id)
 
-    stream = read_event_files(spark, folder, max_files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"), available_now)
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)  # otherwise one task per file
+    try:
+        stream = read_event_files(spark, folder, max_files_per_trigger)
+        return _run(stream.writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"), available_now)
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
 
 
 def file_events(spark: SparkSession, out_dir: str) -> DataFrame:
