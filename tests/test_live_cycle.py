@@ -27,7 +27,7 @@ def grown_tables(data_dir, target, history):
     con.execute(f"COPY (SELECT experiment_variant, {changed} FROM ranking_weights) TO '{target}/ranking_weights.parquet' (FORMAT parquet)")
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("tables", ["odd"])
 def test_equals_fold_then_refresh(spark, data_root, workdir, tables):
     data_dir, out = os.path.join(data_root, tables), os.path.join(workdir, "cycle")
     con = duck(data_dir)

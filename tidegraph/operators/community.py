@@ -1,132 +1,148 @@
-"""Community detection (Louvain modularity optimisation) and modularity.
+"""Community detection (Louvain modularity optimisation), profiles and modularity.
 
 The graph is the undirected simple follow graph without self-pairs, each
 pair of weight 1.  Louvain alternates two phases (Blondel et al., 2008):
 
-1. *Local moving.*  Each vertex considers the communities of its neighbours
-   and joins the one with the largest modularity gain.  All candidate gains
-   come from one aggregation of edge weight per ``(vertex, neighbour
-   community)``.  Moving every vertex at once can oscillate, so each round
-   only a hashed half of the vertices may move, and a round is kept only if
-   the modularity of the whole partition rises.
-2. *Coarsening.*  Communities become vertices; edge weights between them are
-   summed by a ``groupBy`` and weight inside a community becomes a self-loop.
+1. *Local moving.*  Each vertex looks at the communities of its neighbours
+   and wants to join the one with the largest modularity gain.
+2. *Coarsening.*  Communities become vertices and are moved in turn.
+
+All vertices are moved in parallel rounds.  The gains of two moves add up unless
+the moves touch the same community, so a round lets each community either only
+lose or only gain members, as its best move asks, and a vertex moves only if its gain outweighs all that
+the others who leave or join with it can take away.  Modularity therefore rises
+with every accepted move, no round has to be evaluated as a whole, and moving ends
+only when no vertex has anything to gain.  After the last coarsening single
+vertices get another turn, so that no single move improves the final partition.
 
 Communities are finally labelled by their smallest member id.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegraph.operators.graph import neighbour_links
-from tidegraph.session import ensure_checkpoint_dir, materialize
-
-
-def _modularity(links: DataFrame, loops: DataFrame, strength: DataFrame, assign: DataFrame,
-                two_m: float) -> float:
-    """Weighted modularity of ``assign`` at one level (one scalar)."""
-    c_src = assign.select(F.col("node").alias("src"), F.col("comm").alias("cs"))
-    c_dst = assign.select(F.col("node").alias("dst"), F.col("comm").alias("cd"))
-    inside = (links.join(c_src, "src").join(c_dst, "dst").where(F.col("cs") == F.col("cd"))
-              .groupBy(F.col("cs").alias("comm")).agg(F.sum("w").alias("inside")))
-    self_w = (loops.join(assign, "node").groupBy("comm")
-              .agg((F.sum("self_w") * 2).alias("self_in")))
-    tot = strength.join(assign, "node").groupBy("comm").agg(F.sum("k").alias("tot"))
-    per = (tot.join(inside, "comm", "left").join(self_w, "comm", "left")
-           .select(((F.coalesce("inside", F.lit(0.0)) + F.coalesce("self_in", F.lit(0.0))) / two_m
-                    - F.pow(F.col("tot") / two_m, 2)).alias("q")))
-    return float(per.agg(F.coalesce(F.sum("q"), F.lit(0.0))).first()[0])
-
-
-def _local_moving(links: DataFrame, loops: DataFrame, strength: DataFrame, two_m: float,
-                  seed: int, tolerance: float,
-                  start_q: float | None = None) -> tuple[DataFrame, bool, float]:
-    """One level of local moving, until three rounds in a row gain nothing; returns ``(node, comm)``, whether anything
-    moved and the modularity reached.  ``start_q`` is the modularity of the
-    all-singletons partition when already known (coarsening preserves it)."""
-    assign = materialize(strength.select("node", F.col("node").alias("comm")))
-    best_q = start_q if start_q is not None else _modularity(links, loops, strength, assign, two_m)
-    improved = False
-    stale = 0
-    for rnd in itertools.count():
-        tot = strength.join(assign, "node").groupBy("comm").agg(F.sum("k").alias("tot"))
-        nb_comm = (links.join(assign.select(F.col("node").alias("dst"), "comm"), "dst")
-                   .groupBy(F.col("src").alias("node"), "comm").agg(F.sum("w").alias("k_in")))
-        own = assign.select("node", F.col("comm").alias("own"))
-        cand = (nb_comm.join(own, "node").join(strength, "node").join(tot, "comm")
-                .withColumn("tot_wo", F.col("tot") - F.when(F.col("comm") == F.col("own"), F.col("k"))
-                            .otherwise(F.lit(0.0)))
-                .withColumn("gain", F.col("k_in") - F.col("k") * F.col("tot_wo") / F.lit(two_m)))
-        # staying put: gain of the own community without the vertex (0 links if none)
-        stay = (own.join(strength, "node").join(tot.withColumnRenamed("comm", "own"), "own")
-                .join(nb_comm.withColumnRenamed("comm", "own"), ["node", "own"], "left")
-                .select("node", "own",
-                        (F.coalesce("k_in", F.lit(0.0)) - F.col("k") * (F.col("tot") - F.col("k")) / F.lit(two_m))
-                        .alias("stay_gain")))
-        best = (cand.groupBy("node")
-                .agg(F.max(F.struct("gain", (-F.col("comm")).alias("neg"))).alias("b"))
-                .select("node", F.col("b.gain").alias("best_gain"), (-F.col("b.neg")).alias("best_comm")))
-        mover = F.pmod(F.xxhash64(F.col("node"), F.lit(seed + rnd)), F.lit(2)) == 0
-        proposal = materialize(
-            stay.join(best, "node", "left")
-            .select("node", F.when(mover & F.col("best_gain").isNotNull()
-                                   & (F.col("best_gain") > F.col("stay_gain") + F.lit(1e-12)),
-                                   F.col("best_comm")).otherwise(F.col("own")).alias("comm")))
-        q = _modularity(links, loops, strength, proposal, two_m)
-        if q > best_q + tolerance:
-            assign, best_q, improved, stale = proposal, q, True, 0
-        else:
-            stale += 1
-            if stale >= 3:
-                break
-    return assign, improved, best_q
+from tidegraph.session import discard, ensure_checkpoint_dir, materialize
+
+# A hashtag: letters, digits and underscores right after '#'.
+HASHTAG = r"#[\p{L}\p{Nd}_]+"
+
+
+def _wanted_moves(links: DataFrame, state: DataFrame, two_m: float, turn: int) -> DataFrame:
+    """``(node, own, comm, k, gain)`` for each vertex that some other community suits better than its own.
+
+    ``state`` is ``(node, comm, k, tot)`` with the strengths of the vertex and of
+    its community.  Gains are in units of ``1 / (2 m^2)``, hence whole numbers.
+    """
+    there = state.select(F.col("node").alias("dst"), "comm", "tot")
+    near = (links.join(there, "dst").groupBy(F.col("src").alias("node"), "comm")
+            .agg(F.sum("w").alias("k_in"), F.first("tot").alias("comm_tot")))
+    here = state.select("node", F.col("comm").alias("own"), "k", "tot")
+    value = F.lit(two_m) * F.col("k_in") - F.col("k") * F.when(F.col("comm") == F.col("own"), F.col("tot") - F.col("k")).otherwise(F.col("comm_tot"))
+    other = F.when(F.col("comm") != F.col("own"), F.struct(value.alias("value"), (-F.col("comm")).alias("neg"), F.col("comm").alias("comm")))
+    best = (near.join(here, "node").groupBy("node", "own", "k", "tot")
+            .agg(F.max(F.when(F.col("comm") == F.col("own"), value)).alias("stay"), F.max(other).alias("best")))
+    stay = F.coalesce("stay", -F.col("k") * (F.col("tot") - F.col("k")))
+    # A community of its own is worth nothing, which can be better than all others.
+    alone = F.coalesce(F.col("best.value"), F.lit(-1.0)) < 0
+    gain = F.when(alone, F.lit(0.0)).otherwise(F.col("best.value")) - stay
+    return (best.select("node", "own", F.when(alone, F.xxhash64("node", F.lit(turn))).otherwise(F.col("best.comm")).alias("comm"), "k",
+                        gain.alias("gain"), "tot")
+            .where(F.col("gain") > F.greatest(F.lit(0.5), F.lit(1e-12) * F.col("k") * F.col("tot"))).drop("tot"))
+
+
+def _compatible(moves: DataFrame, turn: int) -> DataFrame:
+    """The moves of a round whose joint gain is at least what is left of each one's own.
+
+    Movers that share a community cost each other at most the product of their
+    strengths.  Where too many want the same, a share of them is drawn by lot.
+    """
+    def crowded(chosen: DataFrame) -> DataFrame:
+        leaving = chosen.groupBy("own").agg(F.sum("k").alias("leaving"))
+        joining = chosen.groupBy("comm").agg(F.sum("k").alias("joining"))
+        cost = F.col("k") * (F.col("leaving") + F.col("joining") - 2 * F.col("k"))
+        return chosen.join(leaving, "own").join(joining, "comm").withColumn("cost", cost).drop("leaving", "joining")
+
+    lot_first = F.struct("gain", F.xxhash64("node", F.lit(turn)).alias("lot"))
+    touched = moves.select(F.inline(F.array(F.struct(F.col("own").alias("touched"), lot_first.alias("first"), F.lit(True).alias("loses")),
+                                            F.struct(F.col("comm").alias("touched"), lot_first.alias("first"), F.lit(False).alias("loses")))))
+    roles = touched.groupBy("touched").agg(F.max_by("loses", "first").alias("loses"))
+    losing, gaining = roles.where("loses").select(F.col("touched").alias("own")), roles.where("NOT loses").select(F.col("touched").alias("comm"))
+    free = moves.join(losing, "own", "left_semi").join(gaining, "comm", "left_semi")
+    lot = F.pmod(F.xxhash64("node", F.lit(turn), F.lit(1)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    drawn = crowded(free).where(lot * 2 * F.col("cost") <= F.col("gain")).drop("cost")
+    return crowded(drawn).where(F.col("cost") < F.col("gain")).select("node", F.col("comm").alias("target"))
+
+
+def _local_moving(links: DataFrame, strength: DataFrame, two_m: float, start: DataFrame) -> tuple[DataFrame, bool]:
+    """Move vertices from the communities of ``start (node, comm)`` until none gains; returns them and whether any moved."""
+    assign, moved, turn = materialize(strength.join(start, "node").select("node", "comm", "k")), False, 0
+    while True:
+        state = assign.join(assign.groupBy("comm").agg(F.sum("k").alias("tot")), "comm")
+        moves = materialize(_wanted_moves(links, state, two_m, turn))
+        if moves.isEmpty():
+            return assign.select("node", "comm"), moved
+        accepted = _compatible(moves, turn)
+        after = materialize(assign.join(accepted, "node", "left").select("node", F.coalesce("target", "comm").alias("comm"), "k"))
+        discard(moves, assign)
+        assign, moved, turn = after, True, turn + 1
 
 
-def louvain(pairs: DataFrame, seed: int = 17, tolerance: float = 1e-4) -> DataFrame:
+def louvain(pairs: DataFrame) -> DataFrame:
     """Louvain communities ``(user_id, community)``; ``community`` is the
     smallest member id.  Every id of ``pairs`` gets a row (self-pair-only ids
-    are singletons).
-
-    Rounds and levels go on while modularity rises by more than ``tolerance``,
-    whatever the size of the graph."""
-    spark = pairs.sparkSession
-    ensure_checkpoint_dir(spark)
+    are singletons).  No move of a single vertex raises the modularity."""
+    ensure_checkpoint_dir(pairs.sparkSession)
+    base = materialize(neighbour_links(pairs).select("src", "dst", F.lit(1.0).alias("w")))
+    base_strength = materialize(base.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k")))
+    two_m = float(base.count())
     vertices = pairs.select(F.explode(F.array("u", "v")).alias("user_id")).distinct()
-    links = materialize(neighbour_links(pairs).select("src", "dst", F.lit(1.0).alias("w")))
-    loops = spark.createDataFrame([], "node bigint, self_w double")
-    # membership maps every original id to its current top-level vertex
-    membership = materialize(vertices.select("user_id", F.col("user_id").alias("node")))
-    level_q = None
-    while True:
-        strength = materialize(
-            links.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k"))
-            .join(loops, "node", "full_outer")
-            .select("node", (F.coalesce("k", F.lit(0.0)) + 2 * F.coalesce("self_w", F.lit(0.0))).alias("k")))
-        two_m = float(strength.agg(F.coalesce(F.sum("k"), F.lit(0.0))).first()[0])
-        if two_m == 0.0:
+    partition, first = base_strength.select("node", F.col("node").alias("comm")), True
+    while two_m:
+        partition, moved = _local_moving(base, base_strength, two_m, partition)
+        if not (moved or first):
             break
-        assign, moved, level_q = _local_moving(links, loops, strength, two_m, seed, tolerance, level_q)
-        if not moved:
-            break
-        membership = materialize(membership.join(assign, "node", "left")
-                                 .select("user_id", F.coalesce("comm", "node").alias("node")))
-        c_src = assign.select(F.col("node").alias("src"), F.col("comm").alias("cs"))
-        c_dst = assign.select(F.col("node").alias("dst"), F.col("comm").alias("cd"))
-        mapped = links.join(c_src, "src").join(c_dst, "dst")
-        new_links = (mapped.where(F.col("cs") != F.col("cd"))
-                     .groupBy(F.col("cs").alias("src"), F.col("cd").alias("dst")).agg(F.sum("w").alias("w")))
-        inner = (mapped.where(F.col("cs") == F.col("cd")).groupBy(F.col("cs").alias("node"))
-                 .agg((F.sum("w") / 2).alias("self_w")))
-        old_loops = (loops.join(assign, "node").groupBy(F.col("comm").alias("node"))
-                     .agg(F.sum("self_w").alias("self_w")))
-        loops = materialize(inner.unionByName(old_loops).groupBy("node").agg(F.sum("self_w").alias("self_w")))
-        links = materialize(new_links)
-    label = membership.groupBy("node").agg(F.min("user_id").alias("community"))
-    return membership.join(label, "node").select("user_id", "community")
+        first = False
+        while True:  # communities as vertices, then communities of those
+            comm = lambda end: partition.select(F.col("node").alias(end), F.col("comm").alias(f"{end}_comm"))
+            links = materialize(base.join(comm("src"), "src").join(comm("dst"), "dst").where("src_comm != dst_comm")
+                                .groupBy(F.col("src_comm").alias("src"), F.col("dst_comm").alias("dst")).agg(F.sum("w").alias("w")))
+            strength = materialize(base_strength.join(partition, "node").groupBy(F.col("comm").alias("node")).agg(F.sum("k").alias("k")))
+            merged, moved = _local_moving(links, strength, two_m, strength.select("node", F.col("node").alias("comm")))
+            if not moved:
+                break
+            partition = materialize(partition.join(merged.select(F.col("node").alias("comm"), F.col("comm").alias("next")), "comm")
+                                    .select("node", F.col("next").alias("comm")))
+    label = partition.groupBy("comm").agg(F.min("node").alias("community"))
+    named = partition.join(label, "comm").select(F.col("node").alias("user_id"), "community")
+    return vertices.join(named, "user_id", "left").select("user_id", F.coalesce("community", "user_id").alias("community"))
+
+
+def member_topics(communities: DataFrame, posts: DataFrame, k: int = 10) -> DataFrame:
+    """``(community, topics)``: the ``k`` hashtags that most members use, as ``(tag, members)``.
+
+    A member counts once per tag.  Tags are in lower case; ties go by tag.
+    """
+    tags = (posts.select("user_id", F.explode(F.regexp_extract_all("content", F.lit(HASHTAG), F.lit(0))).alias("tag"))
+            .select("user_id", F.lower("tag").alias("tag")).distinct())
+    counts = tags.join(communities, "user_id").groupBy("community", "tag").agg(F.count("*").alias("members"))
+    order = Window.partitionBy("community").orderBy(F.col("members").desc(), "tag")
+    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    listed = F.array_sort(F.collect_list(F.struct("place", "tag", "members")))
+    return top.groupBy("community").agg(F.transform(listed, lambda t: F.struct(t["tag"].alias("tag"), t["members"].alias("members"))).alias("topics"))
+
+
+def community_profiles(communities: DataFrame, ranks: DataFrame, posts: DataFrame) -> DataFrame:
+    """One row per community of ``communities (user_id, community)``: its number of ``members``, its leader
+    (highest ``pagerank``, ties by smaller id), how many members have posted, and their topics."""
+    leaders = (communities.join(ranks, "user_id", "left").groupBy("community")
+               .agg(F.count("*").alias("members"), F.max(F.struct("pagerank", (-F.col("user_id")).alias("neg"), "user_id"))["user_id"].alias("leader_id")))
+    posters = (posts.select("user_id").distinct().join(communities, "user_id").groupBy("community").agg(F.count("*").alias("posters")))
+    return (leaders.join(posters, "community", "left").join(member_topics(communities, posts), "community", "left")
+            .select("community", "members", "leader_id", F.coalesce("posters", F.lit(0)).cast("bigint").alias("posters"),
+                    F.coalesce("topics", F.array().cast("array<struct<tag:string,members:bigint>>")).alias("topics")))
 
 
 def partition_modularity(pairs: DataFrame, partition: DataFrame) -> DataFrame:

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from tidegraph.functions.columns import arm_of
 
 
+def edge_bucket(seed: int = 42):
+    """A number from 0 to 99 for an edge row, from an MD5 hash of the text
+    ``seed:user_a:user_b``: its first 8 hex digits as an unsigned number, mod 100."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.col("user_a").cast("string"), F.col("user_b").cast("string"))
+    return F.pmod(F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long"), F.lit(100))
+
+
 def split_label(seed: int = 42, test_percent: int = 20):
-    """``'test'`` or ``'train'`` for an edge row, from an MD5 hash of the text
-    ``seed:user_a:user_b``: its first 8 hex digits as an unsigned number, mod
-    100, at or above ``100 - test_percent`` is test.  The label depends only on
+    """``'test'`` or ``'train'`` for an edge row: an ``edge_bucket`` at or above
+    ``100 - test_percent`` is test.  The label depends only on
     the edge, so repeated rows share a side and partitioning does not matter."""
-    text = F.concat_ws(":", F.lit(str(seed)), F.col("user_a").cast("string"), F.col("user_b").cast("string"))
-    bucket = F.pmod(F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long"), F.lit(100))
-    return F.when(bucket >= 100 - test_percent, F.lit("test")).otherwise(F.lit("train"))
+    return F.when(edge_bucket(seed) >= 100 - test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 
 def edge_split(edges: DataFrame, seed: int = 42, test_percent: int = 20) -> DataFrame:

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from tidegraph.functions.weights import DEFAULT_WEIGHTS, WEIGHT_NAMES, resolve_weights
 from tidegraph.functions.columns import CONTROL, arm_of
-from tidegraph.operators.evaluate import (per_arm_metrics, split_edges, top_k_predictions,
+from tidegraph.operators.community import community_profiles, louvain
+from tidegraph.operators.evaluate import (edge_bucket, per_arm_metrics, split_edges, split_label, top_k_predictions,
                                           truth_sets, user_precision_recall)
 from tidegraph.operators.experiment import follow_through
 from tidegraph.operators.features import user_metrics
-from tidegraph.operators.graph import follow_edges
+from tidegraph.operators.graph import follow_edges, undirected_edges
+from tidegraph.operators.learn import learn_weights, score_terms
 from tidegraph.operators.pagerank import pagerank
 from tidegraph.operators.recommend import mutual_friends, recommend
 from tidegraph.operators.serving import recommendation_lists, upsert_recommendations, upsert_users
-from tidegraph.session import scratch_dir
+from tidegraph.session import materialize, scratch_dir
 from tidegraph.sources.sinks import (append_parquet, read_published, replace_table, write_csv, write_json_record,
                                      write_parquet)
 from tidegraph.sources.tables import read_table
@@ -245,10 +247,10 @@ def weight_grid(n: int = 5, seed: int = SEARCH_SEED) -> list[dict]:
 
 
 def search_weights(spark: SparkSession, data_dir: str, n: int = 5, k: int = EVAL_K,
-                   seed: int = SEARCH_SEED, split_seed: int = SPLIT_SEED) -> DataFrame:
+                   seed: int = SEARCH_SEED, split_seed: int = SPLIT_SEED, sets: list[dict] | None = None) -> DataFrame:
     """Score every weight set in one plan: candidate features are computed once,
     crossed with the small broadcast grid of ``n`` sets, ranked per
-    ``(config, viewer)`` and scored against the held-out edges."""
+    ``(config, viewer)`` and scored against the held-out edges.  ``sets`` replaces the drawn weight sets."""
     edges = _edges(spark, data_dir)
     train, test = split_edges(edges, split_seed)
     ranks = pagerank(train, rounds=PAGERANK_ROUNDS)
@@ -257,7 +259,7 @@ def search_weights(spark: SparkSession, data_dir: str, n: int = 5, k: int = EVAL
                            "user_id", "left")
                 .withColumnRenamed("user_id", "recommended_user_id"))
     feats = mutual_friends(train).join(features, "recommended_user_id")
-    grid = spark.createDataFrame(weight_grid(n, seed),
+    grid = spark.createDataFrame(sets or weight_grid(n, seed),
                                  "config_id int, w_mutual double, w_influence double, "
                                  "w_activity double, w_recency double")
     scored = feats.crossJoin(F.broadcast(grid)).withColumn(
@@ -293,6 +295,35 @@ def weight_search_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table
 
 
+def learned_weights(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, base_percent: int = 60) -> dict | None:
+    """Weights learned on the train edges alone: pairs and features come from the first ``base_percent`` of all
+    edges, and the other train edges tell which of the pairs became follows."""
+    bucketed = _edges(spark, data_dir).withColumn("bucket", edge_bucket(seed))
+    train = bucketed.where(split_label(seed) == "train")
+    base = materialize(train.where(F.col("bucket") < base_percent).select("user_a", "user_b"))
+    follows = truth_sets(train.where(F.col("bucket") >= base_percent)).withColumn("followed", F.lit(True))
+    terms = score_terms(mutual_friends(base), pagerank(base, rounds=PAGERANK_ROUNDS), compute_user_metrics(spark, data_dir, edges=base))
+    return learn_weights(terms.join(follows, ["user_id", "recommended_user_id"], "left").withColumn("followed", F.coalesce("followed", F.lit(False))))
+
+
+def learned_weights_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weights learned from real follows against the default set on the held-out edges -> ``learned_weights``.
+
+    The learned set becomes the record of best weights if it beats the default.
+    """
+    out = _out(spark, out_dir, "learned_weights")
+    learned = learned_weights(spark, data_dir) or DEFAULT_WEIGHTS
+    sets = [dict(config_id=i, **{name: weights[name] for name in WEIGHT_NAMES}) for i, weights in enumerate((DEFAULT_WEIGHTS, learned))]
+    model = F.when(F.col("config_id") == 0, F.lit("default")).otherwise(F.lit("learned"))
+    path = os.path.join(out, "learned_weights")
+    write_parquet(search_weights(spark, data_dir, sets=sets).select(model.alias("model"), *WEIGHT_NAMES, "precision_at_k", "recall"), path)
+    table = spark.read.parquet(path)
+    precision = {r["model"]: r["precision_at_k"] or 0.0 for r in table.collect()}  # two rows
+    if precision["learned"] > precision["default"]:
+        write_json_record(spark, learned, os.path.join(out, "best_weights"))
+    return table
+
+
 def read_best_weights(spark: SparkSession, path: str) -> dict:
     """The one-row best weight record written by ``weight_search_job``."""
     row = spark.read.schema(", ".join(f"{n} double" for n in WEIGHT_NAMES)).json(path).first()
@@ -321,3 +352,16 @@ def follow_through_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.count("*").alias("shown"), F.count_if(F.col("clicks") > 0).alias("clicked"), F.count("followed_at").alias("followed"))
     write_parquet(per_arm, os.path.join(out, "follow_through_per_arm"))
     return table
+
+
+# --- communities -----------------------------------------------------------------------
+
+def community_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Members, leader, posters and topics of every community -> ``community_profiles``; the partition itself -> ``communities``."""
+    out = _out(spark, out_dir, "communities")
+    edges = _edges(spark, data_dir)
+    write_parquet(louvain(undirected_edges(edges)), os.path.join(out, "communities"))
+    communities = spark.read.parquet(os.path.join(out, "communities"))
+    profiles = community_profiles(communities, pagerank(edges, rounds=PAGERANK_ROUNDS), read_table(spark, data_dir, "posts"))
+    write_parquet(profiles, os.path.join(out, "community_profiles"))
+    return spark.read.parquet(os.path.join(out, "community_profiles"))
