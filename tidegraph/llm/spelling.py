@@ -1,11 +1,11 @@
 """Spelling variants: words one edit apart, found on a trie that is kept as an edge table.
 
 A trie of all words is stored as edges ``(node, target)``, each named by the
-letters that lead to it; runs of letters without a branch are one edge.  Search
-states ``(word, position, node, edits)`` start at every word's own branch and
-meet the edges level by level.  A state may spend one edit at a branch and must
-match from there on, so almost all end soon; those that reach the end of a word
-with one edit are neighbours.
+letters that lead to it; runs of letters without a branch are one edge.  Every
+word is followed down its own path.  At each branch it may spend one edit to take
+another edge; these states ``(word, node, rest)`` then join the edges level by
+level and must match from there on, so almost all end soon.  Those that reach the
+end of a word are neighbours.
 
 Two words one edit apart agree on their first or on their last half.  Every word
 is therefore in the trie twice, forwards and backwards, and edits are only tried
@@ -52,42 +52,39 @@ def common_start(a: Column, b: Column) -> Column:
         (size <= F.length(a) - step) & (F.left(a, size + step) == F.left(b, size + step)), size + step).otherwise(size))
 
 
-def trie_edges(entries: DataFrame, depth: int) -> DataFrame:
-    """Edges ``(node, target)`` of the trie of ``entry``, from nodes of ``depth`` letters downwards.
+def build_trie(entries: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """The trie of ``entry`` below ``depth`` letters: its edges, and ``(entry, node)`` for every branch that an entry passes.
 
-    Each round takes the words below one letter of a node together: what the
-    first and the last of them share leads to the next branch.
+    An edge ``(key, node, target)`` is named by the first letter it takes.  Each
+    round puts the words behind one letter of a node together: what the first
+    and the last of them share leads to the next branch.
     """
-    levels = []
+    levels, passed = [], []
     below = entries.select("entry", F.left("entry", F.lit(depth + 1)).alias("key"))
     while not below.isEmpty():
         ends = below.groupBy("key").agg(F.min("entry").alias("low"), F.max("entry").alias("high"))
         target = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.left("low", common_start(F.col("low"), F.col("high"))))
-        edges = materialize(ends.select("key", target.alias("target")))
-        levels.append(edges.select(F.left("key", F.length("key") - 1).alias("node"), "target"))
-        branches = edges.where(~F.endswith("target", F.lit(END)))
-        below = materialize(below.join(branches, "key").select("entry", F.left("entry", F.length("target") + 1).alias("key")))
-    return reduce(DataFrame.union, levels) if levels else entries.select(F.col("entry").alias("node"), F.col("entry").alias("target"))
-
-
-def advance(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states one edge further down, with the edit spent where the edge asks for it."""
+        levels.append(materialize(ends.select("key", F.left("key", F.length("key") - 1).alias("node"), target.alias("target"))))
+        branches = levels[-1].where(~F.endswith("target", F.lit(END))).select("key", "target")
+        passed.append(materialize(below.join(branches, "key").select("entry", F.col("target").alias("node"))))
+        below = passed[-1].select("entry", F.left("entry", F.length("node") + 1).alias("key"))
+    return reduce(DataFrame.union, levels), reduce(DataFrame.union, passed)
+
+
+def spend_edit(passed: DataFrame, edges: DataFrame) -> DataFrame:
+    """States ``(entry, node, rest)`` after one edit at a branch in the second half of an entry; ``rest`` is still to be matched."""
+    # An entry has a mark at both ends, a node one at its start.
+    late = F.length("node") - 1 >= F.floor((F.length("entry") - 2) / 2)
+    rest = F.length("node") + 1
+    here = passed.where(late).select("entry", "node", F.substr("entry", rest, F.lit(1)).alias("own"), F.substr("entry", rest + 1).alias("tail"))
     label = F.substr("target", F.length("node") + 1)
-    rest = F.substr("entry", F.col("position") + 1)
-    own, other = F.left(rest, F.lit(1)), F.left(label, F.lit(1))
-    # The entry has a mark at both ends, and one letter fewer than its position has been matched.
-    late = (F.col("edits") == 0) & (F.col("position") - 1 >= F.floor((F.length("entry") - 2) / 2)) & (own != other)
-    same = F.startswith(rest, label)
+    there = edges.select("node", "target", F.right("key", F.lit(1)).alias("other"), label.alias("label"), F.substr(label, F.lit(2)).alias("label_tail"))
     # Of two words that differ in a letter, the one with the smaller letter finds the other.
-    replaced = late & (own != END) & (own < other) & F.startswith(F.substr(rest, F.lit(2)), F.substr(label, F.lit(2)))
-    deleted = late & F.startswith(F.substr(rest, F.lit(2)), label)
-    size = F.length(label)
-    move = lambda allowed, position, edits: F.when(allowed, F.struct(position.alias("position"), edits.alias("edits")))
-    moves = F.array_compact(F.array(move(same, F.col("position") + size, F.col("edits")),
-                                    move(replaced, F.col("position") + size, F.lit(1)),
-                                    move(deleted, F.col("position") + 1 + size, F.lit(1))))
-    return (states.join(edges, "node").where(same | replaced | deleted)
-            .select("entry", F.col("target").alias("node"), F.inline(moves)))
+    replaced = (F.col("own") != END) & (F.col("own") < F.col("other")) & F.startswith("tail", "label_tail")
+    deleted = (F.col("own") != F.col("other")) & F.startswith("tail", "label")
+    rests = F.array(F.when(replaced, F.substr("tail", F.length("label_tail") + 1)), F.when(deleted, F.substr("tail", F.length("label") + 1)))
+    return (here.join(there, "node").where(replaced | deleted)
+            .select("entry", F.col("target").alias("node"), F.explode(rests).alias("rest")).where("rest IS NOT NULL"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -96,15 +93,18 @@ def near_words(words: DataFrame) -> DataFrame:
     entries = materialize(words.where(F.length("word") > 0).select("word").distinct()
                           .select(F.explode(F.array(entry(">", F.col("word")), entry("<", F.reverse("word")))).alias("entry")))
     shortest = entries.agg(F.min(F.length("entry"))).first()[0]
-    depth = (shortest - 2) // 2 if shortest else 0
-    edges = materialize(trie_edges(entries, depth))
-    states = entries.select("entry", F.left("entry", F.lit(depth)).alias("node"), F.lit(depth).alias("position"), F.lit(0).alias("edits"))
-    ended, found = F.endswith("node", F.lit(END)), []
+    if not shortest:
+        return words.select("word", F.col("word").alias("near")).limit(0)
+    edges, passed = build_trie(entries, (shortest - 2) // 2)
+    edges = materialize(edges)
+    states, levels = materialize(spend_edit(passed, edges)), []
+    steps = edges.select("key", "target", F.substr("target", F.length("node") + 1).alias("label"))
     while not states.isEmpty():
-        moved = materialize(advance(states, edges))
-        found.append(moved.where(ended & (F.col("edits") == 1)).select("entry", "node"))
-        states = moved.where(~ended)
-    pairs = reduce(DataFrame.union, found) if found else entries.select("entry", F.col("entry").alias("node"))
+        levels.append(states.where("rest = ''").select("entry", "node"))
+        onward = states.where("rest != ''").select("entry", "rest", F.concat("node", F.left("rest", F.lit(1))).alias("key"))
+        states = materialize(onward.join(steps, "key").where(F.startswith("rest", "label"))
+                             .select("entry", F.col("target").alias("node"), F.substr("rest", F.length("label") + 1).alias("rest")))
+    pairs = reduce(DataFrame.union, levels) if levels else states.select("entry", "node")
     inner = lambda c: F.substr(c, F.lit(2), F.length(c) - 2)
     spelled = lambda c: F.when(F.startswith(c, F.lit(">")), inner(c)).otherwise(F.reverse(inner(c)))
     both = F.array(F.struct(spelled("entry").alias("word"), spelled("node").alias("near")),
