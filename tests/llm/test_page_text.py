@@ -40,3 +40,13 @@ def test_texts_that_a_host_repeats_inside_its_articles_are_left_out(spark):
     got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == ({i: f"Title {i}\nStory {i} begins\nand ends {i}.\nPoint {i}" for i in range(8)}
                    | {i: "One story\non all pages" for i in range(10, 14)})
+
+
+def test_versions_of_one_story_keep_all_paragraphs(spark):
+    page = "<article><h1>Story {0}</h1><p>{1}</p><p>Ends as {2}.</p></article><footer>Host</footer>"
+    story = [(i, page.format("X", "The same beginning on three pages.", i)) for i in range(3)]
+    others = [(i, page.format(i, f"Another beginning {i}.", i)) for i in range(3, 12)]
+    rows = [(i, f"http://a.test/{i}", html) for i, html in story + others]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(3)] == [f"Story X\nThe same beginning on three pages.\nEnds as {i}." for i in range(3)]
+    assert got[5] == "Story 5\nAnother beginning 5.\nEnds as 5."

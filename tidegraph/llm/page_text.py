@@ -3,7 +3,7 @@
 Pages of one host come from a few templates.  Section tags and texts that
 occur equally often on each page (the same *occurrence vector*) form an
 equivalence class, and a class whose texts lie inside its own sections is
-part of the template.  So is a text that many articles of the host repeat.
+part of the template.
 What the template leaves open are its slots; the main text is what fills those
 outside menus, notices and the like, and only those inside an article where a
 page marks one.
@@ -26,8 +26,6 @@ from tidegraph.session import materialize
 
 # A template is deduced from at least this many pages.
 MIN_PAGES = 3
-# A text in so large a share of a host's pages is no part of its articles.
-COMMON_SHARE = 0.2
 # Sections that hold an article, by tag or role.
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?=[./]|$)")
 # Sections that never belong to it, by tag, or by a whole word of a class, id or role.
@@ -83,12 +81,8 @@ def host_templates(pages: DataFrame, page_col: str, url_col: str, html_col: str)
                .where(F.col("support") >= MIN_PAGES))
     tags = F.collect_set(F.when(~F.col("is_text"), F.col("section")))
     texts = F.collect_list(F.when(F.col("is_text"), F.struct("token", "section")))
-    sizes = materialize(pages.groupBy(host_of(F.col(url_col)).alias("host")).agg(F.count("*").alias("pages")))
-    classes = (join_written(vectors, sizes, "host").groupBy("host", "pages", "vector", "total", "support")
-               .agg(tags.alias("tags"), texts.alias("texts")))
-    common = F.col("support") >= COMMON_SHARE * F.col("pages")
-    nested = F.filter("texts", lambda t: F.exists("tags", lambda tag: t["section"].startswith(tag))
-                      | (common & t["section"].rlike(ARTICLE.pattern)))
+    classes = (vectors.groupBy("host", "vector", "total", "support").agg(tags.alias("tags"), texts.alias("texts")))
+    nested = F.filter("texts", lambda t: F.exists("tags", lambda tag: t["section"].startswith(tag)))
     return (classes.select("host", nested["token"].alias("texts"))
             .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed")))
 
