@@ -19,7 +19,7 @@ def test_odd_texts_and_unseen_words(spark):
     train = spark.createDataFrame([("the thing that", "en"), ("der die das", "de"), (None, "fr"), ("no label", None)], "text string, lang string")
     model = language.fit(train)
     assert model.languages == ("de", "en")
-    rows = [(1, "The thing"), (2, None), (3, ""), (4, "123 !?"), (5, "thath"), (6, "\u4e16\u754c"), (1, "die"), (8, "the " * 50_000)]
+    rows = [(1, "The thing"), (2, None), (3, ""), (4, "123 \u00bd \u00b2 \u2460 !?"), (5, "thath"), (6, "\u4e16\u754c"), (1, "die"), (8, "the " * 50_000)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang_pred string")
     got = sorted(map(tuple, language.identify(docs, model).select("doc_id", "lang_pred").collect()))
     assert got[:6] == [(1, "de"), (1, "en"), (2, "und"), (3, "und"), (4, "und"), (5, "en")] and got[-1] == (8, "en")

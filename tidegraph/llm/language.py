@@ -24,7 +24,9 @@ LONGEST_GRAM = 5
 UNDETERMINED = "und"
 CACHED_WORDS = 300_000
 
+# Runs of letters; they can hold fractions and the like, which are no letters.
 LETTERS = re.compile(r"[^\W\d_]+")
+NO_LETTER = -1
 
 
 @dataclass(frozen=True)
@@ -104,8 +106,11 @@ class WordScores(dict):
         return self.model.unseen
 
     def __missing__(self, word: str) -> int:
+        if not any(map(str.isalpha, word)):
+            self[word] = NO_LETTER
+            return NO_LETTER
         row = len(self)
-        if row == len(self.matrix):
+        if row >= len(self.matrix):
             self.matrix = np.concatenate([self.matrix, np.zeros_like(self.matrix)])
         self.matrix[row] = self.backoff(word)
         self[word] = row
@@ -128,11 +133,13 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             languages, predicted, sure = shared.value.languages, [], []
             for text in batch.column(1).to_pylist():
                 words = LETTERS.findall(text.lower()) if text and languages else []
-                if not words:
+                rows = list(map(scores.__getitem__, words))
+                if NO_LETTER in rows:
+                    rows = [row for row in rows if row != NO_LETTER]
+                if not rows:
                     predicted.append(UNDETERMINED)
                     sure.append(0.0)
                     continue
-                rows = list(map(scores.__getitem__, words))
                 total = scores.matrix[rows].sum(axis=0)
                 best = int(total.argmax())
                 predicted.append(languages[best])
