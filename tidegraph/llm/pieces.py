@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Words that a worker remembers, and characters that it indexes at once.
-CACHED_WORDS = 1_000_000
-INDEX_CHARS = 1_000_000
+CACHED_WORDS = 300_000
+INDEX_CHARS = 100_000
 NEVER = np.iinfo(np.int64).max
 
 
