@@ -141,15 +141,14 @@ def ranked_feed(edges: DataFrame, posts: DataFrame, interactions: DataFrame, as_
 
 def score_trend(snapshots: DataFrame) -> DataFrame:
     """Per user and day: peak score, when it peaked, daily mean and the change
-    against the user's previous day with data."""
-    daily = (snapshots.where(F.col("pagerank_score").isNotNull())
+    against the user's previous day with data.  Rows without a score or a time are ignored."""
+    daily = (snapshots.dropna(subset=["pagerank_score", "recorded_at"])
              .withColumn("day", F.to_date("recorded_at"))
              .groupBy("user_id", "day")
              .agg(F.max("pagerank_score").alias("peak"),
                   F.min_by("recorded_at", F.struct(-F.col("pagerank_score"), F.col("recorded_at"))).alias("peak_ts"),
                   F.avg("pagerank_score").alias("avg")))
-    # a row without a time has no day, so it neither has nor is a previous day
-    prev = F.lag("avg").over(Window.partitionBy("user_id", F.col("day").isNull()).orderBy("day"))
+    prev = F.lag("avg").over(Window.partitionBy("user_id").orderBy("day"))
     return daily.select("user_id", "day", "peak", "peak_ts", "avg",
                         F.when(prev.isNull() | (prev == 0), F.lit(None).cast("double"))
                         .otherwise(F.lit(100.0) * (F.col("avg") - prev) / prev).alias("change_pct"))

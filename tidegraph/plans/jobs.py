@@ -349,7 +349,7 @@ def follow_through_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_parquet(follow_through(read_table(spark, data_dir, "engagements"), read_table(spark, data_dir, "edge_events")), path)
     table = spark.read.parquet(path)
     per_arm = table.groupBy("experiment_variant").agg(
-        F.count("*").alias("shown"), F.count_if(F.col("clicks") > 0).alias("clicked"), F.count("followed_at").alias("followed"))
+        F.count_if(F.col("impressions") > 0).alias("shown"), F.count_if(F.col("clicks") > 0).alias("clicked"), F.count("followed_at").alias("followed"))
     write_parquet(per_arm, os.path.join(out, "follow_through_per_arm"))
     return table
 
