@@ -208,11 +208,11 @@ WHERE rn <= 20"""
 
 SCORE_TREND_SQL = """WITH d AS (SELECT user_id, CAST(recorded_at AS DATE) AS day, max(pagerank_score) AS peak,
                   arg_min(recorded_at, (-pagerank_score, recorded_at)) AS peak_ts, avg(pagerank_score) AS avg
-           FROM score_snapshots WHERE pagerank_score IS NOT NULL GROUP BY 1, 2)
+           FROM score_snapshots WHERE pagerank_score IS NOT NULL AND recorded_at IS NOT NULL GROUP BY 1, 2)
 SELECT user_id, day, peak, peak_ts, avg,
        CASE WHEN lag(avg) OVER w IS NULL OR lag(avg) OVER w = 0 THEN NULL
             ELSE 100.0 * (avg - lag(avg) OVER w) / lag(avg) OVER w END AS change_pct
-FROM d WINDOW w AS (PARTITION BY user_id, day IS NULL ORDER BY day)"""
+FROM d WINDOW w AS (PARTITION BY user_id ORDER BY day)"""
 
 CTR = """count(*) FILTER (WHERE interaction_type = 'impression') AS impressions,
        count(*) FILTER (WHERE interaction_type = 'click') AS clicks"""
