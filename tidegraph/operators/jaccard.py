@@ -16,14 +16,22 @@ from tidegraph.operators.graph import neighbour_links, undirected_degrees
 from tidegraph.operators.recommend import top_per_user
 from tidegraph.session import materialize
 
+PART_PAIRS = 4_000_000
 
-def _common_light(nb: DataFrame, heavy: DataFrame) -> DataFrame:
+
+def _common_light(nb: DataFrame, deg: DataFrame, heavy_degree: int) -> DataFrame:
     """``(user_id, recommended_user_id, c_light)``: shared neighbours of
-    degree at most the heavy threshold, for every pair that has one."""
-    light = nb.join(heavy.select(F.col("user_id").alias("src")), "src", "left_anti")
-    left = light.select(F.col("src").alias("w"), F.col("dst").alias("user_id"))
-    right = light.select(F.col("src").alias("w"), F.col("dst").alias("recommended_user_id"))
-    return (left.join(right, "w").where(F.col("user_id") != F.col("recommended_user_id"))
+    degree at most the heavy threshold, for every pair that has one.
+
+    The pairs of one shared neighbour grow with the square of its degree, so
+    they are spread over parts of about ``PART_PAIRS``.
+    """
+    parts = F.ceil(F.col("degree") * F.col("degree") / F.lit(float(PART_PAIRS))).cast("int")
+    light = nb.join(deg.where(F.col("degree") <= heavy_degree).select(F.col("user_id").alias("src"), parts.alias("parts")), "src")
+    left = light.select(F.col("src").alias("w"), F.pmod(F.xxhash64("dst"), "parts").cast("int").alias("part"), F.col("dst").alias("user_id"))
+    right = light.select(F.col("src").alias("w"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                         F.col("dst").alias("recommended_user_id"))
+    return (left.join(right, ["w", "part"]).where(F.col("user_id") != F.col("recommended_user_id"))
             .groupBy("user_id", "recommended_user_id").agg(F.count("*").alias("c_light")))
 
 
@@ -39,6 +47,11 @@ def _best(df: DataFrame, k: int) -> DataFrame:
     return top_per_user(df, "jaccard", k).select("user_id", "recommended_user_id", "jaccard")
 
 
+def _distinct(df: DataFrame) -> DataFrame:
+    """One row for each pair, with its best score."""
+    return df.groupBy("user_id", "recommended_user_id").agg(F.max("jaccard").alias("jaccard"))
+
+
 def _kth(df: DataFrame, k: int) -> DataFrame:
     """``(user_id, tau)``: the k-th best score of users with at least k candidates."""
     w = Window.partitionBy("user_id").orderBy(F.col("jaccard").desc(), F.col("recommended_user_id").asc())
@@ -76,13 +89,19 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
     2. Candidates reachable only through heavy neighbours score the same if
        they have the same degree and the same heavy neighbours, so they are
        handled as classes.  Ties go to the smaller id, so of each class an
-       account needs only the first ``k + 1 + d_u + light candidates`` members:
-       all but ``k`` of them may be itself, its neighbours or light candidates.
+       account needs only the first ``2k + 1 + d_u`` members: all but ``k`` of
+       them may be itself, its neighbours or one of its ``k`` best light
+       candidates.  (If a member is a light candidate beyond those, ``k``
+       others score more than the whole class.)
        An account with fewer than ``k`` candidates first reads as many entries
        of each heavy neighbour's list, by degree, which either yields ``k``
        candidates or exhausts the lists.  Then it reads the classes whose
        score can still reach its k-th best one.
 
+    Only the ``k`` best light candidates of an account are written.  One that
+    is read again as a member of a class scores less there than it did with its
+    light neighbours, so the better score of a pair is the right one.
+
     The result equals the exhaustive computation; the work grows with the
     light pairs and the candidates that can actually enter a top-``k`` list.
     """
@@ -107,17 +126,17 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
                      F.col("hs").alias("hs_v"))
     adjacent = nb.select(F.col("src").alias("user_id"), F.col("dst").alias("recommended_user_id"))
 
-    light = materialize(_score(_common_light(nb, heavy).join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
-                               .join(iu, "user_id").join(iv, "recommended_user_id")))
+    light = materialize(_best(_score(_common_light(nb, deg, heavy_degree).join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
+                                     .join(iv, "recommended_user_id").join(iu, "user_id")), k))
     n_light = light.groupBy("user_id").agg(F.count("*").alias("n_light"))
     users = (info.where(F.size("hs") > 0).join(n_light, "user_id", "left")
              .select("user_id", F.col("d").alias("du"), F.col("hs").alias("hs_u"), F.coalesce("n_light", F.lit(0)).alias("n_light"))
-             .withColumn("span", F.lit(k + 1) + F.col("du") + F.col("n_light")))
+             .withColumn("span", F.lit(2 * k + 1) + F.col("du")))
+
     def heavy_only(reached: DataFrame) -> DataFrame:
         cand = (reached.select("user_id", F.col("v").alias("recommended_user_id"))
                 .where(F.col("user_id") != F.col("recommended_user_id")).distinct()
-                .join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
-                .join(light.select("user_id", "recommended_user_id"), ["user_id", "recommended_user_id"], "left_anti"))
+                .join(adjacent, ["user_id", "recommended_user_id"], "left_anti"))
         return _score(cand.join(iu, "user_id").join(iv, "recommended_user_id").withColumn("c_light", F.lit(0)))
 
     # pass 1: accounts without k light candidates read a fixed prefix of each heavy list
@@ -126,7 +145,7 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
     first = heavy_only(short.select("user_id", "span", F.explode("hs_u").alias("w")).join(sizes, "w")
                        .select("user_id", "w", F.explode(F.sequence(F.lit(1), F.least("span", "size"))).alias("pos"))
                        .join(lists, ["w", "pos"]))
-    found = materialize(light.unionByName(first))
+    found = materialize(_distinct(light.unionByName(first)))
     # pass 2: read the first members of each class whose score reaches the k-th best
     members = materialize(numbered_within(iv.where(F.size("hs_v") > 0).withColumnRenamed("recommended_user_id", "v"),
                                           ["dv", "hs_v"], ["v"]))
@@ -144,7 +163,7 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
     second = heavy_only(readers.join(scored, ["du", "hs_u"]).where(F.col("class_score") >= F.col("tau") * (1 - 1e-9))
                         .select("user_id", "dv", "hs_v", F.explode(F.sequence(F.lit(1), F.least("span", "size"))).alias("pos"))
                         .join(members, ["dv", "hs_v", "pos"]))
-    return _best(found.unionByName(second).distinct(), k)
+    return _best(_distinct(found.unionByName(second)), k)
 
 
 def dense_index(ids: DataFrame, col: str) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegraph.functions.columns import arm_of, salted_self_join
+from tidegraph.functions.columns import CONTROL, TREATMENT, arm_of, salted_self_join
 from tidegraph.functions.weights import resolve_weights, weight_column
+from tidegraph.session import materialize
 
 RECOMMENDATION_COLUMNS = ["user_id", "recommended_user_id", "mutual_friends", "pagerank",
                           "experiment_variant", "recommendation_score"]
@@ -65,6 +66,16 @@ def mutual_friends(edges: DataFrame, cap: int | None = None) -> DataFrame:
                     F.col("mutual_friends").cast("long").alias("mutual_friends")))
 
 
+def candidate_features(ranks: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Rank and features of every ranked account, with zeros for missing features."""
+    return (ranks.join(metrics.select("user_id", "total_connections", "post_count",
+                                      "recency_score"), "user_id", "left")
+            .select(F.col("user_id").alias("recommended_user_id"), "pagerank",
+                    F.coalesce("total_connections", F.lit(0)).alias("tc"),
+                    F.coalesce("post_count", F.lit(0)).alias("pc"),
+                    F.coalesce("recency_score", F.lit(0.0)).alias("rs")))
+
+
 def score_candidates(candidates: DataFrame, ranks: DataFrame, metrics: DataFrame,
                      weights: dict) -> DataFrame:
     """Attach the candidate's rank and features and the viewer's arm, and score.
@@ -75,13 +86,7 @@ def score_candidates(candidates: DataFrame, ranks: DataFrame, metrics: DataFrame
     zeros.  Ranks and features are joined to each other first (both keyed by
     user) and then once to the much larger candidate set.
     """
-    features = (ranks.join(metrics.select("user_id", "total_connections", "post_count",
-                                          "recency_score"), "user_id", "left")
-                .select(F.col("user_id").alias("recommended_user_id"), "pagerank",
-                        F.coalesce("total_connections", F.lit(0)).alias("tc"),
-                        F.coalesce("post_count", F.lit(0)).alias("pc"),
-                        F.coalesce("recency_score", F.lit(0.0)).alias("rs")))
-    scored = (candidates.join(features, "recommended_user_id")
+    scored = (candidates.join(candidate_features(ranks, metrics), "recommended_user_id")
               .withColumn("experiment_variant", arm_of("user_id")))
     score = (weight_column(weights, "w_mutual") * F.col("mutual_friends")
              + weight_column(weights, "w_influence") * F.lit(100.0) * F.col("pagerank")
@@ -99,10 +104,57 @@ def recommend(edges: DataFrame, ranks: DataFrame, metrics: DataFrame,
     it the defaults apply.  ``limit`` keeps each viewer's best rows.
     """
     weights = weights or resolve_weights()
-    recs = score_candidates(mutual_friends(edges), ranks, metrics, weights)
+    if limit and min(weights[arm]["w_mutual"] for arm in (CONTROL, TREATMENT)) >= 0:
+        candidates = promising_candidates(edges, ranks, metrics, weights, limit)
+    else:
+        candidates = mutual_friends(edges)
+    recs = score_candidates(candidates, ranks, metrics, weights)
     return top_per_user(recs, "recommendation_score", limit) if limit else recs
 
 
+def promising_candidates(edges: DataFrame, ranks: DataFrame, metrics: DataFrame, weights: dict, limit: int) -> DataFrame:
+    """Those rows of ``mutual_friends`` that can be among a viewer's ``limit`` best.
+
+    All of a candidate's score but the mutual friends is its own, whoever the
+    viewer is.  Each viewer first meets the accounts of highest own score that
+    its followees follow; the ``limit``-th best of these is a score to reach.
+    Of all two-hop paths, only those to candidates that could reach it with as
+    many mutual friends as both accounts' links allow are then grouped and
+    scored.  Needs ``w_mutual`` of 0 or more.
+    """
+    links = materialize(edge_multiplicity(edges))
+    own = lambda w: (F.lit(w["w_influence"] * 100.0) * F.col("pagerank") + F.lit(w["w_activity"]) * (F.col("tc") + F.col("pc"))
+                     + F.lit(w["w_recency"]) * F.col("rs"))
+    received = links.groupBy(F.col("dst").alias("c")).agg(F.sum("m").alias("received"), F.max("m").alias("most_received"))
+    accounts = materialize(candidate_features(ranks, metrics)
+                           .select(F.col("recommended_user_id").alias("c"), *[own(weights[arm]).alias(arm) for arm in (CONTROL, TREATMENT)])
+                           .join(received, "c"))
+    second = links.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("m").alias("m2")).join(accounts, "c")
+    viewers = links.groupBy(F.col("src").alias("a")).agg(F.sum("m").alias("sent"), F.max("m").alias("most_sent"), F.count("*").alias("followees"))
+    first = links.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("m").alias("m1"))
+    known = links.select(F.col("src").alias("a"), F.col("dst").alias("c"))
+    arm, w_mutual = arm_of("a"), weight_column(weights, "w_mutual", "arm")
+
+    arms = F.explode(F.array(*[F.struct(F.lit(arm).alias("arm"), F.col(arm).alias("own")) for arm in (CONTROL, TREATMENT)]))
+    place = F.row_number().over(Window.partitionBy("arm", "b").orderBy(F.col("own").desc(), "c"))
+    heads = second.select("b", "c", "m2", arms.alias("by")).select("b", "c", "m2", "by.*").withColumn("place", place).where(F.col("place") <= 2 * limit)
+    met = (first.join(viewers.select("a", "followees"), "a").withColumn("arm", arm).join(heads, ["arm", "b"])
+           .where((F.col("a") != F.col("c")) & (F.col("place") <= F.ceil(F.lit(2 * limit) / F.col("followees")) + 1))
+           .groupBy("a", "c", "arm").agg((w_mutual * F.sum(F.col("m1") * F.col("m2")) + F.max("own")).alias("score"))
+           .join(known, ["a", "c"], "left_anti"))
+    nth = F.row_number().over(Window.partitionBy("a").orderBy(F.col("score").desc()))
+    goals = met.withColumn("nth", nth).where(F.col("nth") == limit).select("a", (F.col("score") - F.abs("score") * 1e-9).alias("goal"))
+
+    facts = viewers.join(goals, "a", "left").withColumn("arm", arm).drop("followees")
+    most = F.least(F.col("sent") * F.col("most_received"), F.col("received") * F.col("most_sent"))
+    reachable = F.when(F.col("arm") == CONTROL, F.col(CONTROL)).otherwise(F.col(TREATMENT)) + w_mutual * most
+    paths = salted_self_join(first.join(materialize(facts), "a"), second, "b")
+    return (paths.where((F.col("a") != F.col("c")) & (F.col("goal").isNull() | (reachable >= F.col("goal"))))
+            .groupBy("a", "c").agg(F.sum(F.col("m1") * F.col("m2")).alias("mutual_friends"))
+            .join(known, ["a", "c"], "left_anti")
+            .select(F.col("a").alias("user_id"), F.col("c").alias("recommended_user_id"), F.col("mutual_friends").cast("long").alias("mutual_friends")))
+
+
 def top_per_user(df: DataFrame, score_col: str, k: int, user_col: str = "user_id",
                  item_col: str = "recommended_user_id") -> DataFrame:
     """Each user's first ``k`` rows by ``score_col`` descending, ties by item id.

@@ -21,7 +21,7 @@ from tidegraph.operators.evaluate import (per_arm_metrics, split_edges, top_k_pr
                                           user_precision_recall)
 from tidegraph.operators.features import post_activity as _post_activity
 from tidegraph.operators.features import recency_scores
-from tidegraph.operators.recommend import mutual_friends, top_per_user
+from tidegraph.operators.recommend import mutual_friends
 from tidegraph.plans.jobs import AS_OF, PAGERANK_ROUNDS, SPLIT_SEED, compute_recommendations
 from tidegraph.session import materialize
 from tidegraph.sources.tables import read_table
@@ -100,7 +100,7 @@ def capped_mutual_friends(spark: SparkSession, data_dir: str, cap: int = 1000) -
 
 def recommendations_top10(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Each viewer's ten best friend-of-friend recommendations."""
-    return top_per_user(compute_recommendations(spark, data_dir), "recommendation_score", limit)
+    return compute_recommendations(spark, data_dir, limit=limit)
 
 
 # --- served tables ---------------------------------------------------------------------

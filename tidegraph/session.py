@@ -86,6 +86,8 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 # Folders that materialize() wrote in this process, by the table read back from each.
 _written: dict[int, tuple[DataFrame, str]] = {}
+# Catalog names of those folders that hold buckets.
+_bucketed: dict[str, str] = {}
 # Frees shuffle files once the query that made them has ended.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -113,10 +115,29 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return table
 
 
+def materialize_buckets(df: DataFrame, columns: list[str], buckets: int) -> DataFrame:
+    """Like ``materialize``, with the rows hashed by ``columns`` into ``buckets``, one file each.
+
+    A join on these columns reads the buckets as they lie instead of shuffling
+    them.  Spark keeps buckets for catalog tables only, so the folder is also
+    a table of the session's catalog until ``discard``.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "buckets")
+    name = f"buckets_{uuid.uuid4().hex}"
+    df.repartition(buckets, *columns).write.bucketBy(buckets, *columns).option("path", path).format("parquet").saveAsTable(name)
+    table = spark.table(name)
+    _written[id(table)] = (table, path)
+    _bucketed[path] = name
+    return table
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove the folders behind tables that ``materialize`` returned in this process."""
     for table in tables:
         _, path = _written.pop(id(table), (None, None))
+        if path in _bucketed:
+            table.sparkSession.sql(f"DROP TABLE IF EXISTS {_bucketed.pop(path)}")
         if path:
             hadoop = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             hadoop.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
