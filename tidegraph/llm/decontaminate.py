@@ -18,6 +18,8 @@ from tidegraph.session import discard, materialize
 
 WINDOW = 5
 SIMILARITY = 0.8
+# Fewer words than this are found in any text and identify no item.
+LEAST_WORDS = 3
 # Placeholders start with a character that no word keeps.
 NUMBER, UNIT, NAME = "\u0001number", "\u0001unit", "\u0001name"
 # Units that are replaced after a number.
@@ -64,11 +66,11 @@ def slots(words: str = "words", said: str = "said", begins: str = "begins") -> C
                                                       at.alias("at")))
 
 
-def windows(texts: DataFrame, words: Column) -> DataFrame:
-    """``texts`` with one row for each run of WINDOW words: its place and hash."""
+def windows(texts: DataFrame, words: Column, length: int = WINDOW) -> DataFrame:
+    """``texts`` with one row for each run of ``length`` words: its place and hash."""
     hashed = texts.select("*", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    count = F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))
-    shifted = [F.slice("hashes", F.lit(k + 1), count).alias(f"word{k}") for k in range(WINDOW)]
+    count = F.greatest(F.size("hashes") - (length - 1), F.lit(0))
+    shifted = [F.slice("hashes", F.lit(k + 1), count).alias(f"word{k}") for k in range(length)]
     runs = F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run))
     return hashed.select(*texts.columns, F.posexplode(runs).alias("place", "window"))
 
@@ -85,26 +87,33 @@ def agrees(here: Column, asked: Column) -> Column:
 
 
 def aligned(part: str, asked: str, slack: str) -> Column:
-    """The longest common subsequence of an item and a part of a document, as a struct of its length and pairs of places.
+    """The longest common subsequence of an item and a part of a document, as pairs of places.
 
-    Cell ``d`` of a row is the best alignment up to the item's current word and
-    the word ``d`` places further in the part, which begins ``slack`` words
-    before the item's expected place and ends as many behind it.
+    The part begins ``slack`` words before the item's expected place and ends
+    as many behind it.  ``ends`` holds, for each length, where the shortest
+    beginning of the part ends that shares so many words with the item up to
+    its current word.  The pairs are read back from where these ends moved.
     """
-    cells = F.sequence(F.lit(0), 2 * F.col(slack))
-    nothing = F.struct(F.lit(0).alias("n"), F.array().cast("array<struct<i:int,j:int>>").alias("pairs"))
+    agreeing = F.transform(asked, lambda a, i: F.filter(F.sequence(i, i + 2 * F.col(slack)), lambda j: agrees(F.get(part, j), a)))
+    none, beyond = F.array().cast("array<int>"), F.lit(2 ** 31 - 1)
+    steps = F.array().cast("array<struct<i:int,ends:array<int>,before:array<int>>>")
 
-    def next_row(row: Column, i: Column) -> Column:
-        def cell(done: Column, d: Column) -> Column:
-            before = F.get(row, d)
-            extended = F.struct((before["n"] + 1).alias("n"), F.concat(before["pairs"], F.array(F.struct(i.alias("i"), (i + d).alias("j")))).alias("pairs"))
-            skipped = F.greatest(F.get(row, d + 1), F.get(done, d - 1), before)
-            return F.concat(done, F.array(F.when(agrees(F.get(part, i + d), F.get(asked, i)), extended).otherwise(skipped)))
+    def next_word(steps: Column, places: Column) -> Column:
+        before = F.coalesce(F.get(steps, F.size(steps) - 1)["ends"], none)
+        nearer = lambda end, k: F.array_min(F.filter(places, lambda j: (j > F.coalesce(F.get(before, k - 1), F.lit(-1))) & (j < end)))
+        moved = F.filter(F.transform(F.concat(before, F.array(beyond)), lambda end, k: F.coalesce(nearer(end, k), end)), lambda end: end < beyond)
+        ends = F.when(F.size(places) == 0, before).otherwise(moved)
+        return F.concat(steps, F.array(F.struct(F.size(steps).alias("i"), ends.alias("ends"), before.alias("before"))))
 
-        return F.aggregate(cells, F.slice(row, 1, 0), cell)
+    def back(found: Column, step: Column) -> Column:
+        left = F.coalesce(found["left"], F.size(step["ends"]))
+        end = F.get(step["ends"], left - 1)
+        pair = F.array(F.struct(step["i"].alias("i"), end.alias("j")))
+        return F.when(end.eqNullSafe(F.get(step["before"], left - 1)), F.struct(left.alias("left"), found["pairs"].alias("pairs"))).otherwise(
+            F.struct((left - 1).alias("left"), F.concat(found["pairs"], pair).alias("pairs")))
 
-    rows = F.aggregate(F.sequence(F.lit(0), F.size(asked) - 1), F.transform(cells, lambda d: nothing), next_row)
-    return F.element_at(rows, -1)
+    start = F.struct(F.lit(None).cast("int").alias("left"), F.array().cast("array<struct<i:int,j:int>>").alias("pairs"))
+    return F.reverse(F.aggregate(F.reverse(F.aggregate(agreeing, steps, next_word)), start, back)["pairs"])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -115,8 +124,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     (the first of equals).  Words may be exchanged, added or missing as long as
     the similarity, agreeing words by the longer of both passages, is reached.
     ``changed_slots`` counts slots with other values than the item's.  Items
-    under five words identify nothing and match nothing; those that only reach
-    five by names or numbers in a row must occur word by word.  Null and empty
+    whose template has under five words must occur word by word, and those
+    under three words identify nothing and match nothing.  Null and empty
     texts hold nothing.  Rows that share an id count as one.
     """
     texts = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body")).distinct()
@@ -143,7 +152,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     shared = F.filter("asked", lambda a: F.array_contains("part.word", a["word"]) | F.array_contains("part.value", a["value"]))
     close = laid.where((F.size("asked") > 0) & (F.size(shared) >= F.lit(similarity) * F.size("asked") - F.lit(1e-9)))
     # Written, so that each alignment is made once.
-    best = materialize(close.select("doc", "item", "asked", "part", aligned("part", "asked", "slack").alias("best"))).where("best.n > 0").select("*", "best.*")
+    best = materialize(close.select("doc", "item", "asked", "part", aligned("part", "asked", "slack").alias("pairs"))).where("size(pairs) > 0")
     ends = best.select("*", F.get("pairs", F.lit(0)).alias("first"), F.element_at("pairs", -1).alias("last"))
     length = F.greatest(F.size("asked"), F.col("last.j") - F.col("first.j") + 1)
     pairs = F.transform("pairs", lambda p: F.struct(F.get("asked", p["i"]).alias("asked"), F.get("part", p["j"])["value"].alias("value")))
@@ -151,23 +160,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                                           lambda p: F.struct(p["asked"]["value"].alias("given"), p["value"].alias("value"))))
     # Where the item's first words differ, it begins as many words before the first that agrees.
     begin = F.coalesce(F.get("part", F.col("first.j") - F.col("first.i"))["at"], F.get("part", F.col("first.j"))["at"] - F.col("first.i"), F.lit(0))
-    judged = ends.select("doc", "item", F.greatest(begin, F.lit(0)).cast("long").alias("position"), (F.col("n") / length).alias("similarity"), filled.alias("slots"))
+    judged = ends.select("doc", "item", F.greatest(begin, F.lit(0)).cast("long").alias("position"), (F.size("pairs") / length).alias("similarity"), filled.alias("slots"))
     judged = judged.where((F.col("similarity") >= similarity) & (F.size(F.array_distinct("slots.given")) == F.size("slots")))
     changed = F.size(F.filter("slots", lambda s: s["given"] != s["value"])).cast("long")
     leaks = judged.select("doc", "item", "position", "similarity", changed.alias("changed_slots"))
-    short = materialize(known.where((F.size("asked") < WINDOW) & (F.size("said") >= WINDOW)).select("item", "said"))
-    if short.count():
-        leaks = leaks.union(word_by_word(source, short))
+    short = materialize(known.where((F.size("asked") < WINDOW) & (F.size("said") >= LEAST_WORDS)).select("item", "said"))
+    for length in range(LEAST_WORDS, WINDOW + 1):
+        asked = materialize(short.where(F.least(F.size("said"), F.lit(WINDOW)) == length))
+        if asked.count():
+            leaks = leaks.union(word_by_word(source, asked, length))
     row = F.max_by(F.struct("position", "similarity", "changed_slots"), F.struct("similarity", -F.col("position")))
     discard(places, item_windows)
     return leaks.groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col)).agg(row.alias("best")).select(id_col, item_col, "best.*")
 
 
-def word_by_word(source: DataFrame, items: DataFrame) -> DataFrame:
-    """Leaks of items that occur with all their values unchanged."""
-    first = windows(items.select("item", "said"), F.col("said")).where("place = 0").select("item", "window", F.col("said").alias("given"))
+def word_by_word(source: DataFrame, items: DataFrame, length: int) -> DataFrame:
+    """Leaks of items of at least ``length`` words that occur with all their values unchanged."""
+    first = windows(items, F.col("said"), length).where("place = 0").select("item", "window", F.col("said").alias("given"))
     said = source.select("doc", values(F.col("body")).alias("said"))
-    there = join_written(windows(said, F.col("said")), materialize(first), "window")
+    there = join_written(windows(said, F.col("said"), length), materialize(first), "window")
     return (there.where(F.slice("said", F.col("place") + 1, F.size("given")) == F.col("given"))
             .select("doc", "item", F.col("place").cast("long").alias("position"), F.lit(1.0).alias("similarity"), F.lit(0).cast("long").alias("changed_slots")))
 
