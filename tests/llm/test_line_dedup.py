@@ -27,11 +27,11 @@ def test_matches_brute_force(spark):
             rng.shuffle(words) if rng.random() < 0.1 else None
             lines.append(" ".join(words))
         rows.append((doc, "\n".join(lines)))
-    docs = spark.createDataFrame([(*r, "x", 7) for r in rows], "doc_id long, text string, words string, at int").repartition(4)
+    docs = spark.createDataFrame([(*r, "x", 7) for r in rows], "doc_id long, text string, removed string, removed_lines int").repartition(4)
     got = drop_repeated_lines(docs).collect()
     want = slow(rows)
     assert {r["doc_id"]: r["text"] for r in got} == want and len(got) == len(rows)
-    assert sum(r["removed_lines"] for r in got) > 100 and {r["words"] for r in got} == {"x"}
+    assert sum(r["removed_lines"] for r in got) > 100 and {r["removed"] for r in got} == {"x"}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 

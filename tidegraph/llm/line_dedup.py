@@ -182,14 +182,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A line goes if a line of a smaller (document, line number) has a word set
     of at least this Jaccard similarity; lines without words stay.  Documents stay, with an empty text if each of their
-    lines is a copy.  Null texts stay null.  Ids must be unique; rows that
+    lines is a copy.  Null texts stay null.  A column ``removed_lines`` of the
+    table is replaced.  Ids must be unique; rows that
     share one are taken for the same document.
     """
+    # Longer than any column of the table, so that the names can't clash.
+    free = "_" * (1 + max(map(len, docs.columns)))
+    doc, removed = free + "doc", free + "removed"
     gone = materialize(repeated_lines(docs, id_col, text_col, similarity)
-                       .groupBy(F.col("doc").alias("removed_from")).agg(F.collect_set("line_no").alias("removed")))
-    joined = join_written(docs.withColumn("removed_from", F.col(id_col)), gone, "removed_from", "left")
+                       .groupBy(F.col("doc").alias(doc)).agg(F.collect_set("line_no").alias(removed)))
+    joined = join_written(docs.withColumn(doc, F.col(id_col)), gone, doc, "left")
     parts = F.split(text_col, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n"))
-    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("removed_lines"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(removed))
+    text = F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n"))
+    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed_lines"],
+                         F.coalesce(F.size(removed), F.lit(0)).cast("long").alias("removed_lines"))
