@@ -1,13 +1,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import odd_documents
 from tidegraph.llm import katz
 
-END = "\n"
+START, END = "", "\n"
 
 
 def tokens(text):
@@ -17,18 +19,23 @@ def tokens(text):
 class SlowModel:
     """The same model from plain dictionaries."""
 
-    def __init__(self, texts):
-        self.words, self.pairs = Counter(), Counter()
+    def __init__(self, texts, order):
+        self.order, self.grams, self.histories = order, Counter(), Counter()
         for text in texts:
-            t = tokens(text)
-            self.words.update(t)
-            self.pairs.update(zip([END, *t], t))
-        self.amounts = [self.discounts(c) for c in (self.words, self.pairs)]
-        self.total = sum(self.words.values())
-        self.left = sum(self.amounts[0](c) for c in self.words.values()) / self.total if self.total else 1.0
-        self.after = defaultdict(set)
-        for a, b in self.pairs:
-            self.after[a].add(b)
+            self.grams.update(gram for place in self.places(text) for gram in place)
+        by_length = [{g: c for g, c in self.grams.items() if len(g) == n} for n in range(1, order + 1)]
+        self.discount = [self.discounts(c) for c in by_length]
+        self.total, self.vocabulary = sum(by_length[0].values()), [w for w, in by_length[0]]
+        self.left = sum(self.discount[0](c) for c in by_length[0].values()) / self.total if self.total else 1.0
+        self.after = defaultdict(list)
+        for gram, count in self.grams.items():
+            self.histories[gram[:-1]] += count
+            self.after[gram[:-1]].append(gram[-1])
+
+    def places(self, text):
+        """For each token the n-grams that end there, shortest first."""
+        t = [START] * (self.order - 1) + tokens(text)
+        return [[tuple(t[i - n:i + 1]) for n in range(self.order)] for i in range(self.order - 1, len(t))]
 
     @staticmethod
     def discounts(counts):
@@ -39,38 +46,39 @@ class SlowModel:
             amounts[r] = a if 0 < a < r else 0.5
         return lambda c: amounts[min(c, katz.RELIABLE)]
 
-    def word(self, w):
-        c = self.words[w]
-        return (c - self.amounts[0](c)) / self.total if c else self.left
+    def chance(self, gram):
+        count, history = self.grams[gram], gram[:-1]
+        if count:
+            return (count - self.discount[len(history)](count)) / self.histories[history]
+        if not history:
+            return self.left
+        return self.chance(gram[1:]) * (self.weight(history) if history in self.after else 1)
 
-    def chance(self, w, before):
-        c, h = self.pairs[before, w], self.words[before]
-        if c:
-            return (c - self.amounts[1](c)) / h
-        return self.word(w) * self.weight(before) if h else self.word(w)
+    @cache
+    def weight(self, history):
+        seen = [(*history, w) for w in self.after[history]]
+        return (1 - sum(map(self.chance, seen))) / (1 - sum(self.chance(g[1:]) for g in seen))
 
-    def weight(self, h):
-        seen = self.after[h]
-        return (1 - sum((self.pairs[h, w] - self.amounts[1](self.pairs[h, w])) / self.words[h] for w in seen)) / \
-            (1 - sum(map(self.word, seen)))
 
-
-def test_scores_match_a_dictionary_model_that_sums_to_one(spark, monkeypatch):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_match_a_dictionary_model_that_sums_to_one(spark, monkeypatch, order):
     monkeypatch.setattr(katz, "BUCKET_KEYS", 5_000)
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", 2_000)
     rows = [r for r in odd_documents()]
     learn = lambda doc: doc % 4 != 0
-    model = SlowModel([t for d, t in rows if learn(d)])
-    vocabulary = [*model.words, "never seen"]
-    for before in random.Random(1).sample(vocabulary[:-1], 20):
-        assert math.isclose(sum(model.chance(w, before) for w in vocabulary), 1.0, rel_tol=1e-9)
+    model = SlowModel([t for d, t in rows if learn(d)], order)
+    for history in random.Random(1).sample(sorted(model.after), min(20, len(model.after))):
+        assert math.isclose(sum(model.chance((*history, w)) for w in [*model.vocabulary, "never seen"]), 1.0, rel_tol=1e-9)
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, train int").repartition(3)
-    got = {r["doc_id"]: r for r in katz.katz_scores(docs, F.col("doc_id") % 4 != 0).collect()}
+    got = {r["doc_id"]: r for r in katz.katz_scores(docs, F.col("doc_id") % 4 != 0, order=order).collect()}
     assert len(got) == len(rows)
     for doc, text in rows:
-        t, r = tokens(text), got[doc]
-        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(t), sum(model.words[w] > 0 for w in t), model.total)
-        assert math.isclose(r["base_score"], sum(math.log10((model.words[w] + 1) / (model.total + len(model.words) + 1)) for w in t), rel_tol=1e-9)
-        assert math.isclose(r["score"], sum(math.log10(model.chance(w, h)) for h, w in zip([END, *t], t)), rel_tol=1e-9), doc
+        places, r = model.places(text), got[doc]
+        counts = [model.grams[place[0]] for place in places]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(places), sum(c > 0 for c in counts), model.total)
+        base = sum(math.log10((c + 1) / (model.total + len(model.vocabulary) + 1)) for c in counts)
+        assert math.isclose(r["base_score"], base, rel_tol=1e-9)
+        assert math.isclose(r["score"], sum(math.log10(model.chance(place[-1])) for place in places), rel_tol=1e-9), doc
 
 
 def test_nothing_to_learn_from(spark):

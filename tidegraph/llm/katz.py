@@ -1,15 +1,16 @@
-"""Katz backoff language model over word pairs, built and applied at corpus scale.
+"""Katz backoff language model over word n-grams, built and applied at corpus scale.
 
-The probability of a word after another is its Good-Turing discounted relative
-frequency if the pair was seen in training, else the word's own probability
-times a backoff weight that makes the probabilities after each word sum to
-one.  A word's own probability backs off in turn to one unknown word.
+The probability of a word after a history of up to ``order - 1`` words is its
+Good-Turing discounted relative frequency if the n-gram was seen in training,
+else its probability after the history without its first word, times a backoff
+weight that makes the probabilities after each history sum to one.  A single
+word's probability backs off in turn to one unknown word.
 
 Texts are held as *blocks* of local word numbers.  A block asks for the corpus
-count of each of its distinct words and pairs once, however often they occur,
+count of each of its distinct n-grams once, however often they occur,
 and the answers come back in the order of the questions, so frequent words and
 repeated passages cost no more than rare ones.  Counts and backoff sums are
-tables partitioned by kind.
+tables partitioned by the length of the n-grams.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidegraph.llm.text import as_bytes
 from tidegraph.session import discard, materialize
@@ -32,15 +35,18 @@ BLOCK_TOKENS = 1_250_000
 BUCKET_KEYS = 2_000_000
 # Counts up to this one are discounted by Good-Turing, larger ones by as much as this one.
 RELIABLE = 5
+ORDER = 3
 END = b"\n"  # no word, as it is white space
-WORD, PAIR = 0, 1
+START = np.uint64(0x5851F42D4C957F2D)  # stands for each word before a text
 
 BLOCK_DDL = "block long, ids array<long>, train array<boolean>, tokens binary, words binary"
-QUESTION_DDL = "kind int, bucket int, block long, keys binary, counts binary"
-ANSWER_DDL = "kind int, bucket int, block long, totals binary, owned binary, spectrum array<long>"
-PARTIAL_DDL = ("kind int, bucket int, block long, keys binary, discounted binary, lower binary, "
-               "docs struct<ids: array<long>, train: array<boolean>, n_tokens: array<long>, n_known: array<long>, "
-               "base: array<double>, score: array<double>>, open_docs binary, open_histories binary, open_counts binary")
+QUESTION_DDL = "length int, bucket int, block long, keys binary, counts binary"
+ANSWER_DDL = "length int, bucket int, block long, totals binary, owned binary, spectrum array<long>"
+DOCS_DDL = ("struct<ids: array<long>, train: array<boolean>, n_tokens: array<long>, n_known: array<long>, "
+            "base: array<double>, score: array<double>>")
+# Per length: the histories that backed off, their counts, and the text and history of each such place.
+OPEN_DDL = "array<struct<needed: binary, counts: binary, docs: binary, histories: binary>>"
+PARTIAL_DDL = (f"length int, bucket int, block long, keys binary, discounted binary, lower binary, docs {DOCS_DDL}, open {OPEN_DDL}")
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -114,36 +120,56 @@ def text_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+@dataclass
+class Grams:
+    """A block's distinct n-grams of one length, in the order of their hashes.
+
+    ``at`` is a place of each, ``of`` the n-gram that ends at each place, and
+    ``history`` the one that ends before it, counted with a history of ``START``
+    alone at number ``start``.
+    """
+
+    keys: np.ndarray
+    of: np.ndarray
+    at: np.ndarray | None = None
+    history_keys: np.ndarray | None = None
+    history: np.ndarray | None = None
+    start: int = 0
+
+
 @dataclass
 class Block:
-    """A block with its distinct words and pairs in the order of their hashes."""
+    """Texts side by side, with their n-grams from single words up."""
 
     doc: np.ndarray
-    tokens: np.ndarray
     learn: np.ndarray
-    word_keys: np.ndarray
-    pair_keys: np.ndarray
-    pair_at: np.ndarray
-    pair_of: np.ndarray
+    end: int
+    grams: list[Grams]
 
     @classmethod
-    def read(cls, train: list[bool], tokens: bytes, words: bytes) -> Block:
+    def read(cls, train: list[bool], tokens: bytes, words: bytes, order: int) -> Block:
         local, hashes = unpack(tokens, np.uint32), unpack(words, np.uint64)
-        order = np.argsort(hashes)
-        place = np.empty(len(order), np.uint32)
-        place[order] = np.arange(len(order), dtype=np.uint32)
+        by_hash = np.argsort(hashes)
+        place = np.empty(len(by_hash), np.uint32)
+        place[by_hash] = np.arange(len(by_hash), dtype=np.uint32)
         ends = np.flatnonzero(local == 0)
         sizes = np.diff(ends, prepend=-1)
-        doc = np.repeat(np.arange(len(ends), dtype=np.uint32), sizes)
-        numbers = place[local]
-        keys = pair_keys(hashes[np.concatenate([[0], local[:-1]])], hashes[local])
-        unique, at, of = np.unique(keys, return_index=True, return_inverse=True)
-        return cls(doc, numbers, np.repeat(np.array(train, bool), sizes), hashes[order], unique, at, of)
-
-    def histories(self) -> np.ndarray:
-        """For each position the word before; before a text stands the end of another."""
-        end = self.tokens[-1]  # a block closes with an end token
-        return np.concatenate([[end], self.tokens[:-1]])
+        first = np.concatenate([[0], ends[:-1] + 1])
+        word, start = hashes[local], START
+        grams, keys = [Grams(hashes[by_hash], place[local])], word
+        for _ in range(order - 1):
+            below = grams[-1]
+            at_start = int(np.searchsorted(below.keys, start))
+            history = np.roll(below.of, 1)
+            history += history >= at_start
+            history[first] = at_start
+            before = np.roll(keys, 1)
+            before[first] = start
+            keys = pair_keys(before, word)
+            unique, at, of = np.unique(keys, return_index=True, return_inverse=True)
+            grams.append(Grams(unique, of.astype(np.uint32), at, np.insert(below.keys, at_start, start), history, at_start))
+            start = pair_keys(np.array([start]), np.array([START]))[0]
+        return cls(np.repeat(np.arange(len(ends), dtype=np.uint32), sizes), np.repeat(np.array(train, bool), sizes), int(place[0]), grams)
 
 
 def split_by_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -152,20 +178,19 @@ def split_by_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
-def count_questions(buckets: int):
-    """Function from blocks to their distinct words and pairs, with counts in training texts."""
+def count_questions(order: int, buckets: int):
+    """Function from blocks to their distinct n-grams, with counts in training texts."""
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(rows):
-            block = Block.read(row["train"], row["tokens"], row["words"])
-            words = np.bincount(block.tokens, block.learn, len(block.word_keys)).astype(np.uint32)
-            pairs = np.bincount(block.pair_of, block.learn, len(block.pair_keys)).astype(np.uint32)
-            for kind, keys, counts in ((WORD, block.word_keys, words), (PAIR, block.pair_keys, pairs)):
-                cuts = split_by_bucket(keys, buckets)
-                out = [(kind, i, row["block"], pack_sorted(keys[a:b]), pack(counts[a:b]))
+            block = Block.read(row["train"], row["tokens"], row["words"], order)
+            for length, grams in enumerate(block.grams, 1):
+                counts = np.bincount(grams.of, block.learn, len(grams.keys)).astype(np.uint32)
+                cuts = split_by_bucket(grams.keys, buckets)
+                out = [(length, i, row["block"], pack_sorted(grams.keys[a:b]), pack(counts[a:b]))
                        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                    ["kind", "bucket", "block", "keys", "counts"])
+                    ["length", "bucket", "block", "keys", "counts"])
     return ask
 
 
@@ -189,11 +214,11 @@ def count_answers(group: pa.Table) -> pa.Table:
     spectrum = [int(totals.sum()), int((totals > 0).sum()), *(int((totals == r).sum()) for r in range(1, RELIABLE + 2))]
     rows = [(blocks[i], pack(totals[of[a:b]]), pack(np.packbits(owned[a:b])), spectrum if i == 0 else None)
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
-    kind, bucket = group.column("kind")[0].as_py(), group.column("bucket")[0].as_py()
-    columns = [[kind] * len(rows), [bucket] * len(rows), *zip(*rows)]
+    length, bucket = group.column("length")[0].as_py(), group.column("bucket")[0].as_py()
+    columns = [[length] * len(rows), [bucket] * len(rows), *zip(*rows)]
     types = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)],
-                    names=["kind", "bucket", "block", "totals", "owned", "spectrum"])
+                    names=["length", "bucket", "block", "totals", "owned", "spectrum"])
 
 
 @dataclass(frozen=True)
@@ -220,51 +245,54 @@ class Discounts:
         return counts - np.array(self.amounts)[np.minimum(counts, RELIABLE).astype(np.int64)]
 
 
-def evaluate_blocks(words: Discounts, pairs: Discounts, buckets: int):
+def masked(data: bytes, size: int) -> np.ndarray:
+    return np.unpackbits(unpack(data, np.uint8))[:size].astype(bool)
+
+
+def evaluate_blocks(discounts: list[Discounts], buckets: int):
     """Function from blocks with their counts to scores that lack only backoff weights,
     and to each block's share of the sums that give these weights."""
+    words = discounts[0]
+    schema = to_arrow_schema(StructType.fromDDL(PARTIAL_DDL))
+
     def evaluate(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()),
-                            ("discounted", pa.binary()), ("lower", pa.binary()),
-                            ("docs", pa.struct([("ids", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
-                                                ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())),
-                                                ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64()))])),
-                            ("open_docs", pa.binary()), ("open_histories", pa.binary()), ("open_counts", pa.binary())])
         for row in rows_of(rows):
-            block = Block.read(row["train"], row["tokens"], row["words"])
-            told = sorted(row["answers"], key=lambda a: (a["kind"], a["bucket"]))
-            totals = [np.concatenate([unpack(a["totals"], np.uint64) for a in told if a["kind"] == k]).astype(np.float64)
-                      for k in (WORD, PAIR)]
-            owned = np.concatenate([np.unpackbits(unpack(a["owned"], np.uint8)).astype(bool)[:len(unpack(a["totals"], np.uint64))]
-                                    for a in told if a["kind"] == PAIR])
-            n_words, n_docs = len(block.word_keys), len(row["ids"])
-            lower = np.where(totals[WORD] > 0, words.apply(totals[WORD]) / max(words.tokens, 1), words.left)
-            history = block.histories()
-            # Sums over the pairs this block owns, by their first word.
-            mine = block.pair_at[owned]
-            discounted = np.bincount(history[mine], pairs.apply(totals[PAIR][owned]), n_words)
-            below = np.bincount(history[mine], lower[block.tokens[mine]], n_words)
-            before = totals[WORD][history]
-            seen = totals[PAIR][block.pair_of] > 0
-            chance = np.where(seen, pairs.apply(totals[PAIR])[block.pair_of] / np.maximum(before, 1), lower[block.tokens])
+            block = Block.read(row["train"], row["tokens"], row["words"], len(discounts))
+            told = sorted(row["answers"], key=lambda a: (a["length"], a["bucket"]))
+            totals, owned = [], []
+            for length in range(1, len(discounts) + 1):
+                parts = [(unpack(a["totals"], np.uint64), a["owned"]) for a in told if a["length"] == length]
+                totals.append(np.concatenate([t for t, _ in parts]).astype(np.float64))
+                owned.append(np.concatenate([masked(o, len(t)) for t, o in parts]))
+            known = totals[0][block.grams[0].of]
+            chance = np.where(known > 0, words.apply(known) / max(words.tokens, 1), words.left)
+            n_texts, n_docs, out, opened = totals[0][block.end], len(row["ids"]), [], []
+            for length, (grams, discount) in enumerate(zip(block.grams[1:], discounts[1:]), 2):
+                counts, mine = totals[length - 1], owned[length - 1]
+                before = np.insert(totals[length - 2], grams.start, n_texts)
+                left = discount.apply(counts)
+                # Sums over the n-grams this block owns, by history.  Their last words were
+                # seen after the shorter history too, so ``chance`` needs no weight there.
+                at = grams.at[mine]
+                discounted = np.bincount(grams.history[at], left[mine], len(before))
+                below = np.bincount(grams.history[at], chance[at], len(before))
+                seen = counts[grams.of] > 0
+                open_at = np.flatnonzero(~seen & (before[grams.history] > 0))
+                chance = np.where(seen, left[grams.of] / np.maximum(before[grams.history], 1), chance)
+                needed, histories = np.unique(grams.history[open_at], return_inverse=True)
+                is_needed = np.zeros(len(before), bool)
+                is_needed[needed] = True
+                spots = np.flatnonzero(is_needed | (discounted > 0))
+                cuts = split_by_bucket(grams.history_keys[spots], buckets)
+                out += [(length, i, row["block"], pack_sorted(grams.history_keys[s]), pack(discounted[s]), pack(below[s]), None, None)
+                        for i, s in enumerate(np.split(spots, cuts[1:-1])) if len(s)]
+                opened.append({"needed": pack(np.packbits(is_needed[spots])), "counts": pack(before[needed]),
+                               "docs": pack(block.doc[open_at]), "histories": pack(histories.astype(np.uint32))})
             per_doc = lambda v: np.bincount(block.doc, v, n_docs)
-            known = totals[WORD][block.tokens]
             base = np.log10((known + 1) / (words.tokens + words.types + 1))
-            opened = np.flatnonzero(~seen & (before > 0))
-            needed, at = np.unique(history[opened], return_inverse=True)
             docs = {"ids": row["ids"], "train": row["train"], "n_tokens": per_doc(None).astype(np.int64),
                     "n_known": per_doc(known > 0).astype(np.int64), "base": per_doc(base), "score": per_doc(np.log10(chance))}
-            asks = discounted > 0
-            asks[needed] = True
-            spots = np.flatnonzero(asks)
-            cuts = split_by_bucket(block.word_keys[spots], buckets)
-            sums = [(1, i, row["block"], pack_sorted(block.word_keys[s]), pack(discounted[s]), pack(below[s]), None, None, None, None)
-                    for i, s in enumerate(np.split(spots, cuts[1:-1])) if len(s)]
-            is_needed = np.zeros(n_words, bool)
-            is_needed[needed] = True
-            final = (0, -1, row["block"], pack(np.packbits(is_needed[spots])), None, None, docs, pack(block.doc[opened]),
-                     pack(at.astype(np.uint32)), pack(totals[WORD][needed]))
-            out = [*sums, final]
+            out.append((0, -1, row["block"], None, None, None, docs, opened))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
     return evaluate
 
@@ -277,8 +305,8 @@ def backoff_sums(group: pa.Table) -> pa.Table:
     sums = [np.bincount(of, np.concatenate([unpack(v, np.float64) for v in group.column(c).to_pylist()]), len(unique))
             for c in ("discounted", "lower")]
     rows = [[pack(s[of[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])] for s in sums]
-    return pa.table([group.column("block"), group.column("bucket"), pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.binary())],
-                    names=["block", "bucket", "discounted", "lower"])
+    return pa.table([group.column("length"), group.column("block"), group.column("bucket"), pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.binary())],
+                    names=["length", "block", "bucket", "discounted", "lower"])
 
 
 SCORE_DDL = ("{id} long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
@@ -289,14 +317,17 @@ def close_scores(train_tokens: int, id_col: str):
     def close(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(rows):
             docs, score = row["docs"], np.array(row["docs"]["score"])
-            counts = unpack(row["open_counts"], np.float64)
-            if len(counts):
-                told = sorted(row["sums"], key=lambda s: s["bucket"])
-                discounted, lower = (np.concatenate([unpack(s[c], np.float64) for s in told]) for c in ("discounted", "lower"))
-                needed = np.unpackbits(unpack(row["keys"], np.uint8)).astype(bool)[:len(lower)]
+            told = sorted(row["sums"] or [], key=lambda s: (s["length"], s["bucket"]))
+            for length, opened in enumerate(row["open"], 2):
+                counts = unpack(opened["counts"], np.float64)
+                if not len(counts):
+                    continue
+                discounted, lower = (np.concatenate([unpack(s[c], np.float64) for s in told if s["length"] == length])
+                                     for c in ("discounted", "lower"))
+                needed = masked(opened["needed"], len(lower))
                 weight = (1 - discounted[needed] / counts) / (1 - lower[needed])
-                score += np.bincount(unpack(row["open_docs"], np.uint32),
-                                     np.log10(weight)[unpack(row["open_histories"], np.uint32)], len(score))
+                score += np.bincount(unpack(opened["docs"], np.uint32),
+                                     np.log10(weight)[unpack(opened["histories"], np.uint32)], len(score))
             n = len(score)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs["ids"], pa.int64()), pa.array(docs["train"], pa.bool_()), pa.array(docs["n_tokens"], pa.int64()),
@@ -306,9 +337,10 @@ def close_scores(train_tokens: int, id_col: str):
     return close
 
 
-def katz_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def katz_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
     """log10 probability of every whole text under a model learnt from the ``train`` rows.
 
+    The model holds n-grams of up to ``order`` words.
     Words are lower-cased (A-Z) and each text, empty or null ones too, ends
     with an end token.  ``n_known`` counts tokens seen in training,
     ``base_score`` is the add-one unigram score over ``train_tokens``.  If
@@ -319,17 +351,17 @@ def katz_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     blocks = materialize(rows.mapInArrow(text_blocks, BLOCK_DDL))
     n_bytes = blocks.agg(F.sum(F.length("tokens"))).first()[0] or 0
     buckets = max(1, round(n_bytes / BUCKET_KEYS))
-    answers = materialize(blocks.mapInArrow(count_questions(buckets), QUESTION_DDL)
-                          .groupBy("kind", "bucket").applyInArrow(count_answers, ANSWER_DDL), partition_by="kind")
-    spectra = {r["kind"]: list(r)[1:] for r in answers.where("spectrum is not null").groupBy("kind").agg(
+    answers = materialize(blocks.mapInArrow(count_questions(order, buckets), QUESTION_DDL)
+                          .groupBy("length", "bucket").applyInArrow(count_answers, ANSWER_DDL), partition_by="length")
+    spectra = {r["length"]: list(r)[1:] for r in answers.where("spectrum is not null").groupBy("length").agg(
         *[F.sum(F.col("spectrum")[i]).alias(f"s{i}") for i in range(RELIABLE + 3)]).collect()}
-    words, pairs = (Discounts.of(spectra.get(k, [0] * (RELIABLE + 3))) for k in (WORD, PAIR))
-    told = answers.groupBy("block").agg(F.collect_list(F.struct("kind", "bucket", "totals", "owned")).alias("answers"))
-    partial = materialize(blocks.join(told, "block").mapInArrow(evaluate_blocks(words, pairs, buckets), PARTIAL_DDL),
-                          partition_by="kind")
+    discounts = [Discounts.of(spectra.get(n, [0] * (RELIABLE + 3))) for n in range(1, order + 1)]
+    told = answers.groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "totals", "owned")).alias("answers"))
+    partial = materialize(blocks.join(told, "block").mapInArrow(evaluate_blocks(discounts, buckets), PARTIAL_DDL),
+                          partition_by="length")
     discard(blocks, answers)
-    sums = (partial.where("kind = 1").groupBy("bucket").applyInArrow(
-        backoff_sums, "block long, bucket int, discounted binary, lower binary")
-        .groupBy("block").agg(F.collect_list(F.struct("bucket", "discounted", "lower")).alias("sums")))
-    return (partial.where("kind = 0").select("block", "keys", "docs", "open_docs", "open_histories", "open_counts")
-            .join(sums, "block", "left").mapInArrow(close_scores(words.tokens, id_col), SCORE_DDL.format(id=id_col)))
+    sums = (partial.where("length > 0").select("length", "bucket", "block", "keys", "discounted", "lower")
+            .groupBy("length", "bucket").applyInArrow(backoff_sums, "length int, block long, bucket int, discounted binary, lower binary")
+            .groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "discounted", "lower")).alias("sums")))
+    return (partial.where("length = 0").select("block", "docs", "open")
+            .join(sums, "block", "left").mapInArrow(close_scores(discounts[0].tokens, id_col), SCORE_DDL.format(id=id_col)))
