@@ -41,12 +41,13 @@ START = np.uint64(0x5851F42D4C957F2D)  # stands for each word before a text
 
 BLOCK_DDL = "block long, ids array<long>, train array<boolean>, tokens binary, words binary"
 QUESTION_DDL = "length int, bucket int, block long, keys binary, counts binary"
-ANSWER_DDL = "length int, bucket int, block long, totals binary, owned binary, spectrum array<long>"
+ANSWER_DDL = "length int, bucket int, block long, totals binary, owned binary, shared binary, spectrum array<long>"
 DOCS_DDL = ("struct<ids: array<long>, train: array<boolean>, n_tokens: array<long>, n_known: array<long>, "
             "base: array<double>, score: array<double>>")
-# Per length: the histories that backed off, their counts, and the text and history of each such place.
-OPEN_DDL = "array<struct<needed: binary, counts: binary, docs: binary, histories: binary>>"
-PARTIAL_DDL = (f"length int, bucket int, block long, keys binary, discounted binary, lower binary, docs {DOCS_DDL}, open {OPEN_DDL}")
+# Per length: the counts of histories that backed off, and the text and history of each such place.
+OPEN_DDL = "array<struct<counts: binary, docs: binary, histories: binary>>"
+PARTIAL_DDL = (f"length int, bucket int, block long, keys binary, needed binary, discounted binary, lower binary, "
+               f"docs {DOCS_DDL}, open {OPEN_DDL}")
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -198,7 +199,7 @@ def count_answers(group: pa.Table) -> pa.Table:
     """Corpus totals of one bucket's keys, for each block in the order it asked.
 
     Each key seen in training is owned by one block, which will add it to the
-    backoff sums.  ``spectrum`` holds tokens, types and types seen 1, 2, ... times.
+    backoff sums.  ``shared`` marks keys that several blocks hold.  ``spectrum`` holds tokens, types and types seen 1, 2, ... times.
     """
     blocks = group.column("block").to_pylist()
     keys = [unpack_sorted(k) for k in group.column("keys").to_pylist()]
@@ -211,14 +212,15 @@ def count_answers(group: pa.Table) -> pa.Table:
     first[of[seen]] = seen  # the last write, by the first block, stays
     owned = np.zeros(len(counts), bool)
     owned[first[first >= 0]] = True
+    shared = (np.bincount(of) > 1)[of]
     spectrum = [int(totals.sum()), int((totals > 0).sum()), *(int((totals == r).sum()) for r in range(1, RELIABLE + 2))]
-    rows = [(blocks[i], pack(totals[of[a:b]]), pack(np.packbits(owned[a:b])), spectrum if i == 0 else None)
+    rows = [(blocks[i], pack(totals[of[a:b]]), pack(np.packbits(owned[a:b])), pack(np.packbits(shared[a:b])), spectrum if i == 0 else None)
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
     length, bucket = group.column("length")[0].as_py(), group.column("bucket")[0].as_py()
     columns = [[length] * len(rows), [bucket] * len(rows), *zip(*rows)]
-    types = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+    types = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)],
-                    names=["length", "bucket", "block", "totals", "owned", "spectrum"])
+                    names=["length", "bucket", "block", "totals", "owned", "shared", "spectrum"])
 
 
 @dataclass(frozen=True)
@@ -259,11 +261,12 @@ def evaluate_blocks(discounts: list[Discounts], buckets: int):
         for row in rows_of(rows):
             block = Block.read(row["train"], row["tokens"], row["words"], len(discounts))
             told = sorted(row["answers"], key=lambda a: (a["length"], a["bucket"]))
-            totals, owned = [], []
+            totals, owned, shared = [], [], []
             for length in range(1, len(discounts) + 1):
-                parts = [(unpack(a["totals"], np.uint64), a["owned"]) for a in told if a["length"] == length]
-                totals.append(np.concatenate([t for t, _ in parts]).astype(np.float64))
-                owned.append(np.concatenate([masked(o, len(t)) for t, o in parts]))
+                parts = [(unpack(a["totals"], np.uint64), a["owned"], a["shared"]) for a in told if a["length"] == length]
+                totals.append(np.concatenate([t for t, _, _ in parts]).astype(np.float64))
+                owned.append(np.concatenate([masked(o, len(t)) for t, o, _ in parts]))
+                shared.append(np.concatenate([masked(s, len(t)) for t, _, s in parts]))
             known = totals[0][block.grams[0].of]
             chance = np.where(known > 0, words.apply(known) / max(words.tokens, 1), words.left)
             n_texts, n_docs, out, opened = totals[0][block.end], len(row["ids"]), [], []
@@ -282,31 +285,34 @@ def evaluate_blocks(discounts: list[Discounts], buckets: int):
                 needed, histories = np.unique(grams.history[open_at], return_inverse=True)
                 is_needed = np.zeros(len(before), bool)
                 is_needed[needed] = True
-                spots = np.flatnonzero(is_needed | (discounted > 0))
+                # No other block asks for a history that it doesn't hold.
+                spots = np.flatnonzero(is_needed | ((discounted > 0) & np.insert(shared[length - 2], grams.start, True)))
                 cuts = split_by_bucket(grams.history_keys[spots], buckets)
-                out += [(length, i, row["block"], pack_sorted(grams.history_keys[s]), pack(discounted[s]), pack(below[s]), None, None)
+                out += [(length, i, row["block"], pack_sorted(grams.history_keys[s]), pack(np.packbits(is_needed[s])), pack(discounted[s]), pack(below[s]), None, None)
                         for i, s in enumerate(np.split(spots, cuts[1:-1])) if len(s)]
-                opened.append({"needed": pack(np.packbits(is_needed[spots])), "counts": pack(before[needed]),
-                               "docs": pack(block.doc[open_at]), "histories": pack(histories.astype(np.uint32))})
+                opened.append({"counts": pack(before[needed]), "docs": pack(block.doc[open_at]),
+                               "histories": pack(histories.astype(np.uint32))})
             per_doc = lambda v: np.bincount(block.doc, v, n_docs)
             base = np.log10((known + 1) / (words.tokens + words.types + 1))
             docs = {"ids": row["ids"], "train": row["train"], "n_tokens": per_doc(None).astype(np.int64),
                     "n_known": per_doc(known > 0).astype(np.int64), "base": per_doc(base), "score": per_doc(np.log10(chance))}
-            out.append((0, -1, row["block"], None, None, None, docs, opened))
+            out.append((0, -1, row["block"], None, None, None, None, docs, opened))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
     return evaluate
 
 
 def backoff_sums(group: pa.Table) -> pa.Table:
-    """Corpus sums of one bucket's histories, for each block in the order it asked."""
+    """Corpus sums of one bucket's histories, for each block those it needs, in the order of their hashes."""
     keys = [unpack_sorted(k) for k in group.column("keys").to_pylist()]
     cuts = np.cumsum([0, *map(len, keys)])
     unique, of = np.unique(np.concatenate(keys), return_inverse=True)
     sums = [np.bincount(of, np.concatenate([unpack(v, np.float64) for v in group.column(c).to_pylist()]), len(unique))
             for c in ("discounted", "lower")]
-    rows = [[pack(s[of[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])] for s in sums]
-    return pa.table([group.column("length"), group.column("block"), group.column("bucket"), pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.binary())],
-                    names=["length", "block", "bucket", "discounted", "lower"])
+    asked = [of[a:b][masked(m, b - a)] for a, b, m in zip(cuts[:-1], cuts[1:], group.column("needed").to_pylist())]
+    told = [pa.array([pack(s[at]) for at in asked], pa.binary()) for s in sums]
+    answers = pa.table([group.column("length"), group.column("block"), group.column("bucket"), *told],
+                       names=["length", "block", "bucket", "discounted", "lower"])
+    return answers.filter(pa.array([len(at) > 0 for at in asked]))
 
 
 SCORE_DDL = ("{id} long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
@@ -324,8 +330,7 @@ def close_scores(train_tokens: int, id_col: str):
                     continue
                 discounted, lower = (np.concatenate([unpack(s[c], np.float64) for s in told if s["length"] == length])
                                      for c in ("discounted", "lower"))
-                needed = masked(opened["needed"], len(lower))
-                weight = (1 - discounted[needed] / counts) / (1 - lower[needed])
+                weight = (1 - discounted / counts) / (1 - lower)
                 score += np.bincount(unpack(opened["docs"], np.uint32),
                                      np.log10(weight)[unpack(opened["histories"], np.uint32)], len(score))
             n = len(score)
@@ -356,11 +361,11 @@ def katz_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     spectra = {r["length"]: list(r)[1:] for r in answers.where("spectrum is not null").groupBy("length").agg(
         *[F.sum(F.col("spectrum")[i]).alias(f"s{i}") for i in range(RELIABLE + 3)]).collect()}
     discounts = [Discounts.of(spectra.get(n, [0] * (RELIABLE + 3))) for n in range(1, order + 1)]
-    told = answers.groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "totals", "owned")).alias("answers"))
+    told = answers.groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "totals", "owned", "shared")).alias("answers"))
     partial = materialize(blocks.join(told, "block").mapInArrow(evaluate_blocks(discounts, buckets), PARTIAL_DDL),
                           partition_by="length")
     discard(blocks, answers)
-    sums = (partial.where("length > 0").select("length", "bucket", "block", "keys", "discounted", "lower")
+    sums = (partial.where("length > 0").select("length", "bucket", "block", "keys", "needed", "discounted", "lower")
             .groupBy("length", "bucket").applyInArrow(backoff_sums, "length int, block long, bucket int, discounted binary, lower binary")
             .groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "discounted", "lower")).alias("sums")))
     return (partial.where("length = 0").select("block", "docs", "open")
