@@ -44,8 +44,8 @@ QUESTION_DDL = "length int, bucket int, block long, keys binary, counts binary"
 ANSWER_DDL = "length int, bucket int, block long, totals binary, owned binary, shared binary, spectrum array<long>"
 DOCS_DDL = ("struct<ids: array<long>, train: array<boolean>, n_tokens: array<long>, n_known: array<long>, "
             "base: array<double>, score: array<double>>")
-# Per length: the counts of histories that backed off, and the text and history of each such place.
-OPEN_DDL = "array<struct<counts: binary, docs: binary, histories: binary>>"
+# Per length: the counts of histories that backed off, with and without their first word, and the text and history of each such place.
+OPEN_DDL = "array<struct<counts: binary, shorter: binary, docs: binary, histories: binary>>"
 PARTIAL_DDL = (f"length int, bucket int, block long, keys binary, needed binary, discounted binary, lower binary, "
                f"docs {DOCS_DDL}, open {OPEN_DDL}")
 
@@ -269,20 +269,24 @@ def evaluate_blocks(discounts: list[Discounts], buckets: int):
                 shared.append(np.concatenate([masked(s, len(t)) for t, _, s in parts]))
             known = totals[0][block.grams[0].of]
             chance = np.where(known > 0, words.apply(known) / max(words.tokens, 1), words.left)
+            # Discounted count of the n-gram at each place, and the count of its history.
+            left_at, all_at = words.apply(known), np.full(len(known), float(max(words.tokens, 1)))
             n_texts, n_docs, out, opened = totals[0][block.end], len(row["ids"]), [], []
             for length, (grams, discount) in enumerate(zip(block.grams[1:], discounts[1:]), 2):
                 counts, mine = totals[length - 1], owned[length - 1]
                 before = np.insert(totals[length - 2], grams.start, n_texts)
                 left = discount.apply(counts)
-                # Sums over the n-grams this block owns, by history.  Their last words were
-                # seen after the shorter history too, so ``chance`` needs no weight there.
+                # Sums over the n-grams this block owns, by history.  Their last words were seen
+                # after the shorter history too, whose count is divided by once sums are complete.
                 at = grams.at[mine]
                 discounted = np.bincount(grams.history[at], left[mine], len(before))
-                below = np.bincount(grams.history[at], chance[at], len(before))
+                below = np.bincount(grams.history[at], left_at[at], len(before))
                 seen = counts[grams.of] > 0
                 open_at = np.flatnonzero(~seen & (before[grams.history] > 0))
-                chance = np.where(seen, left[grams.of] / np.maximum(before[grams.history], 1), chance)
-                needed, histories = np.unique(grams.history[open_at], return_inverse=True)
+                needed, places, histories = np.unique(grams.history[open_at], return_index=True, return_inverse=True)
+                shorter = all_at[open_at[places]]
+                left_at, all_at = left[grams.of], np.maximum(before[grams.history], 1)
+                chance = np.where(seen, left_at / all_at, chance)
                 is_needed = np.zeros(len(before), bool)
                 is_needed[needed] = True
                 # No other block asks for a history that it doesn't hold.
@@ -290,7 +294,7 @@ def evaluate_blocks(discounts: list[Discounts], buckets: int):
                 cuts = split_by_bucket(grams.history_keys[spots], buckets)
                 out += [(length, i, row["block"], pack_sorted(grams.history_keys[s]), pack(np.packbits(is_needed[s])), pack(discounted[s]), pack(below[s]), None, None)
                         for i, s in enumerate(np.split(spots, cuts[1:-1])) if len(s)]
-                opened.append({"counts": pack(before[needed]), "docs": pack(block.doc[open_at]),
+                opened.append({"counts": pack(before[needed]), "shorter": pack(shorter), "docs": pack(block.doc[open_at]),
                                "histories": pack(histories.astype(np.uint32))})
             per_doc = lambda v: np.bincount(block.doc, v, n_docs)
             base = np.log10((known + 1) / (words.tokens + words.types + 1))
@@ -330,7 +334,7 @@ def close_scores(train_tokens: int, id_col: str):
                     continue
                 discounted, lower = (np.concatenate([unpack(s[c], np.float64) for s in told if s["length"] == length])
                                      for c in ("discounted", "lower"))
-                weight = (1 - discounted / counts) / (1 - lower)
+                weight = (1 - discounted / counts) / (1 - lower / unpack(opened["shorter"], np.float64))
                 score += np.bincount(unpack(opened["docs"], np.uint32),
                                      np.log10(weight)[unpack(opened["histories"], np.uint32)], len(score))
             n = len(score)
