@@ -16,6 +16,9 @@ from tidegraph.session import materialize
 
 RECOMMENDATION_COLUMNS = ["user_id", "recommended_user_id", "mutual_friends", "pagerank",
                           "experiment_variant", "recommendation_score"]
+# Followers in one list of viewers, and those from which on a candidate's pairs are dealt out.
+LIST_LENGTH = 1_000
+DEALT_FOLLOWERS = 10_000
 
 
 def edge_multiplicity(edges: DataFrame) -> DataFrame:
@@ -41,7 +44,8 @@ def assign_variant(df: DataFrame, id_col: str = "user_id") -> DataFrame:
     return df.withColumn("experiment_variant", arm_of(id_col))
 
 
-def mutual_friends(edges: DataFrame, cap: int | None = None) -> DataFrame:
+def mutual_friends(edges: DataFrame, cap: int | None = None, facts: DataFrame | None = None,
+                   communities: DataFrame | None = None) -> DataFrame:
     """``(user_id, recommended_user_id, mutual_friends)`` for every candidate pair.
 
     Parallel edges are collapsed into multiplicities before the two-hop join,
@@ -49,21 +53,53 @@ def mutual_friends(edges: DataFrame, cap: int | None = None) -> DataFrame:
     product of multiplicities.  With ``cap``, paths through a middle vertex
     whose degree (rows as follower plus rows as followee) exceeds ``cap`` are
     ignored, which bounds the join's fan-out at hubs.
+
+    ``facts`` are columns by ``recommended_user_id``; candidates without a row
+    there are dropped.  ``communities (user_id, community)`` keeps the pairs
+    inside one community and names it; the others are never formed.  All paths to a candidate meet in one place, so they
+    are moved once for counting, for dropping known links and for the facts.
+    They travel as lists of viewers; those of much followed accounts are
+    split, and the pairs of a much followed candidate are dealt out by viewer.
     """
-    links = edge_multiplicity(edges)
-    first = links.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("m").alias("m1"))
-    second = links.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("m").alias("m2"))
+    links = materialize(edge_multiplicity(edges))
+    crowd = materialize(links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n")).where(F.col("n") > LIST_LENGTH)
+                        .select("id", F.ceil(F.col("n") / LIST_LENGTH).cast("int").alias("lists"), F.ceil(F.col("n") / DEALT_FOLLOWERS).cast("int").alias("shares")))
+    lists_of = lambda key: crowd.select(F.col("id").alias(key), "lists")
+    shares_of = lambda key: crowd.select(F.col("id").alias(key), "shares")
+
+    if communities is None:
+        member = lambda df, id_col, name: df.withColumn(name, F.lit(0))
+    else:
+        member = lambda df, id_col, name: df.join(communities.select(F.col("user_id").alias(id_col), F.col("community").alias(name)), id_col)
+
+    followers = (member(links, "src", "community").join(lists_of("dst"), "dst", "left")
+                 .groupBy(F.col("dst").alias("b"), F.pmod(F.xxhash64("src"), F.coalesce("lists", F.lit(1))).cast("int").alias("part"), F.col("m").alias("m1"), "community")
+                 .agg(F.collect_list("src").alias("viewers")))
+    middles = followers
     if cap is not None:
         deg = (edges.select(F.explode(F.array("user_a", "user_b")).alias("b"))
                .groupBy("b").agg(F.count("*").alias("deg")))
-        small = deg.where(F.col("deg") <= cap).select("b")
-        first = first.join(small, "b", "left_semi")
-    paths = (salted_self_join(first, second, "b").where(F.col("a") != F.col("c"))
-             .groupBy("a", "c").agg(F.sum(F.col("m1") * F.col("m2")).alias("mutual_friends")))
-    known = links.select(F.col("src").alias("a"), F.col("dst").alias("c"))
-    return (paths.join(known, ["a", "c"], "left_anti")
-            .select(F.col("a").alias("user_id"), F.col("c").alias("recommended_user_id"),
-                    F.col("mutual_friends").cast("long").alias("mutual_friends")))
+        middles = followers.join(deg.where(F.col("deg") <= cap).select("b"), "b", "left_semi")
+    second = (member(links.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("m").alias("m2")), "c", "own")
+              .join(shares_of("c"), "c", "left").join(lists_of("b"), "b", "left")
+              .select("b", F.explode(F.sequence(F.lit(0), F.coalesce("lists", F.lit(1)) - 1)).alias("part"), "c", "m2", "shares", "own"))
+    paths = second.join(middles, ["b", "part"]).where(F.col("own") == F.col("community")).select("c", "shares", "community", (F.col("m1") * F.col("m2")).alias("paths"), "viewers")
+    known = (followers.withColumnRenamed("b", "c").join(shares_of("c"), "c", "left")
+             .select("c", "shares", "community", F.lit(None).cast("long").alias("paths"), "viewers"))
+    dealt = F.when(F.col("shares") > 1, F.transform("viewers", lambda a: F.array(a))).otherwise(F.array("viewers"))
+    pairs = (paths.unionByName(known).select("c", "shares", "community", "paths", F.explode(dealt).alias("viewers"))
+             .select("c", "community", F.when(F.col("shares") > 1, F.pmod(F.xxhash64(F.col("viewers")[0]), "shares").cast("int")).otherwise(F.lit(0)).alias("share"), "paths", "viewers")
+             .repartition("c", "share")
+             .select("c", "share", "community", F.explode("viewers").alias("a"), "paths").where(F.col("a") != F.col("c"))
+             .groupBy("c", "share", "a", "community").agg(F.sum("paths").alias("mutual_friends"), F.count_if(F.col("paths").isNull()).alias("known"))
+             .where(F.col("known") == 0))
+    if facts is not None:
+        facts = facts.withColumnRenamed("recommended_user_id", "c")
+        placed = (facts.join(shares_of("c"), "c", "left")
+                  .select(*facts.columns, F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)).alias("share")))
+        pairs = pairs.join(placed.hint("shuffle_hash"), ["c", "share"])
+    return pairs.select(F.col("a").alias("user_id"), F.col("c").alias("recommended_user_id"), "mutual_friends",
+                        *[name for name in (facts.columns if facts is not None else []) if name != "c"], *(["community"] if communities is not None else []))
 
 
 def candidate_features(ranks: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -76,39 +112,37 @@ def candidate_features(ranks: DataFrame, metrics: DataFrame) -> DataFrame:
                     F.coalesce("recency_score", F.lit(0.0)).alias("rs")))
 
 
-def score_candidates(candidates: DataFrame, ranks: DataFrame, metrics: DataFrame,
-                     weights: dict) -> DataFrame:
-    """Attach the candidate's rank and features and the viewer's arm, and score.
+def score_candidates(candidates: DataFrame, weights: dict) -> DataFrame:
+    """Attach the viewer's arm to pairs with ``candidate_features``, and score.
 
     ``score = w_mutual*mutual + w_influence*100*pagerank
     + w_activity*(total_connections + post_count) + w_recency*recency``.
-    Candidates without a rank are dropped; candidates without features get
-    zeros.  Ranks and features are joined to each other first (both keyed by
-    user) and then once to the much larger candidate set.
     """
-    scored = (candidates.join(candidate_features(ranks, metrics), "recommended_user_id")
-              .withColumn("experiment_variant", arm_of("user_id")))
+    scored = candidates.withColumn("experiment_variant", arm_of("user_id"))
     score = (weight_column(weights, "w_mutual") * F.col("mutual_friends")
              + weight_column(weights, "w_influence") * F.lit(100.0) * F.col("pagerank")
              + weight_column(weights, "w_activity") * (F.col("tc") + F.col("pc")).cast("double")
              + weight_column(weights, "w_recency") * F.col("rs"))
     return scored.select("user_id", "recommended_user_id", "mutual_friends", "pagerank",
-                         "experiment_variant", score.alias("recommendation_score"))
+                         "experiment_variant", score.alias("recommendation_score"), *[c for c in candidates.columns if c == "community"])
 
 
-def recommend(edges: DataFrame, ranks: DataFrame, metrics: DataFrame,
-              weights: dict | None = None, limit: int | None = None) -> DataFrame:
+def recommend(edges: DataFrame, ranks: DataFrame, metrics: DataFrame, weights: dict | None = None,
+              limit: int | None = None, communities: DataFrame | None = None) -> DataFrame:
     """Friend-of-friend recommendations for every viewer, scored per arm.
 
     ``weights`` is ``{arm: {w_*: value}}`` (see ``resolve_weights``); without
     it the defaults apply.  ``limit`` keeps each viewer's best rows.
+    ``communities`` keeps pairs inside one community (see ``mutual_friends``).
+    Candidates without a rank are dropped; candidates without features get zeros.
     """
     weights = weights or resolve_weights()
-    if limit and min(weights[arm]["w_mutual"] for arm in (CONTROL, TREATMENT)) >= 0:
-        candidates = promising_candidates(edges, ranks, metrics, weights, limit)
+    facts = candidate_features(ranks, metrics)
+    if limit and communities is None and min(weights[arm]["w_mutual"] for arm in (CONTROL, TREATMENT)) >= 0:
+        candidates = promising_candidates(edges, ranks, metrics, weights, limit).join(facts, "recommended_user_id")
     else:
-        candidates = mutual_friends(edges)
-    recs = score_candidates(candidates, ranks, metrics, weights)
+        candidates = mutual_friends(edges, facts=facts, communities=communities)
+    recs = score_candidates(candidates, weights)
     return top_per_user(recs, "recommendation_score", limit) if limit else recs
 
 
