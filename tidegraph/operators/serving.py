@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.functions.columns import arm_of
 from tidegraph.operators.recommend import top_per_user
+from tidegraph.session import materialize
 
 
 def upsert(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -37,8 +38,13 @@ def upsert_users(user_state: DataFrame, ranks: DataFrame, users: DataFrame) -> D
 
 
 def upsert_recommendations(rec_state: DataFrame, recs: DataFrame, served_users: DataFrame) -> DataFrame:
-    """Merge fresh recommendation scores for known viewers into ``rec_state``."""
-    new = (recs.join(served_users.select("user_id"), "user_id", "left_semi")
+    """Merge fresh recommendation scores for known viewers into ``rec_state``.
+
+    Unknown viewers are few or none, so they are looked up first and the many
+    pairs stay where they are.  ``recs`` is read several times and should be a written table.
+    """
+    unknown = materialize(recs.select("user_id").distinct().join(served_users.select("user_id"), "user_id", "left_anti"))
+    new = (recs.where(F.col("user_id").isNotNull()).join(unknown, "user_id", "left_anti")
            .select("user_id", "recommended_user_id",
                    F.col("recommendation_score").alias("score")))
     return upsert(rec_state.select("user_id", "recommended_user_id", "score"), new,

@@ -136,7 +136,8 @@ def load_served_recs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     edges = _edges(spark, data_dir)
     ranks = pagerank(edges, rounds=PAGERANK_ROUNDS)
     served_users = merged_served_users(spark, data_dir, ranks)
-    recs = recommend(edges, ranks, compute_user_metrics(spark, data_dir), load_weights(spark, data_dir))
+    recs = materialize(recommend(edges, ranks, compute_user_metrics(spark, data_dir), load_weights(spark, data_dir))
+                       .select("user_id", "recommended_user_id", "recommendation_score"))
     merged = upsert_recommendations(read_table(spark, data_dir, "rec_state"), recs, served_users)
     return replace_table(spark, merged, os.path.join(out, "rec_state"))
 
