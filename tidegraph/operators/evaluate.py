@@ -86,18 +86,18 @@ def user_precision_recall(predictions: DataFrame, truth: DataFrame, k: int = 10,
     carried as extra keys.
     """
     keys = [*group_cols, "user_id"]
-    has_pred = predictions.select(*keys).distinct()
     sizes = truth.groupBy("user_id").agg(F.count("*").alias("n_truth"))
     if include_cold:
         if group_cols:
             raise ValueError("include_cold applies to a single prediction set")
-        has_pred = has_pred.unionByName(truth.select("user_id")).distinct()
-    hits = (predictions.join(truth, ["user_id", "recommended_user_id"])
-            .groupBy(*keys).agg(F.count("*").alias("hits")))
-    return (has_pred.join(sizes, "user_id").join(hits, keys, "left")
-            .select(*keys, F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
-                    (F.coalesce("hits", F.lit(0)) / F.lit(float(k)) if k > 0 else F.lit(0.0)).alias("precision"),
-                    (F.coalesce("hits", F.lit(0)) / F.col("n_truth")).alias("recall")))
+        predictions = predictions.select("user_id", "recommended_user_id").unionByName(
+            truth.select("user_id", F.lit(None).cast("long").alias("recommended_user_id")))
+    # One pass over the predictions, which are often a long computation.
+    hits = (predictions.join(truth.withColumn("hit", F.lit(1)), ["user_id", "recommended_user_id"], "left")
+            .groupBy(*keys).agg(F.count("hit").alias("hits")))
+    return (hits.join(sizes, "user_id")
+            .select(*keys, "hits", (F.col("hits") / F.lit(float(k)) if k > 0 else F.lit(0.0)).alias("precision"),
+                    (F.col("hits") / F.col("n_truth")).alias("recall")))
 
 
 def per_arm_metrics(user_metrics: DataFrame, k: int = 10) -> DataFrame:

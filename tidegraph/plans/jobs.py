@@ -26,7 +26,7 @@ from tidegraph.operators.features import user_metrics
 from tidegraph.operators.graph import follow_edges, undirected_edges
 from tidegraph.operators.learn import learn_weights, score_terms
 from tidegraph.operators.pagerank import pagerank
-from tidegraph.operators.recommend import mutual_friends, recommend
+from tidegraph.operators.recommend import candidate_features, mutual_friends, recommend
 from tidegraph.operators.serving import recommendation_lists, upsert_recommendations, upsert_users
 from tidegraph.session import materialize, scratch_dir
 from tidegraph.sources.sinks import (append_parquet, read_published, replace_table, write_csv, write_json_record,
@@ -256,10 +256,8 @@ def search_weights(spark: SparkSession, data_dir: str, n: int = 5, k: int = EVAL
     train, test = split_edges(edges, split_seed)
     ranks = pagerank(train, rounds=PAGERANK_ROUNDS)
     metrics = compute_user_metrics(spark, data_dir)
-    features = (ranks.join(metrics.select("user_id", "total_connections", "post_count", "recency_score"),
-                           "user_id", "left")
-                .withColumnRenamed("user_id", "recommended_user_id"))
-    feats = mutual_friends(train).join(features, "recommended_user_id")
+    # All of a viewer's candidates meet once, whatever the number of sets.
+    feats = mutual_friends(train, facts=candidate_features(ranks, metrics)).repartition("user_id")
     grid = spark.createDataFrame(sets or weight_grid(n, seed),
                                  "config_id int, w_mutual double, w_influence double, "
                                  "w_activity double, w_recency double")
@@ -267,9 +265,8 @@ def search_weights(spark: SparkSession, data_dir: str, n: int = 5, k: int = EVAL
         "recommendation_score",
         F.col("w_mutual") * F.col("mutual_friends")
         + F.col("w_influence") * F.lit(100.0) * F.col("pagerank")
-        + F.col("w_activity") * (F.coalesce("total_connections", F.lit(0))
-                                 + F.coalesce("post_count", F.lit(0))).cast("double")
-        + F.col("w_recency") * F.coalesce("recency_score", F.lit(0.0)))
+        + F.col("w_activity") * (F.col("tc") + F.col("pc")).cast("double")
+        + F.col("w_recency") * F.col("rs"))
     w = Window.partitionBy("config_id", "user_id").orderBy(F.col("recommendation_score").desc())
     preds = (scored.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
              .select("config_id", "user_id", "recommended_user_id"))
