@@ -92,11 +92,12 @@ def load_weights(spark: SparkSession, data_dir: str, overrides: dict | None = No
     return resolve_weights(read_table(spark, data_dir, "ranking_weights"), overrides)
 
 
-def compute_recommendations(spark: SparkSession, data_dir: str, weights: dict | None = None, limit: int | None = None) -> DataFrame:
-    """Scored friend-of-friend recommendations over the whole follow graph, or each viewer's best; not written."""
+def compute_recommendations(spark: SparkSession, data_dir: str, weights: dict | None = None, limit: int | None = None,
+                            communities: DataFrame | None = None) -> DataFrame:
+    """Scored friend-of-friend recommendations over the whole follow graph, or each viewer's best, or those inside communities; not written."""
     edges = _edges(spark, data_dir)
     return recommend(edges, pagerank(edges, rounds=PAGERANK_ROUNDS), compute_user_metrics(spark, data_dir),
-                     weights or load_weights(spark, data_dir), limit)
+                     weights or load_weights(spark, data_dir), limit, communities)
 
 
 def recommendation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -228,12 +228,9 @@ def partition_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend-of-friend recommendations whose candidate shares the viewer's community."""
-    communities = CM.louvain(_pairs(spark, data_dir))
-    recs = compute_recommendations(spark, data_dir)
-    cu = communities.select("user_id", F.col("community"))
-    cv = communities.select(F.col("user_id").alias("recommended_user_id"), F.col("community").alias("cv"))
-    return (recs.join(cu, "user_id").join(cv, "recommended_user_id")
-            .where(F.col("community") == F.col("cv")).drop("cv"))
+    communities = materialize(CM.louvain(_pairs(spark, data_dir)))
+    recs = compute_recommendations(spark, data_dir, communities=communities)
+    return recs.select("recommended_user_id", "user_id", "mutual_friends", "pagerank", "experiment_variant", "recommendation_score", "community")
 
 
 # --- offline and online evaluation ---------------------------------------------------
