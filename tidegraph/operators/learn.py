@@ -10,7 +10,7 @@ pass of sums over all examples per step and nothing else.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegraph.functions.weights import WEIGHT_NAMES
@@ -22,17 +22,23 @@ STEPS = 25
 RIDGE = 1e-6
 
 
-def score_terms(candidates: DataFrame, ranks: DataFrame, metrics: DataFrame) -> DataFrame:
-    """``user_id, recommended_user_id`` and what each ranking weight is multiplied with.
+def score_terms(candidates: DataFrame) -> DataFrame:
+    """``user_id, recommended_user_id`` and what each ranking weight is multiplied with, from pairs with ``candidate_features``."""
+    return candidates.select("user_id", "recommended_user_id", F.col("mutual_friends").cast("double").alias("mutual"),
+                             (F.col("pagerank") * 100).alias("influence"), (F.col("tc") + F.col("pc")).cast("double").alias("activity"),
+                             F.col("rs").alias("recency"))
 
-    Candidates without a rank are dropped; those without features get zeros.
+
+def labelled_examples(terms: DataFrame, follows: DataFrame) -> DataFrame:
+    """``score_terms`` with ``followed``: whether the pair is in ``follows (user_id, recommended_user_id)``.
+
+    Pairs and follows meet by viewer, where the viewer's means are taken too.
     """
-    features = (ranks.join(metrics.select("user_id", "total_connections", "post_count", "recency_score"), "user_id", "left")
-                .select(F.col("user_id").alias("recommended_user_id"), (F.col("pagerank") * 100).alias("influence"),
-                        (F.coalesce("total_connections", F.lit(0)) + F.coalesce("post_count", F.lit(0))).cast("double").alias("activity"),
-                        F.coalesce("recency_score", F.lit(0.0)).alias("recency")))
-    return (candidates.join(features, "recommended_user_id")
-            .select("user_id", "recommended_user_id", F.col("mutual_friends").cast("double").alias("mutual"), "influence", "activity", "recency"))
+    pair = ["user_id", "recommended_user_id"]
+    marks = follows.select(*pair, *[F.lit(None).cast("double").alias(t) for t in TERMS], F.lit(1).alias("mark"))
+    return (terms.select(*pair, *TERMS, F.lit(0).alias("mark")).unionByName(marks).repartition("user_id")
+            .groupBy(*pair).agg(*[F.max(t).alias(t) for t in TERMS], (F.max("mark") > 0).alias("followed"))
+            .where(F.col("mutual").isNotNull()))
 
 
 def learn_weights(examples: DataFrame) -> dict | None:
@@ -41,8 +47,10 @@ def learn_weights(examples: DataFrame) -> dict | None:
     Weights add up to one without their signs.  Without both positive and
     negative examples there is nothing to learn, and the result is None.
     """
-    means = examples.groupBy("user_id").agg(*[F.avg(t).alias(f"{t}_mean") for t in TERMS])
-    centred = materialize(examples.join(means, "user_id").select(F.col("followed").cast("double").alias("y"), *[(F.col(t) - F.col(f"{t}_mean")).alias(t) for t in TERMS]))
+    viewer = Window.partitionBy("user_id")
+    # Terms and means repeat, so they take less room than their differences.
+    centred = (materialize(examples.select(*TERMS, "followed", *[F.avg(t).over(viewer).alias(f"{t}_mean") for t in TERMS]))
+               .select(F.col("followed").cast("double").alias("y"), *[(F.col(t) - F.col(f"{t}_mean")).alias(t) for t in TERMS]))
     first = centred.agg(F.count("*").alias("n"), F.sum("y").alias("positive"), *[F.sqrt(F.avg(F.col(t) * F.col(t))).alias(t) for t in TERMS]).first()
     if not first["n"] or not 0 < first["positive"] < first["n"]:
         return None

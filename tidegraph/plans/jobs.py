@@ -24,7 +24,7 @@ from tidegraph.operators.evaluate import (edge_bucket, per_arm_metrics, split_ed
 from tidegraph.operators.experiment import follow_through
 from tidegraph.operators.features import user_metrics
 from tidegraph.operators.graph import follow_edges, undirected_edges
-from tidegraph.operators.learn import learn_weights, score_terms
+from tidegraph.operators.learn import labelled_examples, learn_weights, score_terms
 from tidegraph.operators.pagerank import pagerank
 from tidegraph.operators.recommend import candidate_features, mutual_friends, recommend
 from tidegraph.operators.serving import recommendation_lists, upsert_recommendations, upsert_users
@@ -300,9 +300,9 @@ def learned_weights(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
     bucketed = _edges(spark, data_dir).withColumn("bucket", edge_bucket(seed))
     train = bucketed.where(split_label(seed) == "train")
     base = materialize(train.where(F.col("bucket") < base_percent).select("user_a", "user_b"))
-    follows = truth_sets(train.where(F.col("bucket") >= base_percent)).withColumn("followed", F.lit(True))
-    terms = score_terms(mutual_friends(base), pagerank(base, rounds=PAGERANK_ROUNDS), compute_user_metrics(spark, data_dir, edges=base))
-    return learn_weights(terms.join(follows, ["user_id", "recommended_user_id"], "left").withColumn("followed", F.coalesce("followed", F.lit(False))))
+    follows = truth_sets(train.where(F.col("bucket") >= base_percent))
+    facts = candidate_features(pagerank(base, rounds=PAGERANK_ROUNDS), compute_user_metrics(spark, data_dir, edges=base))
+    return learn_weights(labelled_examples(score_terms(mutual_friends(base, facts=facts)), follows))
 
 
 def learned_weights_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
