@@ -30,3 +30,20 @@ def test_broken_files_are_quarantined_and_never_stop_the_stream(spark, workdir):
     ingest_event_files(spark, folder, out)  # after a restart only the new file is read
     assert sorted(map(tuple, file_events(spark, out).collect())) == [*want, ("c1", 8, 9)]
     assert quarantined_files(spark, out).count() == len(broken)
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, workdir):
+    folder, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
+    os.makedirs(folder)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    for i in range(3 * tasks):
+        put(folder, f"event_{i}.json", f'{{"user_a": {i}, "user_b": 1}}')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4MB")  # what opening a file counts for, so each file fills a partition
+    try:
+        ingest_event_files(spark, folder, out)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    parts = [name for _, _, names in os.walk(os.path.join(out, "events")) for name in names if name.endswith(".parquet")]
+    assert file_events(spark, out).count() == 3 * tasks
+    assert len(parts) <= tasks
