@@ -8,10 +8,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegraph.functions.columns import interaction_type, interaction_weight
+from tidegraph.functions.columns import interaction_type, interaction_weight, salted_self_join
 from tidegraph.operators.features import as_of_literal
 from tidegraph.session import materialize
 
+# An author's feed rows are dealt out to tasks in parts of about the square of this.
+FEED_FANOUT = 1_000
+
 
 def _post_counts(posts: DataFrame, interactions: DataFrame, *post_cols: str) -> DataFrame:
     t = interaction_type("type")
@@ -111,8 +114,8 @@ def ranked_feed(edges: DataFrame, posts: DataFrame, interactions: DataFrame, as_
     The weight is constant for a (viewer, author) pair, so an author's posts
     rank the same way in every follower's feed.  Each author's posts are cut
     to their best ``k`` before the join with the followers, which bounds the
-    join at ``k`` rows per follow edge even for an account followed by
-    everyone.
+    join at ``k`` rows per follow edge.  The rows of a much followed author
+    are made and sorted in several tasks.
     """
     lam = math.log(2.0) / half_life_days
     as_of_col = as_of_literal(as_of)
@@ -122,16 +125,14 @@ def ranked_feed(edges: DataFrame, posts: DataFrame, interactions: DataFrame, as_
                 .withColumn("decay", F.exp(F.lit(-lam) * _age_days("created_at", as_of)))
                 .withColumn("base", F.col("engagement_score") * F.col("decay")))
     order = [F.col("base").desc(), F.col("created_at").desc(), F.col("post_id").asc()]
-    per_author = (eligible.withColumn("_rn", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
-                  .where(F.col("_rn") <= k)
-                  .select(F.col("user_id").alias("author_id"), "post_id", "created_at",
-                          "engagement_score", "decay")
-                  # Adaptive execution splits a hot author's followers only if both sides come from a shuffle.
-                  .repartition("author_id", "post_id"))
-    follows = (edges.where(F.col("user_a") != F.col("user_b"))
-               .groupBy(F.col("user_a").alias("user_id"), F.col("user_b").alias("author_id"))
-               .agg(F.count("*").alias("weight")))
-    scored = (follows.join(per_author, "author_id")
+    per_author = materialize(eligible.withColumn("_rn", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
+                             .where(F.col("_rn") <= k)
+                             .select(F.col("user_id").alias("author_id"), "post_id", "created_at",
+                                     "engagement_score", "decay"))
+    follows = materialize(edges.where(F.col("user_a") != F.col("user_b"))
+                          .groupBy(F.col("user_a").alias("user_id"), F.col("user_b").alias("author_id"))
+                          .agg(F.count("*").alias("weight")))
+    scored = (salted_self_join(follows, per_author, "author_id", FEED_FANOUT)
               .withColumn("score", (F.col("weight") * F.col("engagement_score")).cast("double") * F.col("decay")))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("created_at").desc(),
                                               F.col("post_id").asc())
