@@ -19,25 +19,53 @@ from tidegraph.session import materialize
 PART_PAIRS = 4_000_000
 
 
-def _common_light(nb: DataFrame, deg: DataFrame, heavy_degree: int) -> DataFrame:
-    """``(user_id, recommended_user_id, c_light)``: shared neighbours of
-    degree at most the heavy threshold, for every pair that has one.
-
-    The pairs of one shared neighbour grow with the square of its degree, so
-    they are spread over parts of about ``PART_PAIRS``.
+def _light_scores(nb: DataFrame, info: DataFrame, marks: list[str], heavy_degree: int) -> DataFrame:
+    """``(user_id, recommended_user_id, jaccard)`` for every pair of non-neighbours that shares a
+    neighbour of degree at most the heavy threshold.
+
+    Each light vertex sends the list of its neighbours to each of them, with the
+    degrees and heavy neighbours (``marks``, bits of whole numbers) that scoring needs.  All
+    candidates of an account so meet in one place and pairs are never moved.
+    The lists of one vertex, and the candidates of one account, are dealt out
+    in parts of about ``PART_PAIRS`` pairs.
     """
-    parts = F.ceil(F.col("degree") * F.col("degree") / F.lit(float(PART_PAIRS))).cast("int")
-    light = nb.join(deg.where(F.col("degree") <= heavy_degree).select(F.col("user_id").alias("src"), parts.alias("parts")), "src")
-    left = light.select(F.col("src").alias("w"), F.pmod(F.xxhash64("dst"), "parts").cast("int").alias("part"), F.col("dst").alias("user_id"))
-    right = light.select(F.col("src").alias("w"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                         F.col("dst").alias("recommended_user_id"))
-    return (left.join(right, ["w", "part"]).where(F.col("user_id") != F.col("recommended_user_id"))
-            .groupBy("user_id", "recommended_user_id").agg(F.count("*").alias("c_light")))
+    spark = nb.sparkSession
+    ends = materialize(nb.join(info.select(F.col("user_id").alias("dst"), F.col("d").cast("int").alias("d"), *marks), "dst"))
+    lists = ["d", *marks, "v"]
+    reach = ends.where(F.col("d") <= heavy_degree).groupBy(F.col("src").alias("user_id")).agg(F.sum("d").alias("reach"))
+    crowd = materialize(reach.where(F.col("reach") > PART_PAIRS).select("user_id", F.ceil(F.col("reach") / PART_PAIRS).cast("int").alias("shares")))
+    pairs = ends.where(F.col("d") <= heavy_degree).agg(F.sum("d")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PART_PAIRS))
+
+    light = info.where(F.col("d") <= heavy_degree).select(F.col("user_id").alias("src"))
+    near = ends.withColumnRenamed("dst", "v").join(light, "src", "left_semi").groupBy("src")
+    near = near.agg(F.array_sort(F.collect_list(F.struct(*lists))).alias("near"))  # in order, equal degrees and marks compress well
+    parts = F.ceil(F.pow(F.size("near"), F.lit(2)) / PART_PAIRS).cast("int")
+    sent = (near.select("src", *[F.col("near")[name].alias(name) for name in lists], parts.alias("parts"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).repartition(tasks, "src", "part")
+            .select(F.explode(F.filter("v", lambda v: F.pmod(F.xxhash64(v), F.col("parts")) == F.col("part"))).alias("user_id"), *lists, F.lit(0).alias("known")))
+    known = ends.select(F.col("src").alias("user_id"), *[F.array(name).alias(name) for name in lists[:-1]], F.array("dst").alias("v"), F.lit(1).alias("known"))
+
+    mine = lambda name: F.filter(name, lambda _, i: F.pmod(F.xxhash64(F.get("v", i)), F.col("shares")) == F.col("share"))
+    shares = F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)).alias("share")
+    met = (sent.unionByName(known).join(crowd, "user_id", "left").select("*", shares)
+           .select("user_id", "share", "known", *[F.when(F.col("shares") > 1, mine(name)).otherwise(F.col(name)).alias(name) for name in lists])
+           .repartition(tasks, "user_id", "share")
+           .select("user_id", "share", "known", F.inline(F.arrays_zip(*lists))).where(F.col("user_id") != F.col("v"))
+           .groupBy("user_id", "share", "v").agg(F.count("*").alias("c_light"), F.max("known").alias("known"), *[F.max(name).alias(name) for name in lists[:-1]])
+           .where(F.col("known") == 0))
+    own = (info.select("user_id", F.col("d").alias("du"), *[F.col(name).alias(f"{name}_u") for name in marks])
+           .join(crowd, "user_id", "left").select("*", shares).drop("shares"))
+    common = F.col("c_light")
+    for name in marks:
+        common = common + F.bit_count(F.col(name).bitwiseAND(F.col(f"{name}_u")))
+    return (met.join(own.hint("shuffle_hash"), ["user_id", "share"]).withColumn("_c", common)
+            .select("user_id", F.col("v").alias("recommended_user_id"), (F.col("_c") / (F.col("du") + F.col("d") - F.col("_c")).cast("double")).alias("jaccard")))
 
 
 def _score(df: DataFrame) -> DataFrame:
-    """Exact Jaccard from light overlap plus heavy-set overlap and both degrees."""
-    c = F.coalesce(F.col("c_light"), F.lit(0)) + F.size(F.array_intersect("hs_u", "hs_v"))
+    """Exact Jaccard of pairs that share heavy neighbours only."""
+    c = F.size(F.array_intersect("hs_u", "hs_v"))
     return (df.withColumn("_c", c)
             .select("user_id", "recommended_user_id",
                     (F.col("_c") / (F.col("du") + F.col("dv") - F.col("_c")).cast("double")).alias("jaccard")))
@@ -82,10 +110,10 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
     of the graph turns quadratic.  Vertices above ``heavy_degree`` (default
     ``max(64, sqrt(2m))``) are therefore never used as a pairing middle:
 
-    1. Pairs sharing a light neighbour are counted by the usual self-join;
-       their overlap through heavy neighbours comes from small sorted arrays
-       of each account's heavy neighbours (there are at most ``2m/threshold``
-       heavy vertices).
+    1. Pairs sharing a light neighbour are counted where the neighbour lists
+       of an account's neighbours meet; their overlap through heavy neighbours
+       comes from one bit for each heavy vertex (there are at most
+       ``2m/threshold``).
     2. Candidates reachable only through heavy neighbours score the same if
        they have the same degree and the same heavy neighbours, so they are
        handled as classes.  Ties go to the smaller id, so of each class an
@@ -117,17 +145,22 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
           .join(deg.select(F.col("user_id").alias("dst"), F.col("degree").alias("dv")), "dst")
           .select(F.col("src").alias("w"), F.col("dst").alias("v"), "dv"))
     lists = materialize(numbered_within(hn, ["w"], ["dv", "v"]))
-    hs = (hn.groupBy(F.col("v").alias("user_id")).agg(F.array_sort(F.collect_list("w")).alias("hs")))
+    marks = [f"marks{i}" for i in range(math.ceil(heavy.count() / 63))]
+    # the window spans the few heavy vertices only
+    places = heavy.select(F.col("user_id").alias("w"), (F.row_number().over(Window.orderBy("user_id")) - 1).alias("place"))
+    bits = [F.sum(F.when(F.floor(F.col("place") / 63) == i, F.expr("shiftleft(1L, place % 63)")).otherwise(F.lit(0))).alias(name)
+            for i, name in enumerate(marks)]
+    hs = (hn.join(places, "w").groupBy(F.col("v").alias("user_id")).agg(F.array_sort(F.collect_list("w")).alias("hs"), *bits))
     info = materialize(deg.join(hs, "user_id", "left")
                        .select("user_id", F.col("degree").alias("d"),
-                               F.coalesce("hs", F.array().cast("array<bigint>")).alias("hs")))
+                               F.coalesce("hs", F.array().cast("array<bigint>")).alias("hs"),
+                               *[F.coalesce(name, F.lit(0)).alias(name) for name in marks]))
     iu = info.select("user_id", F.col("d").alias("du"), F.col("hs").alias("hs_u"))
     iv = info.select(F.col("user_id").alias("recommended_user_id"), F.col("d").alias("dv"),
                      F.col("hs").alias("hs_v"))
     adjacent = nb.select(F.col("src").alias("user_id"), F.col("dst").alias("recommended_user_id"))
 
-    light = materialize(_best(_score(_common_light(nb, deg, heavy_degree).join(adjacent, ["user_id", "recommended_user_id"], "left_anti")
-                                     .join(iv, "recommended_user_id").join(iu, "user_id")), k))
+    light = materialize(_best(_light_scores(nb, info, marks, heavy_degree), k))
     n_light = light.groupBy("user_id").agg(F.count("*").alias("n_light"))
     users = (info.where(F.size("hs") > 0).join(n_light, "user_id", "left")
              .select("user_id", F.col("d").alias("du"), F.col("hs").alias("hs_u"), F.coalesce("n_light", F.lit(0)).alias("n_light"))
@@ -137,7 +170,7 @@ def jaccard_recommendations(pairs: DataFrame, k: int = 10, heavy_degree: int | N
         cand = (reached.select("user_id", F.col("v").alias("recommended_user_id"))
                 .where(F.col("user_id") != F.col("recommended_user_id")).distinct()
                 .join(adjacent, ["user_id", "recommended_user_id"], "left_anti"))
-        return _score(cand.join(iu, "user_id").join(iv, "recommended_user_id").withColumn("c_light", F.lit(0)))
+        return _score(cand.join(iu, "user_id").join(iv, "recommended_user_id"))
 
     # pass 1: accounts without k light candidates read a fixed prefix of each heavy list
     short = users.where(F.col("n_light") < k)
