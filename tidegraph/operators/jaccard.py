@@ -229,8 +229,9 @@ def jaccard_padded_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
     keeps the work linear in accounts and edges instead of all pairs.
     Accounts of degree 0 (only a self-follow) pad from ids of positive degree.
     """
-    deg = undirected_degrees(pairs)
-    top_pos = jaccard_recommendations(pairs, k)
+    pairs = materialize(pairs)
+    deg = materialize(undirected_degrees(pairs))
+    top_pos = materialize(jaccard_recommendations(pairs, k))
     pos_count = top_pos.groupBy("user_id").agg(F.count("*").alias("npos"))
     # fewer than k in the top list means these are all of the account's positives
     need = (deg.join(pos_count, "user_id", "left")
