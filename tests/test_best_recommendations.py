@@ -2,7 +2,10 @@
 
 import random
 
+import pytest
+
 from tidegraph.functions.weights import resolve_weights
+from tidegraph.operators import recommend as module
 from tidegraph.operators.recommend import mutual_friends, promising_candidates, recommend, top_per_user
 
 
@@ -22,3 +25,18 @@ def test_same_rows_from_fewer_pairs_around_hubs(spark):
     control = "user_id % 2 = 0"
     scored = promising_candidates(edges, ranks, metrics, weights, 5).where(control).count()
     assert scored < mutual_friends(edges).where(control).count() / 3
+
+
+@pytest.mark.parametrize("length, dealt", [(1_000, 10_000), (6, 12)])
+def test_only_the_best_pairs_are_moved_on(spark, monkeypatch, length, dealt):
+    monkeypatch.setattr(module, "LIST_LENGTH", length)
+    monkeypatch.setattr(module, "DEALT_FOLLOWERS", dealt)
+    rng = random.Random(5)
+    edges = spark.createDataFrame([(int(300 * rng.random() ** 2), int(300 * rng.random() ** 2)) for _ in range(3000)], "user_a long, user_b long")
+    ranks = spark.createDataFrame([(v, rng.random()) for v in range(300)], "user_id long, pagerank double")
+    metrics = spark.createDataFrame([(v, v % 9, v % 3, rng.random()) for v in range(280)], "user_id long, total_connections long, post_count long, recency_score double")
+    weights = resolve_weights()
+    best = sorted(tuple(r) for r in recommend(edges, ranks, metrics, weights, 5).collect())
+    assert best == sorted(tuple(r) for r in top_per_user(recommend(edges, ranks, metrics, weights), "recommendation_score", 5).collect())
+    if dealt > 3000:
+        assert promising_candidates(edges, ranks, metrics, weights, 5).count() == len(best)

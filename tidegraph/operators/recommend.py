@@ -150,42 +150,47 @@ def promising_candidates(edges: DataFrame, ranks: DataFrame, metrics: DataFrame,
     """Those rows of ``mutual_friends`` that can be among a viewer's ``limit`` best.
 
     All of a candidate's score but the mutual friends is its own, whoever the
-    viewer is.  Each viewer first meets the accounts of highest own score that
-    its followees follow; the ``limit``-th best of these is a score to reach.
-    Of all two-hop paths, only those to candidates that could reach it with as
-    many mutual friends as both accounts' links allow are then grouped and
-    scored.  Needs ``w_mutual`` of 0 or more.
+    viewer is.  Lists of followed accounts travel with these own scores to the
+    viewers, so all of a viewer's candidates meet in one place and only the best
+    are moved on.  Own scores are rounded on the way; pairs that the rounding
+    could bring into the list are kept.  Long lists, the followers of much
+    followed accounts and the candidates of viewers who follow very many are split.
     """
     links = materialize(edge_multiplicity(edges))
-    own = lambda w: (F.lit(w["w_influence"] * 100.0) * F.col("pagerank") + F.lit(w["w_activity"]) * (F.col("tc") + F.col("pc"))
-                     + F.lit(w["w_recency"]) * F.col("rs"))
-    received = links.groupBy(F.col("dst").alias("c")).agg(F.sum("m").alias("received"), F.max("m").alias("most_received"))
-    accounts = materialize(candidate_features(ranks, metrics)
-                           .select(F.col("recommended_user_id").alias("c"), *[own(weights[arm]).alias(arm) for arm in (CONTROL, TREATMENT)])
-                           .join(received, "c"))
-    second = links.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("m").alias("m2")).join(accounts, "c")
-    viewers = links.groupBy(F.col("src").alias("a")).agg(F.sum("m").alias("sent"), F.max("m").alias("most_sent"), F.count("*").alias("followees"))
-    first = links.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("m").alias("m1"))
-    known = links.select(F.col("src").alias("a"), F.col("dst").alias("c"))
-    arm, w_mutual = arm_of("a"), weight_column(weights, "w_mutual", "arm")
-
-    arms = F.explode(F.array(*[F.struct(F.lit(arm).alias("arm"), F.col(arm).alias("own")) for arm in (CONTROL, TREATMENT)]))
-    place = F.row_number().over(Window.partitionBy("arm", "b").orderBy(F.col("own").desc(), "c"))
-    heads = second.select("b", "c", "m2", arms.alias("by")).select("b", "c", "m2", "by.*").withColumn("place", place).where(F.col("place") <= 2 * limit)
-    met = (first.join(viewers.select("a", "followees"), "a").withColumn("arm", arm).join(heads, ["arm", "b"])
-           .where((F.col("a") != F.col("c")) & (F.col("place") <= F.ceil(F.lit(2 * limit) / F.col("followees")) + 1))
-           .groupBy("a", "c", "arm").agg((w_mutual * F.sum(F.col("m1") * F.col("m2")) + F.max("own")).alias("score"))
-           .join(known, ["a", "c"], "left_anti"))
-    nth = F.row_number().over(Window.partitionBy("a").orderBy(F.col("score").desc()))
-    goals = met.withColumn("nth", nth).where(F.col("nth") == limit).select("a", (F.col("score") - F.abs("score") * 1e-9).alias("goal"))
-
-    facts = viewers.join(goals, "a", "left").withColumn("arm", arm).drop("followees")
-    most = F.least(F.col("sent") * F.col("most_received"), F.col("received") * F.col("most_sent"))
-    reachable = F.when(F.col("arm") == CONTROL, F.col(CONTROL)).otherwise(F.col(TREATMENT)) + w_mutual * most
-    paths = salted_self_join(first.join(materialize(facts), "a"), second, "b")
-    return (paths.where((F.col("a") != F.col("c")) & (F.col("goal").isNull() | (reachable >= F.col("goal"))))
-            .groupBy("a", "c").agg(F.sum(F.col("m1") * F.col("m2")).alias("mutual_friends"))
-            .join(known, ["a", "c"], "left_anti")
+    split = lambda end, key, length, name: materialize(
+        links.groupBy(F.col(end).alias(key)).agg(F.count("*").alias("n")).where(F.col("n") > length)
+        .select(key, F.ceil(F.col("n") / length).cast("int").alias(name)))
+    lists, crowds, shares = split("src", "b", LIST_LENGTH, "lists"), split("dst", "b", LIST_LENGTH, "crowds"), split("src", "a", DEALT_FOLLOWERS, "shares")
+    one_of = lambda item, parts: F.pmod(F.xxhash64(item), F.coalesce(parts, F.lit(1))).cast("int")
+    each_of = lambda parts: F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
+
+    own = lambda w: F.coalesce(F.lit(w["w_influence"] * 100.0) * F.col("pagerank") + F.lit(w["w_activity"]) * (F.col("tc") + F.col("pc"))
+                               + F.lit(w["w_recency"]) * F.col("rs"), F.lit(float("-inf"))).cast("float")
+    accounts = candidate_features(ranks, metrics).select(F.col("recommended_user_id").alias("dst"), *[own(weights[arm]).alias(arm) for arm in (CONTROL, TREATMENT)])
+    followed = (links.join(accounts, "dst").withColumnRenamed("src", "b").join(lists, "b", "left")
+                .groupBy("b", one_of("dst", "lists").alias("list"), F.col("m").alias("m2"))
+                .agg(F.collect_list("dst").alias("ids"), *[F.collect_list(arm).alias(arm) for arm in (CONTROL, TREATMENT)])
+                .join(crowds, "b", "left").select("*", each_of("crowds").alias("crowd")).drop("crowds"))
+    viewers = (links.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("m").alias("m1")).join(lists, "b", "left").join(crowds, "b", "left")
+               .select("a", "b", "m1", one_of("a", "crowds").alias("crowd"), each_of("lists").alias("list")))
+    paths = (viewers.join(followed, ["b", "list", "crowd"])
+             .select("a", (F.col("m1") * F.col("m2")).alias("paths"), "ids", F.when(arm_of("a") == CONTROL, F.col(CONTROL)).otherwise(F.col(TREATMENT)).alias("owns")))
+    known = links.select(F.col("src").alias("a"), F.lit(None).cast("long").alias("paths"), F.array("dst").alias("ids"), F.array(F.lit(None).cast("float")).alias("owns"))
+    whole = F.array(F.struct("ids", "owns"))
+    dealt = F.transform(F.arrays_zip("ids", "owns"), lambda c: F.struct(F.array(c["ids"]).alias("ids"), F.array(c["owns"]).alias("owns")))
+    pairs = (paths.unionByName(known).join(shares, "a", "left")
+             .select("a", "shares", "paths", F.inline(F.when(F.col("shares") > 1, dealt).otherwise(whole)))
+             .select("a", F.when(F.col("shares") > 1, one_of(F.col("ids")[0], "shares")).otherwise(F.lit(0)).alias("share"), "paths", "ids", "owns")
+             .repartition("a", "share")
+             .select("a", "share", "paths", F.inline(F.arrays_zip(F.col("ids").alias("c"), F.col("owns").alias("own"))))
+             .where(F.col("a") != F.col("c")).groupBy("a", "share", "c")
+             .agg(F.sum("paths").alias("mutual_friends"), F.max("own").alias("own"), F.count_if(F.col("paths").isNull()).alias("known"))
+             .where(F.col("known") == 0))
+    mutual = weight_column(weights, "w_mutual", "arm") * F.col("mutual_friends")
+    best_first = Window.partitionBy("a", "share").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (pairs.withColumn("arm", arm_of("a")).withColumn("score", mutual + F.col("own"))
+            .withColumn("goal", F.nth_value("score", limit).over(best_first))
+            .where(F.col("goal").isNull() | (F.col("score") + 1e-6 * (F.abs(mutual) + F.abs("own") + F.abs("goal")) >= F.col("goal")))
             .select(F.col("a").alias("user_id"), F.col("c").alias("recommended_user_id"), F.col("mutual_friends").cast("long").alias("mutual_friends")))
 
 
