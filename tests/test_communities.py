@@ -1,13 +1,15 @@
 """Communities: no single move improves them, and profiles match hand-worked ones."""
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidegraph.operators import community
 from tidegraph.operators.community import community_profiles, louvain
-from tidegraph.operators.graph import follow_edges, undirected_edges
+from tidegraph.operators.graph import follow_edges, neighbour_links, undirected_edges
 
 
 def partition_of(spark, pairs):
@@ -45,6 +47,19 @@ def test_no_single_move_helps(spark, data_root, tables):
     assert all(min(users) == community for community, users in groups.items())
 
 
+def test_late_rounds_read_few_links(spark, monkeypatch):
+    rng = random.Random(3)
+    pairs = sorted({tuple(sorted((v, v - v % 20 + rng.randrange(20) if rng.random() < 0.7 else rng.randrange(1200)))) for v in range(1200) for _ in range(3)})
+    links = neighbour_links(spark.createDataFrame(pairs, "u long, v long")).select("src", "dst", F.lit(1.0).alias("w")).cache()
+    read, look = [], community._wanted_moves
+    monkeypatch.setattr(community, "_wanted_moves", lambda near, *rest: read.append(near.count()) or look(near, *rest))
+    strength = links.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k"))
+    start = strength.select("node", F.col("node").alias("comm"))
+    moved, _ = community._local_moving(links, strength, float(links.count()), start, to_the_last=True)
+    assert best_single_move(pairs, {r["node"]: r["comm"] for r in moved.collect()}) == 0
+    assert min(read) < links.count() / 4 and read[0] == read[-1] == links.count()
+
+
 def test_separate_triangles_and_a_star(spark):
     triangles = spark.range(20_000).select(F.inline(F.array(*[
         F.struct((F.col("id") * 3 + a).alias("u"), (F.col("id") * 3 + b).alias("v")) for a, b in ((0, 1), (0, 2), (1, 2))])))

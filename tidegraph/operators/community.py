@@ -14,6 +14,8 @@ the others who leave or join with it can take away.  Modularity therefore rises
 with every accepted move, no round has to be evaluated as a whole, and moving ends
 only when no vertex has anything to gain.  After the last coarsening single
 vertices get another turn, so that no single move improves the final partition.
+Before that, a phase ends when few vertices still want to move, as the next one
+takes them up.
 
 Communities are finally labelled by their smallest member id.
 """
@@ -28,6 +30,8 @@ from tidegraph.session import discard, ensure_checkpoint_dir, materialize
 
 # A hashtag: letters, digits and underscores right after '#'.
 HASHTAG = r"#[\p{L}\p{Nd}_]+"
+# Share of the vertices up to which a round counts as one of few moves.
+FEW = 0.02
 
 
 def _wanted_moves(links: DataFrame, state: DataFrame, two_m: float, turn: int) -> DataFrame:
@@ -76,20 +80,48 @@ def _compatible(moves: DataFrame, turn: int) -> DataFrame:
     return crowded(drawn).where(F.col("cost") < F.col("gain")).select("node", F.col("comm").alias("target"))
 
 
-def _local_moving(links: DataFrame, strength: DataFrame, two_m: float, start: DataFrame) -> tuple[DataFrame, bool]:
-    """Move vertices from the communities of ``start (node, comm)`` until none gains; returns them and whether any moved."""
-    assign, moved, turn = materialize(strength.join(start, "node").select("node", "comm", "k")), False, 0
+def _local_moving(links: DataFrame, strength: DataFrame, two_m: float, start: DataFrame, to_the_last: bool) -> tuple[DataFrame, bool]:
+    """Move vertices from the communities of ``start (node, comm)``; returns them and whether any moved.
+
+    Once few vertices want to move, moving ends, or goes on ``to_the_last`` gain, as it
+    also does if they were few from the start.  Then only vertices that still want to move and neighbours of those that moved look
+    again, so these rounds read few links.  When none of them gains, all
+    vertices look once more, as the strength of a community matters to everyone.
+    """
+    assign, moved, turn, near = materialize(strength.join(start, "node").select("node", "comm", "k")), False, 0, None
+    few = FEW * assign.count()
     while True:
-        state = assign.join(assign.groupBy("comm").agg(F.sum("k").alias("tot")), "comm")
-        moves = materialize(_wanted_moves(links, state, two_m, turn))
-        if moves.isEmpty():
+        seen = assign if near is None else assign.join(near.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "node")
+        state = seen.join(assign.groupBy("comm").agg(F.sum("k").alias("tot")), "comm")
+        moves = materialize(_wanted_moves(links if near is None else near, state, two_m, turn))
+        wanted = moves.count()
+        discard(near)
+        if not wanted and near is not None:
+            near = None
+            continue
+        to_the_last = to_the_last or (turn == 0 and wanted <= few)
+        if not wanted or (wanted <= few and not to_the_last):
             return assign.select("node", "comm"), moved
         accepted = _compatible(moves, turn)
+        if wanted <= few:
+            accepted = materialize(accepted)
+            awake = links.join(accepted.select(F.col("node").alias("dst")), "dst", "left_semi").select("src").union(moves.select("node")).distinct()
+            near = materialize(links.join(awake, "src", "left_semi"))
+        else:
+            near = None
         after = materialize(assign.join(accepted, "node", "left").select("node", F.coalesce("target", "comm").alias("comm"), "k"))
-        discard(moves, assign)
+        discard(moves, assign, accepted)
         assign, moved, turn = after, True, turn + 1
 
 
+def _coarser(links: DataFrame, strength: DataFrame, partition: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between the communities of ``partition``, and the strength of each."""
+    comm = lambda end: partition.select(F.col("node").alias(end), F.col("comm").alias(f"{end}_comm"))
+    between = (links.join(comm("src"), "src").join(comm("dst"), "dst").where("src_comm != dst_comm")
+               .groupBy(F.col("src_comm").alias("src"), F.col("dst_comm").alias("dst")).agg(F.sum("w").alias("w")))
+    return materialize(between), materialize(strength.join(partition, "node").groupBy(F.col("comm").alias("node")).agg(F.sum("k").alias("k")))
+
+
 def louvain(pairs: DataFrame) -> DataFrame:
     """Louvain communities ``(user_id, community)``; ``community`` is the
     smallest member id.  Every id of ``pairs`` gets a row (self-pair-only ids
@@ -101,16 +133,14 @@ def louvain(pairs: DataFrame) -> DataFrame:
     vertices = pairs.select(F.explode(F.array("u", "v")).alias("user_id")).distinct()
     partition, first = base_strength.select("node", F.col("node").alias("comm")), True
     while two_m:
-        partition, moved = _local_moving(base, base_strength, two_m, partition)
+        # What the first phase leaves is taken up after coarsening, when moving ends only with the last gain.
+        partition, moved = _local_moving(base, base_strength, two_m, partition, to_the_last=not first)
         if not (moved or first):
             break
-        first = False
+        links, strength, merged, first = base, base_strength, partition, False
         while True:  # communities as vertices, then communities of those
-            comm = lambda end: partition.select(F.col("node").alias(end), F.col("comm").alias(f"{end}_comm"))
-            links = materialize(base.join(comm("src"), "src").join(comm("dst"), "dst").where("src_comm != dst_comm")
-                                .groupBy(F.col("src_comm").alias("src"), F.col("dst_comm").alias("dst")).agg(F.sum("w").alias("w")))
-            strength = materialize(base_strength.join(partition, "node").groupBy(F.col("comm").alias("node")).agg(F.sum("k").alias("k")))
-            merged, moved = _local_moving(links, strength, two_m, strength.select("node", F.col("node").alias("comm")))
+            links, strength = _coarser(links, strength, merged)
+            merged, moved = _local_moving(links, strength, two_m, strength.select("node", F.col("node").alias("comm")), to_the_last=False)
             if not moved:
                 break
             partition = materialize(partition.join(merged.select(F.col("node").alias("comm"), F.col("comm").alias("next")), "comm")
