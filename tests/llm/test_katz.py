@@ -3,11 +3,13 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import odd_documents
 from tidegraph.llm import katz
+from tidegraph.session import materialize
 
 START, END = "", "\n"
 
@@ -85,3 +87,26 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {r["score"] for r in katz.katz_scores(docs, F.lit(None).cast("boolean")).collect()} == {0.0}
     assert katz.katz_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_sums_take_little_room():
+    rng = np.random.default_rng(5)
+    for distinct in (1, 200, 3_000):
+        values = rng.choice(rng.random(distinct), 20_000)
+        packed = katz.pack_repeated(values)
+        assert np.array_equal(katz.unpack_repeated(packed, np.float64), values)
+        assert len(packed) < 0.4 * len(katz.pack(rng.random(20_000)))
+
+
+def test_counts_of_one_length_are_asked_at_a_time(spark, monkeypatch):
+    written = []
+
+    def write(df):
+        written.append(materialize(df))
+        return written[-1]
+
+    monkeypatch.setattr(katz, "materialize", lambda df, **options: write(df) if "spectrum" in df.columns else materialize(df, **options))
+    monkeypatch.setattr(katz, "discard", lambda *tables: None)
+    docs = spark.createDataFrame([(i, f"a b c {i % 3}") for i in range(20)], "doc_id long, text string")
+    assert katz.katz_scores(docs, F.lit(True)).count() == 20
+    assert [[r["length"] for r in t.select("length").distinct().collect()] for t in written] == [[1], [2], [3]]

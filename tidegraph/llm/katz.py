@@ -9,14 +9,15 @@ word's probability backs off in turn to one unknown word.
 Texts are held as *blocks* of local word numbers.  A block asks for the corpus
 count of each of its distinct n-grams once, however often they occur,
 and the answers come back in the order of the questions, so frequent words and
-repeated passages cost no more than rare ones.  Counts and backoff sums are
-tables partitioned by the length of the n-grams.
+repeated passages cost no more than rare ones.  Counts are asked for one length
+of n-grams after the other, so that only one length's questions are on disk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidegraph.llm.text import as_bytes
-from tidegraph.session import discard, materialize
+from tidegraph.session import discard, materialize, materialize_buckets
 
-BLOCK_TOKENS = 1_250_000
+BLOCK_TOKENS = 800_000
 BUCKET_KEYS = 2_000_000
 # Counts up to this one are discounted by Good-Turing, larger ones by as much as this one.
 RELIABLE = 5
@@ -70,6 +71,19 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
+def pack_repeated(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array with few distinct values: these, and the number of the one at each place."""
+    distinct, of = np.unique(values, return_inverse=True)
+    head = pack(distinct)
+    return len(head).to_bytes(4, "little") + head + pack(of.astype(np.min_scalar_type(len(distinct))))
+
+
+def unpack_repeated(data: bytes, dtype: type) -> np.ndarray:
+    cut = 4 + int.from_bytes(data[:4], "little")
+    distinct = unpack(data[4:cut], dtype)
+    return distinct[unpack(data[cut:], np.min_scalar_type(len(distinct)))]
+
+
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """64-bit hashes of ordered pairs of hashes."""
     with np.errstate(over="ignore"):
@@ -179,19 +193,19 @@ def split_by_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
-def count_questions(order: int, buckets: int):
-    """Function from blocks to their distinct n-grams, with counts in training texts."""
+def count_questions(length: int, buckets: int):
+    """Function from blocks to their distinct n-grams of one length, with counts in training texts."""
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(rows):
-            block = Block.read(row["train"], row["tokens"], row["words"], order)
-            for length, grams in enumerate(block.grams, 1):
-                counts = np.bincount(grams.of, block.learn, len(grams.keys)).astype(np.uint32)
-                cuts = split_by_bucket(grams.keys, buckets)
-                out = [(length, i, row["block"], pack_sorted(grams.keys[a:b]), pack(counts[a:b]))
-                       for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                    ["length", "bucket", "block", "keys", "counts"])
+            block = Block.read(row["train"], row["tokens"], row["words"], length)
+            grams = block.grams[-1]
+            counts = np.bincount(grams.of, block.learn, len(grams.keys)).astype(np.uint32)
+            cuts = split_by_bucket(grams.keys, buckets)
+            out = [(length, i, row["block"], pack_sorted(grams.keys[a:b]), pack(counts[a:b]))
+                   for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
+                ["length", "bucket", "block", "keys", "counts"])
     return ask
 
 
@@ -292,7 +306,7 @@ def evaluate_blocks(discounts: list[Discounts], buckets: int):
                 # No other block asks for a history that it doesn't hold.
                 spots = np.flatnonzero(is_needed | ((discounted > 0) & np.insert(shared[length - 2], grams.start, True)))
                 cuts = split_by_bucket(grams.history_keys[spots], buckets)
-                out += [(length, i, row["block"], pack_sorted(grams.history_keys[s]), pack(np.packbits(is_needed[s])), pack(discounted[s]), pack(below[s]), None, None)
+                out += [(length, i, row["block"], pack_sorted(grams.history_keys[s]), pack(np.packbits(is_needed[s])), pack_repeated(discounted[s]), pack_repeated(below[s]), None, None)
                         for i, s in enumerate(np.split(spots, cuts[1:-1])) if len(s)]
                 opened.append({"counts": pack(before[needed]), "shorter": pack(shorter), "docs": pack(block.doc[open_at]),
                                "histories": pack(histories.astype(np.uint32))})
@@ -310,7 +324,7 @@ def backoff_sums(group: pa.Table) -> pa.Table:
     keys = [unpack_sorted(k) for k in group.column("keys").to_pylist()]
     cuts = np.cumsum([0, *map(len, keys)])
     unique, of = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = [np.bincount(of, np.concatenate([unpack(v, np.float64) for v in group.column(c).to_pylist()]), len(unique))
+    sums = [np.bincount(of, np.concatenate([unpack_repeated(v, np.float64) for v in group.column(c).to_pylist()]), len(unique))
             for c in ("discounted", "lower")]
     asked = [of[a:b][masked(m, b - a)] for a, b, m in zip(cuts[:-1], cuts[1:], group.column("needed").to_pylist())]
     told = [pa.array([pack(s[at]) for at in asked], pa.binary()) for s in sums]
@@ -357,18 +371,21 @@ def katz_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     0.  Repeated rows count as often as they occur.
     """
     rows = docs.select(F.col(id_col), F.col(text_col), F.coalesce(train, F.lit(False)).alias("learn"))
-    blocks = materialize(rows.mapInArrow(text_blocks, BLOCK_DDL))
+    # Blocks lie in buckets, so that only the answers move when they meet.
+    places = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = materialize_buckets(rows.mapInArrow(text_blocks, BLOCK_DDL), ["block"], places)
     n_bytes = blocks.agg(F.sum(F.length("tokens"))).first()[0] or 0
     buckets = max(1, round(n_bytes / BUCKET_KEYS))
-    answers = materialize(blocks.mapInArrow(count_questions(order, buckets), QUESTION_DDL)
-                          .groupBy("length", "bucket").applyInArrow(count_answers, ANSWER_DDL), partition_by="length")
+    by_length = [materialize(blocks.mapInArrow(count_questions(n, buckets), QUESTION_DDL)
+                             .groupBy("length", "bucket").applyInArrow(count_answers, ANSWER_DDL)) for n in range(1, order + 1)]
+    answers = reduce(DataFrame.unionByName, by_length)
     spectra = {r["length"]: list(r)[1:] for r in answers.where("spectrum is not null").groupBy("length").agg(
         *[F.sum(F.col("spectrum")[i]).alias(f"s{i}") for i in range(RELIABLE + 3)]).collect()}
     discounts = [Discounts.of(spectra.get(n, [0] * (RELIABLE + 3))) for n in range(1, order + 1)]
-    told = answers.groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "totals", "owned", "shared")).alias("answers"))
+    told = answers.repartition(places, "block").groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "totals", "owned", "shared")).alias("answers"))
     partial = materialize(blocks.join(told, "block").mapInArrow(evaluate_blocks(discounts, buckets), PARTIAL_DDL),
                           partition_by="length")
-    discard(blocks, answers)
+    discard(blocks, *by_length)
     sums = (partial.where("length > 0").select("length", "bucket", "block", "keys", "needed", "discounted", "lower")
             .groupBy("length", "bucket").applyInArrow(backoff_sums, "length int, block long, bucket int, discounted binary, lower binary")
             .groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "discounted", "lower")).alias("sums")))
