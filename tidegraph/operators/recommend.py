@@ -60,6 +60,7 @@ def mutual_friends(edges: DataFrame, cap: int | None = None, facts: DataFrame |
     are moved once for counting, for dropping known links and for the facts.
     They travel as lists of viewers; those of much followed accounts are
     split, and the pairs of a much followed candidate are dealt out by viewer.
+    Pairs of one candidate stay side by side, so that they are stored in little room.
     """
     links = materialize(edge_multiplicity(edges))
     crowd = materialize(links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n")).where(F.col("n") > LIST_LENGTH)
@@ -89,7 +90,7 @@ def mutual_friends(edges: DataFrame, cap: int | None = None, facts: DataFrame |
     dealt = F.when(F.col("shares") > 1, F.transform("viewers", lambda a: F.array(a))).otherwise(F.array("viewers"))
     pairs = (paths.unionByName(known).select("c", "shares", "community", "paths", F.explode(dealt).alias("viewers"))
              .select("c", "community", F.when(F.col("shares") > 1, F.pmod(F.xxhash64(F.col("viewers")[0]), "shares").cast("int")).otherwise(F.lit(0)).alias("share"), "paths", "viewers")
-             .repartition("c", "share")
+             .repartition("c", "share").sortWithinPartitions("c")
              .select("c", "share", "community", F.explode("viewers").alias("a"), "paths").where(F.col("a") != F.col("c"))
              .groupBy("c", "share", "a", "community").agg(F.sum("paths").alias("mutual_friends"), F.count_if(F.col("paths").isNull()).alias("known"))
              .where(F.col("known") == 0))
