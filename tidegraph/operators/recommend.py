@@ -45,7 +45,7 @@ def assign_variant(df: DataFrame, id_col: str = "user_id") -> DataFrame:
 
 
 def mutual_friends(edges: DataFrame, cap: int | None = None, facts: DataFrame | None = None,
-                   communities: DataFrame | None = None) -> DataFrame:
+                   communities: DataFrame | None = None, served: DataFrame | None = None) -> DataFrame:
     """``(user_id, recommended_user_id, mutual_friends)`` for every candidate pair.
 
     Parallel edges are collapsed into multiplicities before the two-hop join,
@@ -61,6 +61,9 @@ def mutual_friends(edges: DataFrame, cap: int | None = None, facts: DataFrame |
     They travel as lists of viewers; those of much followed accounts are
     split, and the pairs of a much followed candidate are dealt out by viewer.
     Pairs of one candidate stay side by side, so that they are stored in little room.
+
+    ``served (user_id, recommended_user_id)`` adds the column ``served``, which
+    tells the candidate pairs that are among these rows.
     """
     links = materialize(edge_multiplicity(edges))
     crowd = materialize(links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n")).where(F.col("n") > LIST_LENGTH)
@@ -88,19 +91,25 @@ def mutual_friends(edges: DataFrame, cap: int | None = None, facts: DataFrame |
     known = (followers.withColumnRenamed("b", "c").join(shares_of("c"), "c", "left")
              .select("c", "shares", "community", F.lit(None).cast("long").alias("paths"), "viewers"))
     dealt = F.when(F.col("shares") > 1, F.transform("viewers", lambda a: F.array(a))).otherwise(F.array("viewers"))
-    pairs = (paths.unionByName(known).select("c", "shares", "community", "paths", F.explode(dealt).alias("viewers"))
+    met = paths.unionByName(known)
+    if served is not None:  # no path, so that they count for nothing
+        old = member(served.select(F.col("recommended_user_id").alias("c"), F.col("user_id").alias("a")), "a", "community")
+        met = met.unionByName(old.join(shares_of("c"), "c", "left").select("c", "shares", "community", F.lit(0).cast("long").alias("paths"), F.array("a").alias("viewers")))
+    pairs = (met.select("c", "shares", "community", "paths", F.explode(dealt).alias("viewers"))
              .select("c", "community", F.when(F.col("shares") > 1, F.pmod(F.xxhash64(F.col("viewers")[0]), "shares").cast("int")).otherwise(F.lit(0)).alias("share"), "paths", "viewers")
              .repartition("c", "share").sortWithinPartitions("c")
              .select("c", "share", "community", F.explode("viewers").alias("a"), "paths").where(F.col("a") != F.col("c"))
-             .groupBy("c", "share", "a", "community").agg(F.sum("paths").alias("mutual_friends"), F.count_if(F.col("paths").isNull()).alias("known"))
-             .where(F.col("known") == 0))
+             .groupBy("c", "share", "a", "community").agg(F.sum("paths").alias("mutual_friends"), F.count_if(F.col("paths").isNull()).alias("known"),
+                  *([(F.count_if(F.col("paths") == 0) > 0).alias("served")] if served is not None else []))
+             .where((F.col("known") == 0) & (F.col("mutual_friends") > 0)))
     if facts is not None:
         facts = facts.withColumnRenamed("recommended_user_id", "c")
         placed = (facts.join(shares_of("c"), "c", "left")
                   .select(*facts.columns, F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)).alias("share")))
         pairs = pairs.join(placed.hint("shuffle_hash"), ["c", "share"])
     return pairs.select(F.col("a").alias("user_id"), F.col("c").alias("recommended_user_id"), "mutual_friends",
-                        *[name for name in (facts.columns if facts is not None else []) if name != "c"], *(["community"] if communities is not None else []))
+                        *[name for name in (facts.columns if facts is not None else []) if name != "c"],
+                        *(["community"] if communities is not None else []), *(["served"] if served is not None else []))
 
 
 def candidate_features(ranks: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -125,24 +134,24 @@ def score_candidates(candidates: DataFrame, weights: dict) -> DataFrame:
              + weight_column(weights, "w_activity") * (F.col("tc") + F.col("pc")).cast("double")
              + weight_column(weights, "w_recency") * F.col("rs"))
     return scored.select("user_id", "recommended_user_id", "mutual_friends", "pagerank",
-                         "experiment_variant", score.alias("recommendation_score"), *[c for c in candidates.columns if c == "community"])
+                         "experiment_variant", score.alias("recommendation_score"), *[c for c in candidates.columns if c in ("community", "served")])
 
 
 def recommend(edges: DataFrame, ranks: DataFrame, metrics: DataFrame, weights: dict | None = None,
-              limit: int | None = None, communities: DataFrame | None = None) -> DataFrame:
+              limit: int | None = None, communities: DataFrame | None = None, served: DataFrame | None = None) -> DataFrame:
     """Friend-of-friend recommendations for every viewer, scored per arm.
 
     ``weights`` is ``{arm: {w_*: value}}`` (see ``resolve_weights``); without
     it the defaults apply.  ``limit`` keeps each viewer's best rows.
-    ``communities`` keeps pairs inside one community (see ``mutual_friends``).
+    ``communities`` keeps pairs inside one community and ``served`` marks those served by now (see ``mutual_friends``).
     Candidates without a rank are dropped; candidates without features get zeros.
     """
     weights = weights or resolve_weights()
     facts = candidate_features(ranks, metrics)
-    if limit and communities is None and min(weights[arm]["w_mutual"] for arm in (CONTROL, TREATMENT)) >= 0:
+    if limit and communities is None and served is None and min(weights[arm]["w_mutual"] for arm in (CONTROL, TREATMENT)) >= 0:
         candidates = promising_candidates(edges, ranks, metrics, weights, limit).join(facts, "recommended_user_id")
     else:
-        candidates = mutual_friends(edges, facts=facts, communities=communities)
+        candidates = mutual_friends(edges, facts=facts, communities=communities, served=served)
     recs = score_candidates(candidates, weights)
     return top_per_user(recs, "recommendation_score", limit) if limit else recs
 

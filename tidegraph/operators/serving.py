@@ -16,10 +16,12 @@ from tidegraph.operators.recommend import top_per_user
 from tidegraph.session import materialize
 
 
-def upsert(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Insert-or-replace by ``keys``: old rows without a new row, plus all new rows."""
+def upsert(old: DataFrame, new: DataFrame, keys: list[str], replacing: DataFrame | None = None) -> DataFrame:
+    """Insert-or-replace by ``keys``: old rows without a new row, plus all new rows.
+
+    ``replacing`` are the new rows that have an old one, if they are known."""
     cols = old.columns
-    return old.join(new.select(*keys), keys, "left_anti").select(*cols).unionByName(new.select(*cols))
+    return old.join((new if replacing is None else replacing).select(*keys), keys, "left_anti").select(*cols).unionByName(new.select(*cols))
 
 
 def upsert_users(user_state: DataFrame, ranks: DataFrame, users: DataFrame) -> DataFrame:
@@ -42,13 +44,13 @@ def upsert_recommendations(rec_state: DataFrame, recs: DataFrame, served_users:
 
     Unknown viewers are few or none, so they are looked up first and the many
     pairs stay where they are.  ``recs`` is read several times and should be a written table.
+    If its column ``served`` marks the pairs of ``rec_state`` (see ``mutual_friends``), only these are moved.
     """
     unknown = materialize(recs.select("user_id").distinct().join(served_users.select("user_id"), "user_id", "left_anti"))
-    new = (recs.where(F.col("user_id").isNotNull()).join(unknown, "user_id", "left_anti")
-           .select("user_id", "recommended_user_id",
-                   F.col("recommendation_score").alias("score")))
+    known = recs.where(F.col("user_id").isNotNull()).join(unknown, "user_id", "left_anti")
+    new = known.select("user_id", "recommended_user_id", F.col("recommendation_score").alias("score"))
     return upsert(rec_state.select("user_id", "recommended_user_id", "score"), new,
-                  ["user_id", "recommended_user_id"])
+                  ["user_id", "recommended_user_id"], known.where("served") if "served" in recs.columns else None)
 
 
 def top_scores(df: DataFrame, score_col: str, n: int = 100, id_cols: tuple[str, ...] = ("user_id",)) -> DataFrame:

@@ -26,7 +26,7 @@ from tidegraph.operators.features import user_metrics
 from tidegraph.operators.graph import follow_edges, undirected_edges
 from tidegraph.operators.learn import labelled_examples, learn_weights, score_terms
 from tidegraph.operators.pagerank import pagerank
-from tidegraph.operators.recommend import candidate_features, mutual_friends, recommend
+from tidegraph.operators.recommend import RECOMMENDATION_COLUMNS, candidate_features, mutual_friends, recommend
 from tidegraph.operators.serving import recommendation_lists, upsert_recommendations, upsert_users
 from tidegraph.session import materialize, scratch_dir
 from tidegraph.sources.sinks import (append_parquet, read_published, replace_table, write_csv, write_json_record,
@@ -103,17 +103,19 @@ def compute_recommendations(spark: SparkSession, data_dir: str, weights: dict |
 def recommendation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        weights: dict | None = None, ranks: DataFrame | None = None,
                        metrics: DataFrame | None = None, best_weights: str | None = None,
-                       edges: DataFrame | None = None) -> DataFrame:
-    """Scored friend-of-friend recommendations -> ``recommendations`` plus a top-100 CSV."""
+                       edges: DataFrame | None = None, served: DataFrame | None = None) -> DataFrame:
+    """Scored friend-of-friend recommendations -> ``recommendations`` plus a top-100 CSV.
+
+    ``served`` adds a column that marks the pairs among these rows."""
     out = _out(spark, out_dir, "recommendations")
     edges = _edges(spark, data_dir) if edges is None else edges
     ranks = ranks if ranks is not None else pagerank(edges, rounds=PAGERANK_ROUNDS)
     metrics = metrics if metrics is not None else compute_user_metrics(spark, data_dir, edges=edges)
     weights = weights or load_weights(spark, data_dir, best_weights=best_weights)
     path = os.path.join(out, "recommendations")
-    write_parquet(recommend(edges, ranks, metrics, weights), path)
+    write_parquet(recommend(edges, ranks, metrics, weights, served=served), path)
     table = spark.read.parquet(path)
-    write_csv(table.orderBy(F.col("recommendation_score").desc(), "user_id", "recommended_user_id")
+    write_csv(table.select(*RECOMMENDATION_COLUMNS).orderBy(F.col("recommendation_score").desc(), "user_id", "recommended_user_id")
               .limit(100), os.path.join(out, "top_recommendations_csv"))
     return table
 
@@ -137,9 +139,10 @@ def load_served_recs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     edges = _edges(spark, data_dir)
     ranks = pagerank(edges, rounds=PAGERANK_ROUNDS)
     served_users = merged_served_users(spark, data_dir, ranks)
-    recs = materialize(recommend(edges, ranks, compute_user_metrics(spark, data_dir), load_weights(spark, data_dir))
-                       .select("user_id", "recommended_user_id", "recommendation_score"))
-    merged = upsert_recommendations(read_table(spark, data_dir, "rec_state"), recs, served_users)
+    old_recs = read_table(spark, data_dir, "rec_state")
+    recs = materialize(recommend(edges, ranks, compute_user_metrics(spark, data_dir), load_weights(spark, data_dir), served=old_recs)
+                       .select("user_id", "recommended_user_id", "recommendation_score", "served"))
+    merged = upsert_recommendations(old_recs, recs, served_users)
     return replace_table(spark, merged, os.path.join(out, "rec_state"))
 
 
@@ -175,11 +178,11 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     metrics = feature_job(spark, data_dir, os.path.join(out, "features"), edges=edges)
     ranks = influence_rank_job(spark, data_dir, os.path.join(out, "ranks"), edges=edges)
     weights = load_weights(spark, data_dir, best_weights=best_weights)
-    recs = recommendation_job(spark, data_dir, os.path.join(out, "recommendations"),
-                              weights=weights, ranks=ranks, metrics=metrics, edges=edges)
     users_path, recs_path = (os.path.join(out, "served", name) for name in ("user_state", "rec_state"))
     old_users = read_published(spark, users_path) or read_table(spark, data_dir, "user_state")
     old_recs = read_published(spark, recs_path) or read_table(spark, data_dir, "rec_state")
+    recs = recommendation_job(spark, data_dir, os.path.join(out, "recommendations"),
+                              weights=weights, ranks=ranks, metrics=metrics, edges=edges, served=old_recs)
     served_users = replace_table(spark, upsert_users(old_users, ranks, read_table(spark, data_dir, "users")),
                                  users_path)
     served_recs = replace_table(spark, upsert_recommendations(old_recs, recs, served_users), recs_path)
